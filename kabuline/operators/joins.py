@@ -1,0 +1,23 @@
+"""Joins against small dimension sides.
+
+A side is broadcast only after its row count is checked against a bound; above
+the bound the join stays a shuffle join, which adaptive execution may still
+turn into a broadcast or split for skew at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kabuline.settings import BROADCAST_ROW_LIMIT
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its size is within the bound."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
