@@ -23,21 +23,16 @@ TRADE_ORDER = ("traded_at", "seq", "trade_id")
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per trade id with its earliest delivery time.
+    """One row per trade id: its first delivery (earliest ``received_at``).
 
-    A trade id always carries the same code, time, sequence, price and
-    quantity, so those are taken from any delivery; nulls stay as they are.
-    Exact repeats collapse map-side; the shuffle is keyed by trade id, which
-    spreads evenly however hot a code is.
+    Deliveries of a trade carry the same code, time, sequence, price and
+    quantity; where a delivery disagrees, the first one wins, as it does in
+    the streaming dedupe.  Nulls are kept as delivered.  Exact repeats
+    collapse map-side; the shuffle is keyed by trade id, which spreads evenly
+    however hot a code is.
     """
-    return ticks.groupBy("trade_id").agg(
-        F.any_value("code").alias("code"),
-        F.any_value("traded_at").alias("traded_at"),
-        F.any_value("seq").alias("seq"),
-        F.any_value("price").alias("price"),
-        F.any_value("qty").alias("qty"),
-        F.min("received_at").alias("received_at"),
-    ).select(*TICK_COLUMNS)
+    first = F.min_by(F.struct(*TICK_COLUMNS), F.col("received_at"))
+    return ticks.groupBy("trade_id").agg(first.alias("t")).select("t.*")
 
 
 def with_quarantine_reason(deduped: DataFrame, listed: DataFrame) -> DataFrame:

@@ -159,3 +159,185 @@ def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prev.select(
         "code", "day", "run_id", "prev_run_id", F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c")
     ).select("code", "day", "run_id", "prev_run_id", "c.field", "c.old_value", "c.new_value")
+
+
+# DuckDB statements of what the response jobs return, over views named after
+# the landed tables, with the default parameters (run 2025123001, month
+# 2025-12, Tokyo time).
+
+_CLASSIFIED_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, run_id, symbol, requested_at, error, payload
+  FROM price_responses),
+c AS (
+  SELECT *, [len(payload['timestamp']), len(payload['open']), len(payload['high']), len(payload['low']),
+             len(payload['close']), len(payload['volume'])] AS lengths
+  FROM r),
+k AS (
+  SELECT *,
+    CASE WHEN error IS NOT NULL THEN 'error'
+         WHEN payload IS NULL THEN 'missing'
+         WHEN lengths[1] IS NULL OR lengths[2] IS NULL OR lengths[3] IS NULL OR lengths[4] IS NULL
+              OR lengths[5] IS NULL OR lengths[6] IS NULL THEN 'malformed'
+         WHEN list_min(lengths) <> list_max(lengths) THEN 'malformed'
+         ELSE 'ok' END AS status
+  FROM c)
+"""
+
+_ELIGIBLE_SQL = """
+el AS (
+  SELECT book, row_no, cells[2] AS code FROM listing_rows
+  WHERE sheet = 'Sheet1' AND row_no >= 2 AND starts_with(book, 'listed_2025-12_')
+    AND NOT coalesce(contains(cells[4], 'ETF・ETN') OR contains(cells[4], 'PRO Market'), false)),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY requested_at DESC, fetch_id DESC) AS rn
+                 FROM k WHERE run_id = 2025123001) WHERE rn = 1),
+st AS (
+  SELECT el.book, el.row_no, el.code, el.code || '.T' AS symbol, latest.fetch_id,
+         CASE WHEN latest.fetch_id IS NULL THEN 'missing' ELSE latest.status END AS status,
+         latest.error AS message, latest.lengths, latest.payload
+  FROM el LEFT JOIN latest ON latest.symbol = el.code || '.T')
+"""
+
+RESPONSE_STATUS_SQL = _CLASSIFIED_SQL + "," + _ELIGIBLE_SQL + """
+SELECT book, row_no, code, symbol, fetch_id, status,
+       CASE status WHEN 'error' THEN message WHEN 'malformed' THEN 'malformed payload' END AS error,
+       CASE WHEN status = 'ok' THEN lengths[1] END AS bars
+FROM st
+"""
+
+FETCH_ERRORS_SQL = _CLASSIFIED_SQL + "," + _ELIGIBLE_SQL + """
+SELECT code, symbol, status, CASE status WHEN 'error' THEN message ELSE 'malformed payload' END AS error
+FROM st WHERE status IN ('error', 'malformed')
+"""
+
+FETCH_COVERAGE_SQL = """
+WITH el AS (
+  SELECT DISTINCT cells[2] AS code FROM listing_rows
+  WHERE sheet = 'Sheet1' AND row_no >= 2 AND starts_with(book, 'listed_2025-12_') AND cells[2] IS NOT NULL
+    AND NOT coalesce(contains(cells[4], 'ETF・ETN') OR contains(cells[4], 'PRO Market'), false)),
+landed AS (SELECT DISTINCT symbol FROM price_responses WHERE run_id = 2025123001)
+SELECT code, code || '.T' AS symbol, 'not_landed' AS side FROM el
+WHERE code || '.T' NOT IN (SELECT symbol FROM landed)
+UNION ALL
+SELECT CASE WHEN suffix(symbol, '.T') THEN symbol[1:len(symbol) - 2] ELSE symbol END, symbol, 'not_eligible'
+FROM landed WHERE symbol NOT IN (SELECT code || '.T' FROM el)
+"""
+
+RUN_SUMMARY_SQL = _CLASSIFIED_SQL + """,
+per AS (
+  SELECT run_id, symbol, arg_max_null(status, (requested_at, fetch_id)) AS status,
+         arg_max_null(lengths[1], (requested_at, fetch_id)) AS n, count(*) AS fetches,
+         min(requested_at) AS first_request, max(requested_at) AS last_request
+  FROM k GROUP BY run_id, symbol)
+SELECT run_id, count(*) AS symbols, count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'error') AS error, count(*) FILTER (WHERE status = 'missing') AS missing,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed, count(*) FILTER (WHERE fetches > 1) AS retried,
+       CAST(coalesce(sum(n) FILTER (WHERE status = 'ok'), 0) AS BIGINT) AS bars,
+       min(first_request) AS first_request, max(last_request) AS last_request
+FROM per GROUP BY run_id
+"""
+
+ORPHAN_RESPONSES_SQL = """
+SELECT DISTINCT fetch_id, run_id, symbol FROM price_responses
+WHERE symbol NOT IN (SELECT cells[2] || '.T' FROM listing_rows
+                     WHERE sheet = 'Sheet1' AND row_no >= 2 AND cells[2] IS NOT NULL)
+"""
+
+PAYLOAD_QUARANTINE_SQL = _CLASSIFIED_SQL + """
+SELECT fetch_id, run_id, symbol,
+       CASE WHEN lengths[1] IS NULL OR lengths[2] IS NULL OR lengths[3] IS NULL OR lengths[4] IS NULL
+                 OR lengths[5] IS NULL OR lengths[6] IS NULL THEN 'null_array' ELSE 'length_mismatch' END AS reason,
+       CAST(lengths AS INT[]) AS lengths
+FROM k WHERE error IS NULL AND payload IS NOT NULL AND status = 'malformed'
+"""
+
+_BARS_SQL = _CLASSIFIED_SQL + """,
+b AS (
+  SELECT fetch_id, run_id, symbol, requested_at, CAST(i - 1 AS INT) AS pos,
+         payload['timestamp'][i] AS ts_ms, payload['open'][i] AS open, payload['high'][i] AS high,
+         payload['low'][i] AS low, payload['close'][i] AS close, payload['volume'][i] AS volume
+  FROM k, range(1, coalesce(lengths[1], 0) + 1) AS t(i) WHERE status = 'ok'),
+lb AS (
+  SELECT *, CAST(timezone('Asia/Tokyo', make_timestamp(ts_ms * 1000)::TIMESTAMPTZ) AS TIMESTAMP) AS datetime
+  FROM b)
+"""
+
+PAYLOAD_BARS_SQL = _BARS_SQL + """
+SELECT fetch_id, run_id, symbol, pos, ts_ms, open, high, low, close, volume FROM lb
+"""
+
+BAR_LOCAL_TIME_SQL = _BARS_SQL + """
+SELECT fetch_id, pos, ts_ms, datetime, CAST(datetime AS DATE) AS day FROM lb
+"""
+
+LOOKBACK_WINDOW_SQL = _BARS_SQL + """
+SELECT fetch_id, run_id, symbol, pos, CAST(datetime AS DATE) AS day, close FROM lb
+WHERE CAST(datetime AS DATE) BETWEEN DATE '2025-10-01' - INTERVAL 3 YEAR AND DATE '2025-10-01'
+"""
+
+CONFORM_BARS_SQL = _BARS_SQL + """
+SELECT CASE WHEN suffix(symbol, '.T') THEN symbol[1:len(symbol) - 2] ELSE symbol END AS code, datetime,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+FROM lb
+"""
+
+_RUN_BARS_SQL = _BARS_SQL + """,
+cb AS (
+  SELECT run_id, CASE WHEN suffix(symbol, '.T') THEN symbol[1:len(symbol) - 2] ELSE symbol END AS code,
+         CAST(datetime AS DATE) AS day, datetime, fetch_id, requested_at,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+  FROM lb WHERE datetime = CAST(CAST(datetime AS DATE) AS TIMESTAMP) + INTERVAL 9 HOUR),
+rb AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, code, day ORDER BY requested_at DESC, fetch_id DESC) AS rn
+                 FROM cb) WHERE rn = 1)
+"""
+
+BAR_REVISIONS_SQL = _RUN_BARS_SQL + """,
+pr AS (
+  SELECT code, day, run_id, lag(run_id) OVER w AS prev_run_id,
+         open, high, low, close, volume,
+         lag(open) OVER w AS o0, lag(high) OVER w AS h0, lag(low) OVER w AS l0, lag(close) OVER w AS c0,
+         lag(volume) OVER w AS v0
+  FROM rb WINDOW w AS (PARTITION BY code, day ORDER BY run_id))
+SELECT code, day, run_id, prev_run_id, 'open' AS field, o0 AS old_value, open AS new_value FROM pr
+WHERE prev_run_id IS NOT NULL AND o0 IS DISTINCT FROM open
+UNION ALL SELECT code, day, run_id, prev_run_id, 'high', h0, high FROM pr WHERE prev_run_id IS NOT NULL AND h0 IS DISTINCT FROM high
+UNION ALL SELECT code, day, run_id, prev_run_id, 'low', l0, low FROM pr WHERE prev_run_id IS NOT NULL AND l0 IS DISTINCT FROM low
+UNION ALL SELECT code, day, run_id, prev_run_id, 'close', c0, close FROM pr WHERE prev_run_id IS NOT NULL AND c0 IS DISTINCT FROM close
+UNION ALL SELECT code, day, run_id, prev_run_id, 'volume', v0, volume FROM pr WHERE prev_run_id IS NOT NULL AND v0 IS DISTINCT FROM volume
+"""
+
+BARS_WITH_SEGMENT_SQL = _RUN_BARS_SQL + """,
+lst AS (
+  SELECT cells[2] AS code, strptime(cells[1], '%Y%m%d')::DATE AS list_date, cells[4] AS market, book, row_no
+  FROM listing_rows WHERE sheet = 'Sheet1' AND row_no >= 2 AND cells[2] IS NOT NULL),
+bars AS (SELECT code, day, close FROM rb WHERE run_id = 2025123001),
+m AS (
+  SELECT bars.code, bars.day, bars.close, lst.list_date, lst.market,
+         row_number() OVER (PARTITION BY bars.code, bars.day ORDER BY lst.list_date DESC, lst.book, lst.row_no) AS rn
+  FROM bars LEFT JOIN lst ON lst.code = bars.code AND lst.list_date <= bars.day)
+SELECT code, day, close, list_date, market,
+       CASE WHEN list_date IS NULL THEN NULL
+            ELSE NOT coalesce(contains(market, 'ETF・ETN') OR contains(market, 'PRO Market'), false) END AS eligible
+FROM m WHERE rn = 1
+"""
+
+INGEST_DAILY_HISTORY_SQL = _CLASSIFIED_SQL + "," + _ELIGIBLE_SQL + """,
+okr AS (SELECT * FROM st WHERE status = 'ok'),
+b AS (
+  SELECT okr.code, payload['timestamp'][i] AS ts_ms, payload['open'][i] AS open, payload['high'][i] AS high,
+         payload['low'][i] AS low, payload['close'][i] AS close, payload['volume'][i] AS volume
+  FROM okr, range(1, lengths[1] + 1) AS t(i)),
+lb AS (
+  SELECT *, CAST(timezone('Asia/Tokyo', make_timestamp(ts_ms * 1000)::TIMESTAMPTZ) AS TIMESTAMP) AS datetime FROM b)
+SELECT code, datetime,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+FROM lb WHERE CAST(datetime AS DATE) BETWEEN DATE '2025-12-30' - INTERVAL 3 YEAR AND DATE '2025-12-30'
+"""

@@ -141,3 +141,90 @@ def bar_reconciliation(spark: SparkSession, tables_dir: str, run_id: int = RUN_I
         F.col("p_close").alias("provider_close"), F.col("t_close").alias("tick_close"),
         F.col("p_volume").alias("provider_volume"), F.col("t_volume").alias("tick_volume"),
     )
+
+
+# DuckDB statements of what the trade-feed jobs return, over views named
+# after the landed tables, with the default parameters (Tokyo time).
+
+_VALID_SQL = """
+WITH dd AS (
+  SELECT trade_id, arg_min_null(code, received_at) AS code, arg_min_null(traded_at, received_at) AS traded_at,
+         arg_min_null(seq, received_at) AS seq, arg_min_null(price, received_at) AS price, arg_min_null(qty, received_at) AS qty,
+         min(received_at) AS received_at
+  FROM trade_ticks GROUP BY trade_id),
+listed AS (SELECT DISTINCT cells[2] AS code FROM listing_rows WHERE sheet = 'Sheet1' AND row_no >= 2 AND cells[2] IS NOT NULL),
+chk AS (
+  SELECT dd.*,
+    CASE WHEN dd.code IS NULL THEN 'null_code'
+         WHEN dd.code NOT IN (SELECT code FROM listed) THEN 'unknown_code'
+         WHEN price IS NULL THEN 'null_price' WHEN price <= 0 THEN 'nonpositive_price'
+         WHEN qty IS NULL THEN 'null_qty' WHEN qty <= 0 THEN 'nonpositive_qty' END AS reason
+  FROM dd),
+v AS (SELECT *, CAST(timezone('Asia/Tokyo', traded_at) AS DATE) AS day FROM chk WHERE reason IS NULL)
+"""
+
+TICKS_DEDUPE_SQL = """
+SELECT trade_id, arg_min_null(code, received_at) AS code, arg_min_null(traded_at, received_at) AS traded_at,
+       arg_min_null(seq, received_at) AS seq, arg_min_null(price, received_at) AS price, arg_min_null(qty, received_at) AS qty,
+       min(received_at) AS received_at
+FROM trade_ticks GROUP BY trade_id
+"""
+
+TICKS_QUARANTINE_SQL = _VALID_SQL + "SELECT trade_id, code, price, qty, reason FROM chk WHERE reason IS NOT NULL"
+
+DAILY_BARS_SQL = _VALID_SQL + """
+SELECT code, day, arg_min(price, (traded_at, seq, trade_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (traded_at, seq, trade_id)) AS close, sum(qty) AS volume, count(*) AS trades
+FROM v GROUP BY code, day
+"""
+
+ELIGIBLE_TICK_BARS_SQL = DAILY_BARS_SQL.replace("FROM v GROUP BY code, day", """FROM v
+WHERE day BETWEEN DATE '2025-12-30' - INTERVAL 3 YEAR AND DATE '2025-12-30'
+  AND code IN (SELECT cells[2] FROM listing_rows
+               WHERE sheet = 'Sheet1' AND row_no >= 2 AND starts_with(book, 'listed_2025-12_')
+                 AND NOT coalesce(contains(cells[4], 'ETF・ETN') OR contains(cells[4], 'PRO Market'), false))
+GROUP BY code, day""")
+
+INTRADAY_BARS_SQL = _VALID_SQL + """
+SELECT code, to_timestamp(floor(epoch_us(traded_at) / 300000000) * 300) AS bar_start,
+       arg_min(price, (traded_at, seq, trade_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (traded_at, seq, trade_id)) AS close, sum(qty) AS volume, count(*) AS trades
+FROM v GROUP BY ALL
+"""
+
+DAILY_VWAP_SQL = _VALID_SQL + """
+SELECT code, day, sum(price * qty) / sum(qty) AS vwap, sum(qty) AS qty, sum(price * qty) AS value
+FROM v GROUP BY code, day
+"""
+
+LATE_TICK_REPORT_SQL = """
+WITH dd AS (
+  SELECT trade_id, arg_min_null(code, received_at) AS code, arg_min_null(traded_at, received_at) AS traded_at,
+         min(received_at) AS received_at
+  FROM trade_ticks GROUP BY trade_id),
+t AS (SELECT *, CAST(timezone('Asia/Tokyo', traded_at) AS DATE) AS day FROM dd)
+SELECT trade_id, code, day, traded_at, received_at,
+       (epoch_us(received_at) - epoch_us(traded_at)) / 1e6 AS delay_seconds
+FROM t WHERE received_at >= timezone('Asia/Tokyo', CAST(day + 2 AS TIMESTAMP))
+"""
+
+APPROX_ACTIVE_CODES_SQL = """
+SELECT CAST(timezone('Asia/Tokyo', traded_at) AS DATE) AS day, count(DISTINCT code) AS codes
+FROM trade_ticks WHERE code IS NOT NULL GROUP BY 1
+"""
+
+APPROX_TOP_TRADED_SQL = _VALID_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY value DESC, code) AS INT) AS rank, code, value FROM (
+  SELECT code, sum(price * qty) AS value FROM v GROUP BY code) ORDER BY value DESC, code LIMIT 20
+"""
+
+SECTOR_TURNOVER_SQL = _VALID_SQL + """,
+e AS (
+  SELECT cells[2] AS code, regexp_extract(book, '^listed_(\\d{4}-\\d{2})_', 1) AS month, cells[6] AS sector, book, row_no
+  FROM listing_rows WHERE sheet = 'Sheet1' AND row_no >= 2 AND cells[2] IS NOT NULL),
+s AS (
+  SELECT code, CASE WHEN sector = '-' THEN NULL ELSE sector END AS sector FROM (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY month DESC, book, row_no) AS rn FROM e) WHERE rn = 1)
+SELECT v.day, s.sector, sum(price * qty) AS value, count(*) AS trades, count(DISTINCT v.code) AS codes
+FROM v LEFT JOIN s ON s.code = v.code GROUP BY v.day, s.sector
+"""
