@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Built from text: a Python datetime literal would pass through the session zone.
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    # Built from text: a Python datetime literal would pass through the session zone.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -22,14 +23,14 @@ def _col(c: Column | str) -> Column:
 def epoch_ms_to_local(ms: Column | str, tz: str) -> Column:
     """Wall-clock time in ``tz`` of the instant ``ms`` milliseconds after the
     epoch, as ``TIMESTAMP_NTZ`` with the millisecond fraction kept."""
-    utc_wall = F.timestamp_add("MILLISECOND", _col(ms), _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MILLISECOND", _col(ms), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
 def instant_to_local(ts: Column | str, tz: str) -> Column:
     """Wall-clock time in ``tz`` of an instant (``TIMESTAMP``), as
     ``TIMESTAMP_NTZ`` with microseconds kept."""
-    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
@@ -42,7 +43,7 @@ def day_start_instant(day: Column | str, tz: str, plus_days: int = 0) -> Column:
     """The instant (``TIMESTAMP``) of 00:00 in ``tz`` on ``day + plus_days``."""
     local_midnight = F.date_add(_col(day), plus_days).cast("timestamp_ntz")
     utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), local_midnight)
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, utc_wall)
+    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), utc_wall)
     return F.timestamp_micros(micros)
 
 

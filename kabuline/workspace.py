@@ -44,3 +44,36 @@ def _join(base: str, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog table name not used by any earlier job of this session."""
     return f"{prefix}_{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make ``package`` (a module object of a package) importable in the
+    Python workers of every executor, once per session: the package folder is
+    zipped into the shared folder and added with ``addPyFile``."""
+    import zipfile
+
+    sc = spark.sparkContext
+    key = (id(sc), package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    top = package.__name__.split(".")[0]
+    while os.path.basename(root) != top:
+        root = os.path.dirname(root)
+    target = fresh_location(spark, f"pyfiles-{top}")
+    local = target[len("file:"):] if target.startswith("file:") else None
+    if local is None:
+        local = tempfile.mkdtemp(prefix=f"{top}-")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, f"{top}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
