@@ -65,3 +65,22 @@ TABLE_SCHEMAS = {
     "trade_ticks": TRADE_TICKS,
     "bar_store": BAR_STORE,
 }
+
+# Side outputs of the ingest.
+FETCH_ERRORS = T.StructType([
+    T.StructField("code", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("run_id", T.LongType()),
+])
+
+PAYLOAD_QUARANTINE = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("lengths", T.ArrayType(T.IntegerType())),
+])
+
+MERGED_RUNS = T.StructType([T.StructField("run_id", T.LongType())])
