@@ -13,6 +13,7 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kabuline.functions.text import strip_suffix, with_suffix
@@ -79,18 +80,35 @@ def payload_quarantine(responses: DataFrame) -> DataFrame:
     )
 
 
+LANDING = ["landing_file", "landing_row"]
+
+
+def landing_columns(df: DataFrame) -> list[Column] | None:
+    """The physical identity of each landed row (file and row index) when
+    ``df`` reads files directly, else None.  Repeated landings of a fetch are
+    identical rows; picking one landing by identity lets the payloads be
+    filtered to one copy without shuffling them."""
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index").schema
+    except AnalysisException:
+        return None
+    return [F.col("_metadata.file_path").alias("landing_file"), F.col("_metadata.row_index").alias("landing_row")]
+
+
 def latest_fetch_per_symbol(responses: DataFrame, run_id: int | None = None) -> DataFrame:
     """Per (run, symbol), the deciding fetch: latest ``requested_at``, then
     largest ``fetch_id``.  Carries only small columns: ids, error, whether the
-    payload is null, its lengths and problem.  Repeated landings collapse in
-    the partial aggregation before the shuffle."""
+    payload is null, its lengths and problem, and one landing of the fetch.
+    Repeated landings collapse in the partial aggregation before the shuffle."""
     src = responses if run_id is None else responses.filter(F.col("run_id") == run_id)
-    small = with_usability(src.select("fetch_id", "run_id", "symbol", "requested_at", "error", "payload")).select(
+    landing = landing_columns(src) or [F.lit(None).cast("string").alias(LANDING[0]),
+                                       F.lit(None).cast("long").alias(LANDING[1])]
+    small = with_usability(src.select("fetch_id", "run_id", "symbol", "requested_at", "error", "payload", *landing)).select(
         "fetch_id", "run_id", "symbol", "requested_at", "error",
-        F.col("payload").isNull().alias("payload_null"), "lengths", "problem",
+        F.col("payload").isNull().alias("payload_null"), "lengths", "problem", *LANDING,
     )
     pick = F.max_by(
-        F.struct("fetch_id", "requested_at", "error", "payload_null", "lengths", "problem"),
+        F.struct("fetch_id", "requested_at", "error", "payload_null", "lengths", "problem", *LANDING),
         F.struct("requested_at", "fetch_id"),
     )
     return small.groupBy("run_id", "symbol").agg(pick.alias("f")).select("run_id", "symbol", "f.*")
@@ -174,15 +192,11 @@ def run_bars_latest_fetch(responses: DataFrame, run_id: int | None, tz: str = EX
     )
 
 
-def response_status(rows: DataFrame, responses: DataFrame, run_id: int, month: str,
-                    words: Sequence[str] = EXCLUSION_WORDS, suffix: str = SYMBOL_SUFFIX) -> DataFrame:
-    """Pair each eligible listing row of ``month`` with the deciding run
-    response of its symbol and classify it.
-
-    Columns: book, row_no, code, symbol, fetch_id, status, error, bars.
-    ``error`` is the provider message, or ``malformed payload``; ``bars`` is
-    the array length of an ok response.  Repeated listing rows stay.
-    """
+def status_detail(rows: DataFrame, responses: DataFrame, run_id: int, month: str,
+                  words: Sequence[str] = EXCLUSION_WORDS, suffix: str = SYMBOL_SUFFIX) -> DataFrame:
+    """Each eligible listing row of ``month`` paired with the deciding run
+    response of its symbol, with ``status`` and the small response columns
+    (including the chosen landing).  Repeated listing rows stay."""
     eligible = eligible_rows(rows, month, words).select(
         "book", "row_no", "code", with_suffix("code", suffix).alias("symbol")
     )
@@ -191,11 +205,25 @@ def response_status(rows: DataFrame, responses: DataFrame, run_id: int, month: s
     state = F.when(F.col("code").isNull() | F.col("fetch_id").isNull(), F.lit("missing")).otherwise(
         response_state(F.col("error"), F.col("payload_null"), F.col("problem"))
     )
-    paired = paired.withColumn("status", state)
-    return paired.select(
-        "book", "row_no", "code", "symbol", "fetch_id", "status",
+    return paired.withColumn("status", state).withColumn(
+        "message",
         F.when(F.col("status") == "error", F.col("error"))
-        .when(F.col("status") == "malformed", F.lit("malformed payload")).alias("error"),
+        .when(F.col("status") == "malformed", F.lit("malformed payload")),
+    )
+
+
+def response_status(rows: DataFrame, responses: DataFrame, run_id: int, month: str,
+                    words: Sequence[str] = EXCLUSION_WORDS, suffix: str = SYMBOL_SUFFIX) -> DataFrame:
+    """Pair each eligible listing row of ``month`` with the deciding run
+    response of its symbol and classify it.
+
+    Columns: book, row_no, code, symbol, fetch_id, status, error, bars.
+    ``error`` is the provider message, or ``malformed payload``; ``bars`` is
+    the array length of an ok response.  Repeated listing rows stay.
+    """
+    detail = status_detail(rows, responses, run_id, month, words, suffix)
+    return detail.select(
+        "book", "row_no", "code", "symbol", "fetch_id", "status", F.col("message").alias("error"),
         F.when(F.col("status") == "ok", F.get(F.col("lengths"), 0)).alias("bars"),
     )
 
@@ -209,11 +237,21 @@ def as_date(d: str | _dt.date) -> _dt.date:
     return _as_date(d)
 
 
-def fetch_bars(responses: DataFrame, fetch_ids: DataFrame) -> DataFrame:
+def fetch_bars(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """Exploded bars of the chosen fetches only.
 
-    ``fetch_ids`` is small (one row per chosen call) and is broadcast after a
-    size check, so the payload arrays are filtered at the scan side and only
-    the chosen ones are deduplicated and exploded."""
-    chosen = responses.join(bounded_broadcast(fetch_ids.select("fetch_id").distinct()), "fetch_id", "left_semi")
-    return explode_payload(dedupe_responses(chosen).select("fetch_id", "run_id", "symbol", "payload"))
+    ``chosen`` is small (one row per chosen call) and is broadcast after a
+    size check, so the payload arrays are filtered at the scan side.  When
+    ``chosen`` names one landing per fetch and ``responses`` reads files
+    directly, the payloads are matched by that landing and exploded with no
+    shuffle at all; otherwise repeated landings are dropped by fetch id."""
+    landing = landing_columns(responses)
+    has_landing = landing is not None and set(LANDING) <= set(chosen.columns)
+    if has_landing:
+        keys = chosen.filter(F.col(LANDING[0]).isNotNull()).select(*LANDING).distinct()
+        src = responses.select("fetch_id", "run_id", "symbol", "payload", *landing)
+        picked = src.join(bounded_broadcast(keys), LANDING, "left_semi")
+        return explode_payload(picked.select("fetch_id", "run_id", "symbol", "payload"))
+    ids = bounded_broadcast(chosen.select("fetch_id").distinct())
+    picked = dedupe_responses(responses.join(ids, "fetch_id", "left_semi"))
+    return explode_payload(picked.select("fetch_id", "run_id", "symbol", "payload"))

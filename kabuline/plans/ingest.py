@@ -5,13 +5,14 @@ Plan of :func:`ingest_rows`::
     listing rows ── eligible (month, words) ── symbol = code + suffix ─┐
     responses ── run R, small columns only ── latest fetch per symbol ─┴─ left join
         └─ status per listing row ─┬─ error / malformed  → fetch errors (side output)
-                                   └─ ok → chosen fetch ids (small, broadcast)
-    responses ── semi join chosen ids ── explode arrays ── local time ── lookback
+                                   └─ ok → one landing (file, row) per chosen fetch (small, broadcast)
+    responses ── semi join chosen landings ── explode arrays ── local time ── lookback
         ── conform ── join back to the listing rows (repeats repeat) → stocks rows
 
-Decisions are taken on the small columns; the payload arrays are read once,
-filtered to the chosen fetches at the scan side, and never shuffled except to
-drop repeated landings of those fetches.
+Decisions are taken on the small columns (ids, request times, array
+lengths).  The payload arrays are read by a scan that keeps one landing of
+each chosen fetch, identified by file and row index, and are exploded where
+they are read: they are never shuffled.
 """
 
 from __future__ import annotations
@@ -55,26 +56,32 @@ def run_spec(run_id: int, month: str, as_of: str | _dt.date, years: int = LOOKBA
 
 
 def ingest_status(rows: DataFrame, responses: DataFrame, spec: RunSpec) -> DataFrame:
-    """Status of every eligible listing row of the run (see
-    :func:`kabuline.operators.responses.response_status`)."""
-    return R.response_status(rows, responses, spec.run_id, spec.month, spec.words, spec.suffix)
+    """Status of every eligible listing row of the run, with the small
+    columns of its deciding response (see
+    :func:`kabuline.operators.responses.status_detail`)."""
+    return R.status_detail(rows, responses, spec.run_id, spec.month, spec.words, spec.suffix)
 
 
 def fetch_errors(status: DataFrame) -> DataFrame:
     """Eligible rows whose call failed or returned a malformed payload."""
-    return status.filter(F.col("status").isin("error", "malformed")).select("code", "symbol", "status", "error")
+    return status.filter(F.col("status").isin("error", "malformed")).select(
+        "code", "symbol", "status", F.col("message").alias("error")
+    )
 
 
 def ingest_rows(rows: DataFrame, responses: DataFrame, spec: RunSpec,
                 status: DataFrame | None = None) -> DataFrame:
     """The stocks rows of one run: for each ok eligible listing row, its bars
     whose local date lies in the lookback window, conformed to the seven
-    stored columns.  Repeated listing rows repeat their rows."""
+    stored columns.  Repeated listing rows repeat their rows.
+
+    The ok rows (one per eligible listing row, so small) are cached: they
+    select the payloads to read and are joined back to the bars."""
     status = status if status is not None else ingest_status(rows, responses, spec)
-    ok = status.filter(F.col("status") == "ok").select("fetch_id", "code")
+    ok = status.filter(F.col("status") == "ok").select("fetch_id", "code", *R.LANDING).cache()
     bars = R.with_local_time(R.fetch_bars(responses, ok), spec.tz)
     bars = R.lookback(bars, spec.as_of, spec.years)
-    listing = bounded_broadcast(ok)
+    listing = bounded_broadcast(ok.select("fetch_id", "code"))
     return R.conform(bars.drop("symbol").join(listing, "fetch_id"), spec.suffix)
 
 
