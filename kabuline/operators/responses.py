@@ -71,11 +71,14 @@ def response_state(error: Column, payload_is_null: Column, problem: Column) -> C
 
 
 def payload_quarantine(responses: DataFrame) -> DataFrame:
-    """Fetches without an error and with a payload that cannot yield bars."""
-    checked = with_usability(dedupe_responses(responses.drop("requested_at")).select(
-        "fetch_id", "run_id", "symbol", "error", "payload"
-    ))
-    return checked.filter(F.col("error").isNull() & F.col("payload").isNotNull() & F.col("problem").isNotNull()).select(
+    """Fetches without an error and with a payload that cannot yield bars.
+    The arrays are reduced to their lengths before repeated landings are
+    dropped, so only small columns are shuffled."""
+    checked = with_usability(responses.select("fetch_id", "run_id", "symbol", "error", "payload")).select(
+        "fetch_id", "run_id", "symbol", "error", F.col("payload").isNull().alias("payload_null"), "lengths", "problem"
+    )
+    bad = checked.filter(F.col("error").isNull() & ~F.col("payload_null") & F.col("problem").isNotNull())
+    return bad.dropDuplicates(["fetch_id"]).select(
         "fetch_id", "run_id", "symbol", F.col("problem").alias("reason"), "lengths"
     )
 
@@ -129,9 +132,28 @@ def explode_payload(responses: DataFrame) -> DataFrame:
     )
 
 
+def one_landing_per_fetch(responses: DataFrame) -> DataFrame:
+    """Each provider call once.  When the rows come straight from files, one
+    landing per fetch id is chosen from the small columns (file and row
+    index) and the full rows are filtered to it with a size-checked broadcast
+    semi join, so payload arrays are not shuffled; otherwise repeated
+    landings are dropped by fetch id."""
+    landing = landing_columns(responses)
+    if landing is None:
+        return dedupe_responses(responses)
+    keys = (
+        responses.select("fetch_id", *landing)
+        .groupBy("fetch_id")
+        .agg(F.min(F.struct(*LANDING)).alias("l"))
+        .select("l.*")
+    )
+    cols = responses.columns
+    return responses.select(*cols, *landing).join(bounded_broadcast(keys), LANDING, "left_semi").select(*cols)
+
+
 def payload_bars(responses: DataFrame) -> DataFrame:
     """Bars of every usable fetch, each fetch once."""
-    usable = with_usability(dedupe_responses(responses)).filter("usable")
+    usable = with_usability(one_landing_per_fetch(responses)).filter("usable")
     return explode_payload(usable.select("fetch_id", "run_id", "symbol", "payload"))
 
 

@@ -22,7 +22,7 @@ from kabuline.workspace import fresh_location, unique_name
 
 def response_dedupe(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the responses with each provider call once and return them."""
-    deduped = R.dedupe_responses(price_responses(spark, tables_dir))
+    deduped = R.one_landing_per_fetch(price_responses(spark, tables_dir))
     root = out_root or fresh_location(spark, "responses")
     return stocks_table.save_table(deduped, unique_name("price_responses_dedup"), root)
 

@@ -13,10 +13,11 @@ from kabuline.operators import responses as R
 from kabuline.operators import ticks as K
 from kabuline.operators.joins import bounded_broadcast
 from kabuline.plans.defaults import AS_OF, MONTH, RUN_ID
+from kabuline.plans.response_jobs import _RUN_BARS_SQL
 from kabuline.settings import EXCHANGE_TZ, LOOKBACK_YEARS
 from kabuline.sources import stocks_table
 from kabuline.sources.tables import listing_rows, price_responses, trade_ticks
-from kabuline.workspace import fresh_location, unique_name
+from kabuline.workspace import fresh_location, shared_dir, unique_name
 
 
 def checked_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,8 +116,13 @@ def sector_turnover(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ)
 
 
 def bar_reconciliation(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID) -> DataFrame:
-    """Provider daily bars of one run against bars rolled up from trades."""
-    ticks = daily_bars(spark, tables_dir)
+    """Provider daily bars of one run against bars rolled up from trades.
+
+    The trade bars (one row per code and day, far smaller than the feed) are
+    checkpointed once to the shared folder: the span of days is read from
+    them and they are joined without rolling the feed up twice."""
+    shared_dir(spark)
+    ticks = daily_bars(spark, tables_dir).checkpoint()
     lo, hi = ticks.agg(F.min("day"), F.max("day")).first()
     provider = R.run_bars_latest_fetch(price_responses(spark, tables_dir), run_id).select(
         "code", "day", *[F.col(c).alias(f"p_{c}") for c in ("open", "high", "low", "close", "volume")]
@@ -228,3 +234,29 @@ s AS (
 SELECT v.day, s.sector, sum(price * qty) AS value, count(*) AS trades, count(DISTINCT v.code) AS codes
 FROM v LEFT JOIN s ON s.code = v.code GROUP BY v.day, s.sector
 """
+
+BAR_RECONCILIATION_SQL = _RUN_BARS_SQL + """,
+dd AS (
+  SELECT trade_id, arg_min_null(code, received_at) AS code, arg_min_null(traded_at, received_at) AS traded_at,
+         arg_min_null(seq, received_at) AS seq, arg_min_null(price, received_at) AS price,
+         arg_min_null(qty, received_at) AS qty
+  FROM trade_ticks GROUP BY trade_id),
+listed AS (SELECT DISTINCT cells[2] AS code FROM listing_rows WHERE sheet = 'Sheet1' AND row_no >= 2 AND cells[2] IS NOT NULL),
+v AS (
+  SELECT *, CAST(timezone('Asia/Tokyo', traded_at) AS DATE) AS day FROM dd
+  WHERE code IN (SELECT code FROM listed) AND price > 0 AND qty > 0),
+tb AS (
+  SELECT code, day, arg_min(price, (traded_at, seq, trade_id)) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, (traded_at, seq, trade_id)) AS close, sum(qty) AS volume
+  FROM v GROUP BY code, day),
+pb AS (
+  SELECT code, day, open, high, low, close, volume FROM rb
+  WHERE run_id = 2025123001 AND day BETWEEN (SELECT min(day) FROM tb) AND (SELECT max(day) FROM tb))
+SELECT coalesce(pb.code, tb.code) AS code, coalesce(pb.day, tb.day) AS day,
+       CASE WHEN tb.code IS NULL THEN 'only_provider' WHEN pb.code IS NULL THEN 'only_ticks'
+            WHEN pb.open IS NOT DISTINCT FROM tb.open AND pb.high IS NOT DISTINCT FROM tb.high
+                 AND pb.low IS NOT DISTINCT FROM tb.low AND pb.close IS NOT DISTINCT FROM tb.close
+                 AND pb.volume IS NOT DISTINCT FROM tb.volume THEN 'match' ELSE 'mismatch' END AS status,
+       pb.close AS provider_close, tb.close AS tick_close, pb.volume AS provider_volume, tb.volume AS tick_volume
+FROM pb FULL OUTER JOIN tb ON pb.code = tb.code AND pb.day = tb.day
+"""

@@ -55,4 +55,5 @@ PAIRS = {
     "approx_top_traded": (TJ.approx_top_traded, TJ.APPROX_TOP_TRADED_SQL),
     "approx_active_codes": (TJ.approx_active_codes, TJ.APPROX_ACTIVE_CODES_SQL),
     "sector_turnover": (TJ.sector_turnover, TJ.SECTOR_TURNOVER_SQL),
+    "bar_reconciliation": (TJ.bar_reconciliation, TJ.BAR_RECONCILIATION_SQL),
 }
