@@ -8,7 +8,8 @@ per committed write (``commit-<id>``) and is read recursively, so:
   with one folder rename.  Readers see all of a write or none of it.
 * the commit folder is also the durable record that the write happened: an
   append whose commit folder exists is skipped, so a restarted run never
-  doubles its rows, and a stopped run's staging folder is simply rewritten.
+  doubles its rows.  Each attempt stages into its own folder, so a stopped
+  attempt's files are never reused or removed; they stay hidden.
 * a rewrite of the whole table (dedupe, merge, compaction) writes a complete
   new version folder next to the current one and then points the catalog
   table at it, a single metadata change.
@@ -83,7 +84,7 @@ def _commit_dir(location: str, commit_id: str) -> str:
 
 
 def _staging_dir(location: str, commit_id: str) -> str:
-    return f"{location.rstrip('/')}/_staging-{commit_id}"
+    return f"{location.rstrip('/')}/_staging-{commit_id}-{uuid.uuid4().hex[:12]}"
 
 
 def is_committed(spark: SparkSession, name: str, commit_id: str) -> bool:
@@ -92,23 +93,24 @@ def is_committed(spark: SparkSession, name: str, commit_id: str) -> bool:
 
 
 def stage(df: DataFrame, name: str, commit_id: str) -> str:
-    """Write ``df`` into the hidden staging folder of ``commit_id``, replacing
-    whatever an interrupted earlier attempt left there.  Columns are matched
-    to the table by name."""
+    """Write ``df`` into a new hidden staging folder for ``commit_id`` and
+    return its path.  Every attempt gets its own folder, so an attempt never
+    touches files of an earlier, interrupted one; those stay hidden from
+    readers.  Columns are matched to the table by name."""
     spark = df.sparkSession
     columns = spark.table(name).columns
     path = _staging_dir(table_location(spark, name), commit_id)
-    df.select(*columns).write.mode("overwrite").parquet(path)
+    df.select(*columns).write.mode("errorifexists").parquet(path)
     return path
 
 
-def publish(spark: SparkSession, name: str, commit_id: str) -> bool:
+def publish(spark: SparkSession, name: str, commit_id: str, staged: str) -> bool:
     """Make a staged write visible with one folder rename.  Returns False when
-    it was already published."""
+    the commit was already published (the staged folder then stays hidden)."""
     loc = table_location(spark, name)
     if path_exists(spark, _commit_dir(loc, commit_id)):
         return False
-    if not _rename(spark, _staging_dir(loc, commit_id), _commit_dir(loc, commit_id)):
+    if not _rename(spark, staged, _commit_dir(loc, commit_id)):
         raise RuntimeError(f"could not publish write {commit_id} of table {name}")
     spark.catalog.refreshTable(name)
     return True
@@ -125,8 +127,7 @@ def append(df: DataFrame, name: str = "stocks", commit_id: str | None = None) ->
     commit_id = commit_id or uuid.uuid4().hex
     if is_committed(spark, name, commit_id):
         return False
-    stage(df, name, commit_id)
-    return publish(spark, name, commit_id)
+    return publish(spark, name, commit_id, stage(df, name, commit_id))
 
 
 def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,
@@ -136,7 +137,9 @@ def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,
 
     With ``sort_by`` the rows are range-partitioned and sorted on those
     columns, so each file covers a narrow key range and Parquet row-group
-    statistics let readers of one code skip the rest.
+    statistics let readers of one code skip the rest.  Without ``partitions``
+    the session's shuffle partitioning applies, which adaptive execution
+    sizes to the data.
     """
     spark = df.sparkSession
     current = table_location(spark, name).rstrip("/")
@@ -144,8 +147,8 @@ def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,
     version = f"{parent}/v-{uuid.uuid4().hex[:12]}"
     out = df.select(*spark.table(name).columns)
     if sort_by:
-        n = partitions or spark.sparkContext.defaultParallelism
-        out = out.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
+        ranged = out.repartitionByRange(partitions, *sort_by) if partitions else out.repartitionByRange(*sort_by)
+        out = ranged.sortWithinPartitions(*sort_by)
     out.write.mode("errorifexists").parquet(_commit_dir(version, "rewrite"))
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
     spark.catalog.refreshTable(name)

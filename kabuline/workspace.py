@@ -51,8 +51,9 @@ _SHIPPED: set[tuple[int, str]] = set()
 
 def ship_package(spark: SparkSession, package) -> None:
     """Make ``package`` (a module object of a package) importable in the
-    Python workers of every executor, once per session: the package folder is
-    zipped into the shared folder and added with ``addPyFile``."""
+    Python workers of every executor, once per session: the package's
+    sources are zipped into the shared folder and added with ``addPyFile``."""
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -63,17 +64,27 @@ def ship_package(spark: SparkSession, package) -> None:
     top = package.__name__.split(".")[0]
     while os.path.basename(root) != top:
         root = os.path.dirname(root)
-    target = fresh_location(spark, f"pyfiles-{top}")
-    local = target[len("file:"):] if target.startswith("file:") else None
-    if local is None:
-        local = tempfile.mkdtemp(prefix=f"{top}-")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, f"{top}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    archive = _join(fresh_location(spark, f"pyfiles-{top}"), f"{top}.zip")
+    _write_bytes(spark, archive, buf.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file through Hadoop's file system, so ``path`` may be on
+    any shared store the cluster names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
