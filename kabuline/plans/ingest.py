@@ -87,7 +87,6 @@ def ingest_rows(rows: DataFrame, responses: DataFrame, spec: RunSpec,
 
 @dataclass
 class IngestResult:
-    rows: DataFrame
     errors: DataFrame
     appended: bool
 
@@ -96,15 +95,16 @@ def ingest_run(rows: DataFrame, responses: DataFrame, spec: RunSpec, table: str
                location: str | None = None) -> IngestResult:
     """Ingest one run into ``table``: create it if absent (keeping its rows),
     append the run's rows in one commit, and return the failed symbols as a
-    side output.  A run whose commit is already published is skipped, so a
-    restart after a stop never doubles rows."""
+    side output.  A run whose commit is already published is skipped before
+    anything is planned, so a restart after a stop never doubles rows."""
     spark = rows.sparkSession
     stocks_table.ensure_table(spark, table, location)
-    status = ingest_status(rows, responses, spec).cache()
-    out = ingest_rows(rows, responses, spec, status)
-    appended = stocks_table.append(out, table, commit_id=spec.commit_id)
-    errors = fetch_errors(status)
-    return IngestResult(out, errors, appended)
+    status = ingest_status(rows, responses, spec)
+    if stocks_table.is_committed(spark, table, spec.commit_id):
+        return IngestResult(fetch_errors(status), False)
+    status = status.cache()
+    appended = stocks_table.append(ingest_rows(rows, responses, spec, status), table, commit_id=spec.commit_id)
+    return IngestResult(fetch_errors(status), appended)
 
 
 def upsert(target: DataFrame, new_rows: DataFrame) -> DataFrame:

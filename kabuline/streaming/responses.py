@@ -94,13 +94,24 @@ class RunIngest:
     def ingest(self, landed: DataFrame, spec: I.RunSpec) -> None:
         """Ingest one closed run.  Each of its three writes is committed under
         the run's id and skipped when already there, so a restart at any
-        point completes the missing ones only."""
+        point completes the missing ones only; nothing is planned for a run
+        whose writes are all done."""
         run = landed.filter(F.col("run_id") == spec.run_id)
-        status = I.ingest_status(self.listing, run, spec)
-        errors = I.fetch_errors(status).withColumn("run_id", F.lit(spec.run_id).cast("long"))
-        stocks_table.append(errors, self.errors_table, commit_id=spec.commit_id)
-        stocks_table.append(payload_quarantine(run), self.quarantine_table, commit_id=spec.commit_id)
-        stocks_table.append(I.ingest_rows(self.listing, run, spec, status), self.stocks, commit_id=spec.commit_id)
+        pending = [
+            t for t in (self.errors_table, self.quarantine_table, self.stocks)
+            if not stocks_table.is_committed(self.spark, t, spec.commit_id)
+        ]
+        if pending:
+            status = I.ingest_status(self.listing, run, spec).cache()
+            if self.errors_table in pending:
+                errors = I.fetch_errors(status).withColumn("run_id", F.lit(spec.run_id).cast("long"))
+                stocks_table.append(errors, self.errors_table, commit_id=spec.commit_id)
+            if self.quarantine_table in pending:
+                stocks_table.append(payload_quarantine(run), self.quarantine_table, commit_id=spec.commit_id)
+            if self.stocks in pending:
+                rows = I.ingest_rows(self.listing, run, spec, status)
+                stocks_table.append(rows, self.stocks, commit_id=spec.commit_id)
+            status.unpersist()
         if self.keyed is not None:
             self.merge(run, spec)
 
