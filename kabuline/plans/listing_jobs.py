@@ -148,3 +148,12 @@ SELECT code, any_value(name) AS name, any_value(market) AS market, any_value(sec
        max(month) = (SELECT max(month) FROM bm) AS current
 FROM s GROUP BY code, stretch
 """
+
+
+def code_and_market(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
+    """Code (column B) and market (column D) of every list row, as text."""
+    return L.with_entry_columns(L.list_rows(listing_rows(spark, tables_dir), month)).select("code", "market")
+
+CODE_AND_MARKET_SQL = """
+SELECT cells[2] AS code, cells[4] AS market FROM listing_rows WHERE sheet = 'Sheet1' AND row_no >= 2
+"""

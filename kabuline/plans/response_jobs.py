@@ -41,6 +41,14 @@ def fetch_errors(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID, mon
     return I.fetch_errors(status)
 
 
+def usable_histories(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID, month: str = MONTH) -> DataFrame:
+    """Eligible listing rows of one run whose response has a usable history,
+    with the history's bar count: the rows that go on to be exploded.  Failed
+    and missing symbols are left out."""
+    status = R.response_status(listing_rows(spark, tables_dir), price_responses(spark, tables_dir), run_id, month)
+    return status.filter(F.col("status") == "ok").select("code", "symbol", "fetch_id", "bars")
+
+
 def fetch_coverage(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID, month: str = MONTH,
                    words: Sequence[str] = EXCLUSION_WORDS, suffix: str = SYMBOL_SUFFIX) -> DataFrame:
     """Eligible codes without a landed response, and landed symbols that are
@@ -341,3 +349,7 @@ SELECT code, datetime,
        CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
 FROM lb WHERE CAST(datetime AS DATE) BETWEEN DATE '2025-12-30' - INTERVAL 3 YEAR AND DATE '2025-12-30'
 """
+
+USABLE_HISTORIES_SQL = _CLASSIFIED_SQL + "," + _ELIGIBLE_SQL + """
+SELECT code, symbol, fetch_id, lengths[1] AS bars FROM st WHERE status = 'ok'
+"""

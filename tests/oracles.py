@@ -4,6 +4,8 @@ from kabuline.plans import ingest_jobs, listing_jobs as LJ, response_jobs as RJ,
 
 PAIRS = {
     "listing_load": (LJ.listing_load, LJ.LISTING_LOAD_SQL),
+    "code_and_market": (LJ.code_and_market, LJ.CODE_AND_MARKET_SQL),
+    "usable_histories": (RJ.usable_histories, RJ.USABLE_HISTORIES_SQL),
     "eligible_codes": (LJ.eligible_codes, LJ.ELIGIBLE_CODES_SQL),
     "exclusion_flags": (LJ.exclusion_flags, LJ.EXCLUSION_FLAGS_SQL),
     "ticker_symbols": (LJ.ticker_symbols, LJ.TICKER_SYMBOLS_SQL),
