@@ -7,7 +7,7 @@ import os
 import pytest
 
 from frames import diff, duckdb_rows, spark_rows
-from oracles import PAIRS
+from statements import PAIRS
 
 CASES = [("sf0.001", "Asia/Tokyo"), ("odd", "America/New_York")]
 
