@@ -292,7 +292,7 @@ SELECT CASE WHEN suffix(symbol, '.T') THEN symbol[1:len(symbol) - 2] ELSE symbol
 FROM lb
 """
 
-_RUN_BARS_SQL = _BARS_SQL + """,
+COMPLETED_RUN_BARS_SQL = _BARS_SQL + """,
 cb AS (
   SELECT run_id, CASE WHEN suffix(symbol, '.T') THEN symbol[1:len(symbol) - 2] ELSE symbol END AS code,
          CAST(datetime AS DATE) AS day, datetime, fetch_id, requested_at,
@@ -305,7 +305,7 @@ rb AS (
                  FROM cb) WHERE rn = 1)
 """
 
-BAR_REVISIONS_SQL = _RUN_BARS_SQL + """,
+BAR_REVISIONS_SQL = COMPLETED_RUN_BARS_SQL + """,
 pr AS (
   SELECT code, day, run_id, lag(run_id) OVER w AS prev_run_id,
          open, high, low, close, volume,
@@ -320,7 +320,7 @@ UNION ALL SELECT code, day, run_id, prev_run_id, 'close', c0, close FROM pr WHER
 UNION ALL SELECT code, day, run_id, prev_run_id, 'volume', v0, volume FROM pr WHERE prev_run_id IS NOT NULL AND v0 IS DISTINCT FROM volume
 """
 
-BARS_WITH_SEGMENT_SQL = _RUN_BARS_SQL + """,
+BARS_WITH_SEGMENT_SQL = COMPLETED_RUN_BARS_SQL + """,
 lst AS (
   SELECT cells[2] AS code, strptime(cells[1], '%Y%m%d')::DATE AS list_date, cells[4] AS market, book, row_no
   FROM listing_rows WHERE sheet = 'Sheet1' AND row_no >= 2 AND cells[2] IS NOT NULL),

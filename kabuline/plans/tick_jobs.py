@@ -13,7 +13,7 @@ from kabuline.operators import responses as R
 from kabuline.operators import ticks as K
 from kabuline.operators.joins import bounded_broadcast
 from kabuline.plans.defaults import AS_OF, MONTH, RUN_ID
-from kabuline.plans.response_jobs import _RUN_BARS_SQL
+from kabuline.plans.response_jobs import COMPLETED_RUN_BARS_SQL
 from kabuline.settings import EXCHANGE_TZ, LOOKBACK_YEARS
 from kabuline.sources import stocks_table
 from kabuline.sources.tables import listing_rows, price_responses, trade_ticks
@@ -235,7 +235,7 @@ SELECT v.day, s.sector, sum(price * qty) AS value, count(*) AS trades, count(DIS
 FROM v LEFT JOIN s ON s.code = v.code GROUP BY v.day, s.sector
 """
 
-BAR_RECONCILIATION_SQL = _RUN_BARS_SQL + """,
+BAR_RECONCILIATION_SQL = COMPLETED_RUN_BARS_SQL + """,
 dd AS (
   SELECT trade_id, arg_min_null(code, received_at) AS code, arg_min_null(traded_at, received_at) AS traded_at,
          arg_min_null(seq, received_at) AS seq, arg_min_null(price, received_at) AS price,

@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from kabuline.functions.text import contains_any, count_contained, strip_suffix, with_suffix
 from kabuline.functions.timecols import epoch_ms_to_local, years_before

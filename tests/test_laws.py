@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kabuline.plans import ingest_jobs, listing_jobs, response_jobs, store_jobs, tick_jobs
-from kabuline.sources.tables import bar_store, listing_rows, price_responses, trade_ticks
+from kabuline.sources.tables import bar_store, price_responses, trade_ticks
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
