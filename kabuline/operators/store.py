@@ -37,8 +37,9 @@ def dedupe_store(bars: DataFrame) -> DataFrame:
     larger volume, then the larger close, nulls lowest; identical rows count
     once.  The remaining columns break exact ties so the choice is stable.
 
-    A grouped ``max_by``: partial aggregation collapses rerun repeats before
-    the shuffle, and no sort of the whole table is needed.
+    One grouped ``max_by``: partial aggregation collapses rerun repeats
+    before the shuffle, so a (code, day) holding many copies costs one row
+    per map task.
     """
     key = F.struct("datetime", "volume", "close", "open", "high", "low")
     return (
@@ -113,19 +114,25 @@ def top_movers(returns: DataFrame, k: int = 10) -> DataFrame:
     """Per day, the ``k`` largest gainers (side ``up``) and losers (``down``)
     by return, ties to the smaller code.
 
-    Ranked within (day, side): a partition holds one row per code that traded
-    that day, bounded by the number of listed codes, not by history length.
+    Both rankings are windows over the same day partition, so the returns are
+    shuffled once; a partition holds one row per code that traded that day,
+    bounded by the number of listed codes, not by history length.
     """
     r = returns.filter(F.col("ret").isNotNull()).select("code", "day", "ret")
-    up = r.withColumn("side", F.lit("up"))
-    down = r.withColumn("side", F.lit("down"))
-    both = up.unionByName(down)
-    signed = F.when(F.col("side") == "up", -F.col("ret")).otherwise(F.col("ret"))
-    w = Window.partitionBy("day", "side").orderBy(signed, F.col("code"))
+    by_day = Window.partitionBy("day")
+    up = F.row_number().over(by_day.orderBy(F.col("ret").desc(), F.col("code")))
+    down = F.row_number().over(by_day.orderBy(F.col("ret").asc(), F.col("code")))
+    ranked = r.select("code", "day", "ret", up.alias("up"), down.alias("down")).filter(
+        (F.col("up") <= k) | (F.col("down") <= k)
+    )
+    sides = F.array(
+        F.struct(F.lit("up").alias("side"), F.col("up").alias("rank")),
+        F.struct(F.lit("down").alias("side"), F.col("down").alias("rank")),
+    )
     return (
-        both.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= k)
-        .select("day", "side", "rank", "code", "ret")
+        ranked.select("code", "day", "ret", F.explode(sides).alias("s"))
+        .filter(F.col("s.rank") <= k)
+        .select("day", F.col("s.side").alias("side"), F.col("s.rank").cast("int").alias("rank"), "code", "ret")
     )
 
 
