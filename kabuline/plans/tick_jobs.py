@@ -80,8 +80,14 @@ def late_tick_report(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ
 
 
 def tick_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Reproducible Bernoulli sample of the valid trades."""
-    return K.sample_ticks(valid_trades(spark, tables_dir), fraction, seed)
+    """Reproducible Bernoulli sample of the valid trades.
+
+    The draw depends only on the trade id, so every delivery of a trade gets
+    the same draw and sampling the raw feed first gives the same trades as
+    sampling after the dedupe; only the sampled fraction is then shuffled."""
+    sampled = K.sample_ticks(trade_ticks(spark, tables_dir), fraction, seed)
+    listed = L.listed_codes(listing_rows(spark, tables_dir))
+    return K.valid_ticks(K.with_quarantine_reason(K.dedupe_ticks(sampled), listed))
 
 
 def approx_active_codes(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ) -> DataFrame:

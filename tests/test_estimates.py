@@ -84,3 +84,12 @@ def test_forecast_beats_last_close_bar(spark, data_dir):
     mape = sum(abs(r.predicted_close - r.close) / r.close for r in joined) / len(joined)
     naive = sum(abs(r.last - r.close) / r.close for r in joined) / len(joined)
     assert mape <= 1.05 * naive
+
+
+def test_sampling_before_dedupe_equals_after(spark, data_dir):
+    from kabuline.operators import ticks as K
+
+    folder = os.path.join(data_dir, "odd")
+    early = tick_jobs.tick_sample(spark, folder, 0.05, seed=3)
+    late = K.sample_ticks(tick_jobs.valid_trades(spark, folder), 0.05, seed=3)
+    assert early.exceptAll(late).count() == 0 and late.exceptAll(early).count() == 0
