@@ -84,3 +84,9 @@ PAYLOAD_QUARANTINE = T.StructType([
 ])
 
 MERGED_RUNS = T.StructType([T.StructField("run_id", T.LongType())])
+
+# One row per landed batch and run: the run's earliest request in that batch.
+RUN_FIRST_REQUESTS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("first_request", T.TimestampType()),
+])

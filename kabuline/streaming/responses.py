@@ -18,7 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from kabuline.functions.timecols import local_date
 from kabuline.operators.responses import payload_quarantine
 from kabuline.plans import ingest as I
-from kabuline.schemas import FETCH_ERRORS, MERGED_RUNS, PAYLOAD_QUARANTINE, PRICE_RESPONSES, STOCKS
+from kabuline.schemas import (
+    FETCH_ERRORS,
+    MERGED_RUNS,
+    PAYLOAD_QUARANTINE,
+    PRICE_RESPONSES,
+    RUN_FIRST_REQUESTS,
+    STOCKS,
+)
 from kabuline.settings import EXCHANGE_TZ
 from kabuline.sources import stocks_table
 
@@ -30,10 +37,11 @@ def response_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(source)
 
 
-def run_specs(landed: DataFrame, tz: str = EXCHANGE_TZ) -> list[I.RunSpec]:
+def run_specs(first_requests: DataFrame, tz: str = EXCHANGE_TZ) -> list[I.RunSpec]:
     """One spec per landed run: as-of date = local date of its earliest
-    request, month = that date's month.  One small row per run."""
-    firsts = landed.groupBy("run_id").agg(F.min("requested_at").alias("first")).select(
+    request, month = that date's month.  ``first_requests`` holds a run's
+    earliest request per landed batch, a few rows per run."""
+    firsts = first_requests.groupBy("run_id").agg(F.min("first_request").alias("first")).select(
         "run_id", local_date("first", tz).alias("as_of")
     )
     return [
@@ -46,12 +54,13 @@ class RunIngest:
     """Tables and state of one continuous ingest.  Use :meth:`create` to make
     the tables under a root folder."""
 
-    def __init__(self, spark: SparkSession, listing: DataFrame, landed_table: str, stocks: str,
+    def __init__(self, spark: SparkSession, listing: DataFrame, landed_table: str, runs_table: str, stocks: str,
                  errors_table: str, quarantine_table: str, keyed: str | None = None,
                  merged_table: str | None = None):
         self.spark = spark
         self.listing = listing
         self.landed_table = landed_table
+        self.runs_table = runs_table
         self.stocks = stocks
         self.errors_table = errors_table
         self.quarantine_table = quarantine_table
@@ -61,7 +70,7 @@ class RunIngest:
     @classmethod
     def create(cls, spark: SparkSession, listing: DataFrame, root: str, prefix: str,
                keyed_from: DataFrame | None = None) -> "RunIngest":
-        """Create the landed, stocks, errors and quarantine tables (and, with
+        """Create the landed, runs, stocks, errors and quarantine tables (and, with
         ``keyed_from``, a keyed table seeded from it plus its ledger of merged
         runs) named ``<prefix>_<role>`` under ``root``, if absent."""
         def table(role: str, schema) -> str:
@@ -76,18 +85,27 @@ class RunIngest:
             stocks_table.append(keyed_from, keyed, commit_id="seed")
             merged = table("merged_runs", MERGED_RUNS)
         return cls(
-            spark, listing, table("landed", PRICE_RESPONSES), table("stocks", STOCKS),
+            spark, listing, table("landed", PRICE_RESPONSES), table("runs", RUN_FIRST_REQUESTS), table("stocks", STOCKS),
             table("errors", FETCH_ERRORS), table("quarantine", PAYLOAD_QUARANTINE), keyed, merged,
         )
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        stocks_table.append(batch, self.landed_table, commit_id=f"batch-{batch_id}")
+        """Land one micro-batch, note each run's earliest request in it, and
+        ingest the runs that are closed."""
+        commit = f"batch-{batch_id}"
+        stocks_table.append(batch, self.landed_table, commit_id=commit)
+        firsts = batch.groupBy("run_id").agg(F.min("requested_at").alias("first_request"))
+        stocks_table.append(firsts, self.runs_table, commit_id=commit)
         self.ingest_closed(close_all=False)
 
     def ingest_closed(self, close_all: bool) -> None:
-        landed = stocks_table.read_table(self.spark, self.landed_table)
-        specs = run_specs(landed)
+        """Ingest every closed run: all but the newest, or all of them once
+        the source is drained.  Finished runs are skipped on their commits."""
+        specs = run_specs(stocks_table.read_table(self.spark, self.runs_table))
         closed = specs if close_all else specs[:-1]
+        if not closed:
+            return
+        landed = stocks_table.read_table(self.spark, self.landed_table)
         for spec in closed:
             self.ingest(landed, spec)
 
