@@ -217,10 +217,12 @@ def trading_days(bars: DataFrame) -> DataFrame:
 
 def code_day_grid(bars: DataFrame) -> DataFrame:
     """Every (code, trading day) from the code's first to its last stored
-    date.  A range join of each code's span against the small calendar."""
+    date.  Each code's span is expanded into its calendar dates and
+    equi-joined to the small, broadcast market calendar, so the work grows
+    with the grid itself rather than with codes times calendar days."""
     spans = with_day(bars).groupBy("code").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    cal = trading_days(bars)
-    return spans.join(cal, (cal["day"] >= spans["first"]) & (cal["day"] <= spans["last"])).select("code", "day")
+    dates = spans.select("code", F.explode(F.sequence("first", "last")).alias("day"))
+    return dates.join(trading_days(bars), "day").select("code", "day")
 
 
 def missing_bar_days(bars: DataFrame) -> DataFrame:
