@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabuline.functions.text import contains_any, count_contained, with_suffix
-from kabuline.operators.joins import bounded_broadcast
 from kabuline.settings import (
     CELL_CODE,
     CELL_LIST_DATE,
@@ -175,13 +174,17 @@ def listing_by_month(rows: DataFrame) -> DataFrame:
     )
 
 
-def _month_index(by_month: DataFrame) -> DataFrame:
-    """Months present in the input with their order (0 = first).  There is one
-    row per monthly list, so the frame is small and broadcast after a check."""
-    months = by_month.select("month").distinct()
-    return bounded_broadcast(
-        months.select("month", (F.dense_rank().over(Window.orderBy("month")) - 1).alias("idx"))
-    )
+def _months(by_month: DataFrame) -> list[str]:
+    """The months present in the input, in order.  One per monthly list, so
+    this is a short piece of metadata, read once to number the months."""
+    return sorted(r[0] for r in by_month.select("month").distinct().collect())
+
+
+def _month_number(months: list[str]):
+    """0-based position of ``month`` among the present months."""
+    if not months:
+        return F.lit(None).cast("int")
+    return (F.array_position(F.array(*[F.lit(m) for m in months]), F.col("month")) - 1).cast("int")
 
 
 def listing_history(rows: DataFrame) -> DataFrame:
@@ -192,8 +195,8 @@ def listing_history(rows: DataFrame) -> DataFrame:
     changes (null equals null).
     """
     by_month = listing_by_month(rows)
-    idx = _month_index(by_month)
-    latest = by_month.agg(F.max("month")).first()[0]
+    months = _months(by_month)
+    latest = months[-1] if months else None
     w = Window.partitionBy("code").orderBy("idx")
 
     def prev(c: str):
@@ -205,7 +208,7 @@ def listing_history(rows: DataFrame) -> DataFrame:
         & prev("market").eqNullSafe(F.col("market"))
         & prev("sector33").eqNullSafe(F.col("sector33"))
     )
-    marked = by_month.join(idx, "month").withColumn(
+    marked = by_month.withColumn("idx", _month_number(months)).withColumn(
         "starts", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)
     )
     stretched = marked.withColumn("stretch", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -229,11 +232,15 @@ def listing_changes(rows: DataFrame) -> DataFrame:
     """Listing events between consecutive monthly lists: ``listed``,
     ``delisted`` and ``segment_change`` (exact text, null differs from text)."""
     by_month = listing_by_month(rows)
-    idx = _month_index(by_month)
-    keyed = by_month.join(idx, "month").select("code", "idx", "market")
+    months = _months(by_month)
+    keyed = by_month.select("code", _month_number(months).alias("idx"), "market")
     cur = keyed.filter(F.col("idx") > 0).select("code", "idx", F.col("market").alias("new_market"), F.lit(True).alias("in_cur"))
-    prev = keyed.select("code", (F.col("idx") + 1).alias("idx"), F.col("market").alias("old_market"), F.lit(True).alias("in_prev"))
-    both = cur.join(prev, ["code", "idx"], "full_outer").join(idx, "idx")
+    prev = keyed.filter(F.col("idx") < len(months) - 1).select(
+        "code", (F.col("idx") + 1).alias("idx"), F.col("market").alias("old_market"), F.lit(True).alias("in_prev")
+    )
+    both = cur.join(prev, ["code", "idx"], "full_outer").withColumn(
+        "month", F.element_at(F.array(*[F.lit(m) for m in months] or [F.lit(None).cast("string")]), F.col("idx") + 1)
+    )
     event = (
         F.when(F.col("in_prev").isNull(), F.lit("listed"))
         .when(F.col("in_cur").isNull(), F.lit("delisted"))
