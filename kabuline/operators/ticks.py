@@ -181,17 +181,24 @@ def top_traded(valid: DataFrame, k: int = 20) -> DataFrame:
 def sector_turnover(valid: DataFrame, sectors: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Traded value, trade count and distinct codes per local day and sector.
 
-    ``sectors`` maps a code to its sector (one row per code, bounded by the
-    listing) and is broadcast after a size check.
+    Trades are first rolled up per (code, day), with partial sums before the
+    shuffle, so the sector join and the per-sector counts work on one row per
+    code and day; counting those rows gives the distinct codes without a
+    distinct aggregation.  ``sectors`` maps a code to its sector (one row per
+    code, bounded by the listing) and is broadcast after a size check.
     """
+    per_code = (
+        valid.withColumn("day", local_date("traded_at", tz))
+        .groupBy("code", "day")
+        .agg(F.sum(F.col("price") * F.col("qty")).alias("value"), F.count(F.lit(1)).alias("trades"))
+    )
     dim = bounded_broadcast(sectors.select("code", "sector"))
     return (
-        valid.join(dim, "code", "left")
-        .withColumn("day", local_date("traded_at", tz))
+        per_code.join(dim, "code", "left")
         .groupBy("day", "sector")
         .agg(
-            F.sum(F.col("price") * F.col("qty")).alias("value"),
-            F.count(F.lit(1)).alias("trades"),
-            F.countDistinct("code").alias("codes"),
+            F.sum("value").alias("value"),
+            F.sum("trades").alias("trades"),
+            F.count(F.lit(1)).alias("codes"),
         )
     )
