@@ -60,7 +60,8 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     closes = with_day(dedupe_store(bars)).filter(F.col("close").isNotNull())
     prev = F.lag("close").over(_by_code())
     out = closes.select("code", "day", "close", prev.alias("prev_close"))
-    ratio = F.col("close") / F.col("prev_close")
+    # A zero previous close gives no return rather than failing the job.
+    ratio = F.try_divide(F.col("close"), F.col("prev_close"))
     return out.select(
         "code", "day", "close", "prev_close",
         (ratio - F.lit(1.0)).alias("ret"),
