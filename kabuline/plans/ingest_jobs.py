@@ -17,8 +17,9 @@ from kabuline.workspace import fresh_location, unique_name
 def ingest_daily_history(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID, month: str = MONTH,
                          as_of: str | _dt.date = AS_OF, table: str | None = None,
                          out_root: str | None = None) -> DataFrame:
-    """Ingest one run into a stocks table (created if absent) and write the
-    failed symbols to a side table.  Returns the run's stocks rows."""
+    """Ingest one run into a stocks table (created if absent, otherwise kept
+    with its rows) and write the failed symbols to a side table.  Returns the
+    table as read back: for a new table, exactly the run's rows."""
     spec = I.run_spec(run_id, month, as_of)
     root = out_root or fresh_location(spark, "ingest")
     table = table or unique_name("stocks")
