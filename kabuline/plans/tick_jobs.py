@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kabuline.functions.timecols import years_before
+from kabuline.functions.timecols import local_date, years_before
 from kabuline.operators import listings as L
 from kabuline.operators import responses as R
 from kabuline.operators import ticks as K
@@ -56,12 +56,17 @@ def daily_bars(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ) -> D
 
 def eligible_tick_bars(spark: SparkSession, tables_dir: str, month: str = MONTH,
                        as_of: str | _dt.date = AS_OF, years: int = LOOKBACK_YEARS) -> DataFrame:
-    """Trailing daily bars from trades for the codes eligible in one list."""
+    """Trailing daily bars from trades for the codes eligible in one list.
+
+    The code and date conditions are on the bar's grouping keys, so they are
+    applied to the trades before the rollup and only eligible trades in the
+    window are aggregated."""
     end = R.as_date(as_of)
-    bars = daily_bars(spark, tables_dir)
-    bars = bars.filter((F.col("day") >= years_before(F.lit(end), years)) & (F.col("day") <= F.lit(end)))
+    valid = valid_trades(spark, tables_dir).withColumn("day", local_date("traded_at", EXCHANGE_TZ))
+    valid = valid.filter((F.col("day") >= years_before(F.lit(end), years)) & (F.col("day") <= F.lit(end)))
     codes = L.distinct_eligible_codes(listing_rows(spark, tables_dir), month)
-    return bars.join(bounded_broadcast(codes), "code", "left_semi")
+    eligible = valid.join(bounded_broadcast(codes), "code", "left_semi").drop("day")
+    return K.daily_bars(eligible, EXCHANGE_TZ)
 
 
 def intraday_bars(spark: SparkSession, tables_dir: str, width_minutes: int = 5) -> DataFrame:
