@@ -75,10 +75,11 @@ def ingest_rows(rows: DataFrame, responses: DataFrame, spec: RunSpec,
     whose local date lies in the lookback window, conformed to the seven
     stored columns.  Repeated listing rows repeat their rows.
 
-    The ok rows (one per eligible listing row, so small) are cached: they
-    select the payloads to read and are joined back to the bars."""
+    The ok rows (one per eligible listing row, so small) both select the
+    payloads to read and are joined back to the bars; callers pass a cached
+    ``status`` so it is computed once."""
     status = status if status is not None else ingest_status(rows, responses, spec)
-    ok = status.filter(F.col("status") == "ok").select("fetch_id", "code", *R.LANDING).cache()
+    ok = status.filter(F.col("status") == "ok").select("fetch_id", "code", *R.LANDING)
     bars = R.with_local_time(R.fetch_bars(responses, ok), spec.tz)
     bars = R.lookback(bars, spec.as_of, spec.years)
     listing = bounded_broadcast(ok.select("fetch_id", "code"))
@@ -89,6 +90,11 @@ def ingest_rows(rows: DataFrame, responses: DataFrame, spec: RunSpec,
 class IngestResult:
     errors: DataFrame
     appended: bool
+    status: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached status once the side outputs are written."""
+        self.status.unpersist()
 
 
 def ingest_run(rows: DataFrame, responses: DataFrame, spec: RunSpec, table: str = "stocks",
@@ -101,10 +107,10 @@ def ingest_run(rows: DataFrame, responses: DataFrame, spec: RunSpec, table: str
     stocks_table.ensure_table(spark, table, location)
     status = ingest_status(rows, responses, spec)
     if stocks_table.is_committed(spark, table, spec.commit_id):
-        return IngestResult(fetch_errors(status), False)
+        return IngestResult(fetch_errors(status), False, status)
     status = status.cache()
     appended = stocks_table.append(ingest_rows(rows, responses, spec, status), table, commit_id=spec.commit_id)
-    return IngestResult(fetch_errors(status), appended)
+    return IngestResult(fetch_errors(status), appended, status)
 
 
 def upsert(target: DataFrame, new_rows: DataFrame) -> DataFrame:

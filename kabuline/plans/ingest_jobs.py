@@ -27,6 +27,7 @@ def ingest_daily_history(spark: SparkSession, tables_dir: str, run_id: int = RUN
         stocks_table.new_table(spark, table, root)
     result = I.ingest_run(listing_rows(spark, tables_dir), price_responses(spark, tables_dir), spec, table)
     stocks_table.save_table(result.errors, unique_name("fetch_errors"), root)
+    result.release()
     return stocks_table.read_table(spark, table)
 
 
@@ -47,7 +48,10 @@ def bars_upsert(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID, mont
 def merge_run(spark: SparkSession, tables_dir: str, keyed: str, spec: I.RunSpec) -> str:
     """Merge one run's ingest rows into keyed table ``keyed`` (a full rewrite
     published by one catalog update)."""
-    new_rows = I.ingest_rows(listing_rows(spark, tables_dir), price_responses(spark, tables_dir), spec)
+    rows, responses = listing_rows(spark, tables_dir), price_responses(spark, tables_dir)
+    status = I.ingest_status(rows, responses, spec).cache()
+    new_rows = I.ingest_rows(rows, responses, spec, status)
     target = stocks_table.read_table(spark, keyed)
-    merged = I.upsert(target, new_rows)
-    return stocks_table.replace(merged, keyed, sort_by=["code", "datetime"])
+    version = stocks_table.replace(I.upsert(target, new_rows), keyed, sort_by=["code", "datetime"])
+    status.unpersist()
+    return version

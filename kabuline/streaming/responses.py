@@ -139,9 +139,11 @@ class RunIngest:
         done = stocks_table.read_table(self.spark, self.merged_table).agg(F.max("run_id")).first()[0]
         if done is not None and spec.run_id <= done:
             return
-        rows = I.ingest_rows(self.listing, run, spec)
+        status = I.ingest_status(self.listing, run, spec).cache()
+        rows = I.ingest_rows(self.listing, run, spec, status)
         merged = I.upsert(stocks_table.read_table(self.spark, self.keyed), rows)
         stocks_table.replace(merged, self.keyed, sort_by=["code", "datetime"])
+        status.unpersist()
         ledger = self.spark.range(1).select(F.lit(spec.run_id).cast("long").alias("run_id"))
         stocks_table.append(ledger, self.merged_table, commit_id=spec.commit_id)
 
