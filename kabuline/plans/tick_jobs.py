@@ -27,8 +27,15 @@ def checked_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.with_quarantine_reason(deduped, listed)
 
 
-def valid_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated trades that break no validation rule."""
+def valid_trades(spark: SparkSession, tables_dir: str, valid_table: str | None = None) -> DataFrame:
+    """Deduplicated trades that break no validation rule.
+
+    With ``valid_table`` (the valid-trades table written by
+    :func:`ticks_quarantine`) the trades are read from it instead of being
+    deduplicated and validated again from the raw feed, which at scale is
+    the costly part of every trade rollup."""
+    if valid_table is not None:
+        return stocks_table.read_table(spark, valid_table).select(*K.TICK_COLUMNS)
     return K.valid_ticks(checked_ticks(spark, tables_dir))
 
 
@@ -39,19 +46,31 @@ def ticks_dedupe(spark: SparkSession, tables_dir: str, out_root: str | None = No
     return stocks_table.save_table(deduped, unique_name("trades"), root)
 
 
+def write_trade_tables(spark: SparkSession, tables_dir: str, root: str, valid_name: str | None = None,
+                       quarantine_name: str | None = None) -> tuple[str, str]:
+    """Deduplicate and validate the feed once, writing the valid trades and
+    the quarantined trades (with their reason) as two tables under ``root``.
+    Returns their names; pass the first as ``valid_table`` to the rollups."""
+    checked = stocks_table.save_table(checked_ticks(spark, tables_dir), unique_name("trades_checked"), root)
+    valid_name = valid_name or unique_name("trades_valid")
+    quarantine_name = quarantine_name or unique_name("trades_quarantine")
+    stocks_table.save_table(K.valid_ticks(checked), valid_name, root)
+    stocks_table.save_table(K.quarantined_ticks(checked), quarantine_name, root)
+    return valid_name, quarantine_name
+
+
 def ticks_quarantine(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Write the valid trades and the quarantined trades (with reasons) as two
-    tables from one pass, and return the quarantined ones."""
-    checked = checked_ticks(spark, tables_dir)
+    """Write the valid and the quarantined trades from one pass over the
+    feed, and return the quarantined ones."""
     root = out_root or fresh_location(spark, "ticks-checked")
-    split = stocks_table.save_table(checked, unique_name("trades_checked"), root)
-    stocks_table.save_table(K.valid_ticks(split), unique_name("trades_valid"), root)
-    return stocks_table.save_table(K.quarantined_ticks(split), unique_name("trades_quarantine"), root)
+    _, quarantine = write_trade_tables(spark, tables_dir, root)
+    return stocks_table.read_table(spark, quarantine)
 
 
-def daily_bars(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ) -> DataFrame:
+def daily_bars(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ,
+        valid_table: str | None = None) -> DataFrame:
     """Daily bars per code and local trading date from the valid trades."""
-    return K.daily_bars(valid_trades(spark, tables_dir), tz)
+    return K.daily_bars(valid_trades(spark, tables_dir, valid_table), tz)
 
 
 def eligible_tick_bars(spark: SparkSession, tables_dir: str, month: str = MONTH,
@@ -69,14 +88,16 @@ def eligible_tick_bars(spark: SparkSession, tables_dir: str, month: str = MONTH,
     return K.daily_bars(eligible, EXCHANGE_TZ)
 
 
-def intraday_bars(spark: SparkSession, tables_dir: str, width_minutes: int = 5) -> DataFrame:
+def intraday_bars(spark: SparkSession, tables_dir: str, width_minutes: int = 5,
+        valid_table: str | None = None) -> DataFrame:
     """Fixed-width intraday bars per code from the valid trades."""
-    return K.intraday_bars(valid_trades(spark, tables_dir), width_minutes)
+    return K.intraday_bars(valid_trades(spark, tables_dir, valid_table), width_minutes)
 
 
-def daily_vwap(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ) -> DataFrame:
+def daily_vwap(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ,
+        valid_table: str | None = None) -> DataFrame:
     """Volume-weighted price, quantity and value per code and day."""
-    return K.daily_vwap(valid_trades(spark, tables_dir), tz)
+    return K.daily_vwap(valid_trades(spark, tables_dir, valid_table), tz)
 
 
 def late_tick_report(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ) -> DataFrame:
@@ -100,14 +121,16 @@ def approx_active_codes(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE
     return K.approx_active_codes(trade_ticks(spark, tables_dir), tz)
 
 
-def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, tables_dir: str,
+        valid_table: str | None = None) -> DataFrame:
     """Approximate price percentiles per code over the valid trades."""
-    return K.approx_price_quantiles(valid_trades(spark, tables_dir))
+    return K.approx_price_quantiles(valid_trades(spark, tables_dir, valid_table))
 
 
-def approx_top_traded(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+def approx_top_traded(spark: SparkSession, tables_dir: str, k: int = 20,
+        valid_table: str | None = None) -> DataFrame:
     """The codes with the largest traded value."""
-    return K.top_traded(valid_trades(spark, tables_dir), k)
+    return K.top_traded(valid_trades(spark, tables_dir, valid_table), k)
 
 
 def latest_sectors(rows: DataFrame) -> DataFrame:
@@ -120,10 +143,11 @@ def latest_sectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def sector_turnover(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ) -> DataFrame:
+def sector_turnover(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ,
+        valid_table: str | None = None) -> DataFrame:
     """Traded value, trades and codes per local day and sector."""
     sectors = latest_sectors(listing_rows(spark, tables_dir))
-    return K.sector_turnover(valid_trades(spark, tables_dir), sectors, tz)
+    return K.sector_turnover(valid_trades(spark, tables_dir, valid_table), sectors, tz)
 
 
 def bar_reconciliation(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID) -> DataFrame:

@@ -78,3 +78,14 @@ def test_reconciliation_statuses(spark, folder):
     got = tick_jobs.bar_reconciliation(spark, folder)
     assert {r.status for r in got.select("status").distinct().collect()} <= {"only_provider", "only_ticks", "match", "mismatch"}
     assert got.count() == got.select("code", "day").distinct().count()
+
+
+def test_rollups_from_the_written_valid_table(spark, folder):
+    from frames import normalize, spark_rows
+    from kabuline.workspace import fresh_location
+
+    valid, _ = tick_jobs.write_trade_tables(spark, folder, fresh_location(spark, "trades"))
+    for job in (tick_jobs.daily_bars, tick_jobs.daily_vwap, tick_jobs.sector_turnover):
+        direct = normalize(spark_rows(job(spark, folder))[1])
+        via_table = normalize(spark_rows(job(spark, folder, valid_table=valid))[1])
+        assert direct == via_table
