@@ -92,3 +92,27 @@ def test_blank_code_includes_full_width_space(spark):
     rows = [("b.xlsx", "Sheet1", 2, ["d", "　 ", "n", "m"]), ("b.xlsx", "Sheet1", 3, ["d", "", "n", "m"])]
     df = spark.createDataFrame(rows, "book string, sheet string, row_no int, cells array<string>")
     assert sorted(r.reason for r in L.listing_bad_rows(df).collect()) == ["blank_code", "blank_code"]
+
+
+def test_listing_in_force_on_each_bar_day(spark):
+    # Listing rows and bars made up for the test.
+    rows = [
+        ("listed_2025-07_vol001.xlsx", "Sheet1", 2, ["20250701", "1301", "A", "PRO Market"]),
+        ("listed_2025-07_vol000.xlsx", "Sheet1", 3, ["20250701", "1301", "A", "プライム"]),
+        ("listed_2025-08_vol000.xlsx", "Sheet1", 2, ["20250801", "1301", "A", None]),
+        ("listed_2025-08_vol000.xlsx", "Sheet2", 2, ["20250801", "1301", "A", "ETF・ETN"]),
+    ]
+    listing = spark.createDataFrame(rows, "book string, sheet string, row_no int, cells array<string>")
+    bars = spark.createDataFrame(
+        [("1301", dt.date(2025, 6, 30), 1.0), ("1301", dt.date(2025, 7, 1), 2.0),
+         ("1301", dt.date(2025, 7, 31), 3.0), ("1301", dt.date(2025, 8, 1), 4.0), ("9999", dt.date(2025, 8, 1), 5.0)],
+        "code string, day date, close double",
+    )
+    got = sorted(tuple(r) for r in L.attach_listing_asof(bars, listing, WORDS).collect())
+    assert got == [
+        ("1301", dt.date(2025, 6, 30), 1.0, None, None, None),
+        ("1301", dt.date(2025, 7, 1), 2.0, dt.date(2025, 7, 1), "プライム", True),
+        ("1301", dt.date(2025, 7, 31), 3.0, dt.date(2025, 7, 1), "プライム", True),
+        ("1301", dt.date(2025, 8, 1), 4.0, dt.date(2025, 8, 1), None, True),
+        ("9999", dt.date(2025, 8, 1), 5.0, None, None, None),
+    ]
