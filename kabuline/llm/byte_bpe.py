@@ -204,7 +204,7 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(rank_file)
         for batch in text_slices(batches, 4_000_000):
-            ids = bpe.encode_texts([x or "" for x in batch.column("text").to_pylist()])
+            ids = bpe.encode_texts(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, ids binary")

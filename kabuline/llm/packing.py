@@ -15,23 +15,28 @@ packed each on its own.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kabuline.llm.byte_bpe import PIECES
 from kabuline.llm.tables import load, ready, text_slices
 from kabuline.llm.token_chunks import ChunkEncoder
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+#: The ranks of the vocabulary that ``byte_bpe_50k.json`` holds for another
+#: library; both give the same ids, and ranks encode single words faster.
+RANK_FILE = "byte_bpe_50k.tiktoken"
 WINDOW = 2048
 GROUP_WINDOWS = 256
 CLOSING_ID = 1
@@ -108,25 +113,23 @@ def pack_group(lengths: Sequence[int], window: int = WINDOW) -> list[list[Piece]
 
 @lru_cache(2)
 def text_encoder(path: str) -> ChunkEncoder:
-    """The encoder of a tokenizer file, kept by each Python worker."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # a text that spells a special token is only text
-    return ChunkEncoder(lambda strings: [
-        np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)])
+    """The encoder of a rank file, kept by each Python worker.  A text that
+    spells a special token is only text."""
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    encode = tiktoken.Encoding("packing", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return ChunkEncoder(lambda strings: [array("I", encode(s)).tobytes() for s in strings])
 
 
 OUTPUT = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, closing_id: int = CLOSING_ID,
+def pack(docs: DataFrame, rank_file: str, window: int = WINDOW, closing_id: int = CLOSING_ID,
          id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """One row per piece of a document: where it lies in the document and in
     its sequence, and the checksum of its ids (``with_ids``: also the ids, as
     little-endian unsigned 32-bit integers).  Every worker must be able to
-    read ``tokenizer_file``."""
+    read ``rank_file``."""
     ready(docs)
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
@@ -147,12 +150,12 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, closing_id:
         return pa.RecordBatch.from_arrays(columns, names=names), first + len(windows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(rank_file)
         sequence = TaskContext.get().partitionId() << 36
         doc_ids, held, tokens = [], [], 0
-        for batch in text_slices(batches, 2_000_000):
+        for batch in text_slices(batches, 4_000_000):
             doc_ids += batch.column("doc_id").to_pylist()
-            new = [ids + closing for ids in encoder([x or "" for x in batch.column("text").to_pylist()])]
+            new = [ids + closing for ids in encoder(batch.column("text"))]
             held += new
             tokens += sum(map(len, new)) // 4
             if tokens >= GROUP_WINDOWS * window:
@@ -167,5 +170,5 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, closing_id:
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into training sequences."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
     return pack(load(spark, tables_dir, "documents"), path)

@@ -9,63 +9,92 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-CACHED_CHARS = 10_000_000
-LONGEST_CACHED = 48
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-def stretches(text: str) -> list[str]:
-    """``text`` cut before each single space between other characters."""
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+CACHED_CHARS = 16_000_000
+LONGEST_CACHED = 48
 
 
-def _inner(stretch: str) -> bool:
-    """Whether the stretch is one space and then text that neither begins nor
-    ends in white space."""
-    return stretch[:1] == " " and not stretch[1:2].isspace() and not stretch[-1].isspace()
+def apart(stretch: str) -> bool:
+    """Whether text between two spaces neither begins nor ends in white space."""
+    return stretch != "" and not stretch[0].isspace() and not stretch[-1].isspace()
 
 
-def joined(parts: Sequence[str]) -> list[str]:
-    """Stretches put together again where white space runs over the cut."""
-    out = [parts[0]]
-    for part in parts[1:]:
-        if out[-1] and not out[-1][-1].isspace() and len(part) > 1 and not part[1].isspace():
-            out.append(part)
+def stretches(text: str) -> list[str]:
+    """``text`` cut before each single space between characters that aren't
+    white space."""
+    first, *rest = text.split(" ")
+    out = [first]
+    for part in rest:
+        if out[-1] and not out[-1][-1].isspace() and part and not part[0].isspace():
+            out.append(" " + part)
         else:
-            out[-1] += part
+            out[-1] += " " + part
     return out
 
 
 class ChunkEncoder:
-    """``encode`` maps strings to the bytes of their ids.  It sees each
-    distinct short stretch once for as long as the cache holds it; the cache is
-    emptied when its strings reach ``CACHED_CHARS``."""
+    """Maps texts to the bytes of their ids, four for each.
+
+    ``encode`` does so for a list of strings.  It sees a short stretch once for
+    as long as the cache holds it; the cache is emptied when its strings reach
+    ``CACHED_CHARS``."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[Sequence[str]], list[bytes]]):
         self.encode = encode
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
-    def __call__(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text."""
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; of none for a null."""
+        if not len(texts):
+            return []
         if self.chars > CACHED_CHARS:
             self.known, self.chars = {}, 0
-        known, split, new, once = self.known, [], set(), set()
-        for text in texts:
-            parts = stretches(text)
-            head = parts[0]
-            fresh = set(parts).difference(known, new)
-            fresh.discard(head)
-            if not all(map(_inner, fresh)) or len(parts) > 1 and (not head or head[-1].isspace()):
-                parts = joined(parts)
-                fresh = set(parts).difference(known, new)
-            else:
-                once.add(head)
-            for x in fresh:
-                (new if len(x) <= LONGEST_CACHED and _inner(x) else once).add(x)
-            split.append(parts)
-        new_list, once_list = list(new), list(once)
-        known.update(zip(new_list, self.encode(new_list)))
-        self.chars += sum(map(len, new_list))
-        apart = dict(zip(once_list, self.encode(once_list)))
-        return [b"".join([known[x] if x in known else apart[x] for x in parts]) for parts in split]
+        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        ends = split.offsets.to_numpy()[1:].astype(np.int64)
+        heads = np.concatenate([[0], ends[:-1]])
+        coded = split.flatten().dictionary_encode()
+        number, strings = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+
+        inner = np.ones(len(number), bool)
+        inner[heads] = False
+        follows = np.zeros(len(strings), bool)
+        follows[number[inner]] = True
+        ids, broken = self._ids_after_space(strings, follows)
+        first = [strings[i] for i in number[heads]]
+        several = ends - heads > 1
+        whole = np.logical_or.reduceat(broken[number] & inner, heads)
+        whole |= several & ~np.array([x != "" and not x[-1].isspace() for x in first])
+
+        number[heads] = len(ids) + np.arange(len(first))
+        ids += self.encode(first)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins = np.cumsum(sizes) - sizes
+        taken = sizes[number]
+        upto = np.cumsum(taken)
+        places = np.repeat(begins[number] - (upto - taken), taken) + np.arange(upto[-1])
+        data = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        cuts = [0, *(4 * upto[ends - 1]).tolist()]
+        out = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        for i in np.flatnonzero(whole):
+            out[i] = b"".join(self.encode(stretches(texts[i].as_py())))
+        return out
+
+    def _ids_after_space(self, strings: list[str], wanted: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The ids of a space and each wanted string, and which of them can't
+        be encoded apart from their neighbours."""
+        known = self.known
+        ids = [known.get(s, b"") for s in strings]
+        new = [i for i, (x, on) in enumerate(zip(ids, wanted.tolist())) if on and not x]
+        broken = np.zeros(len(strings), bool)
+        broken[[i for i in new if not apart(strings[i])]] = True
+        new = [i for i in new if not broken[i]]
+        for i, found in zip(new, self.encode([" " + strings[i] for i in new])):
+            ids[i] = found
+            if len(strings[i]) <= LONGEST_CACHED:
+                known[strings[i]] = found
+                self.chars += len(strings[i])
+        return ids, broken
