@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE))
 
 
 STAGES = [
