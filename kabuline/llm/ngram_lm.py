@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from kabuline.llm.tables import id_and_text, load, lower_words, ready, text_slic
 from kabuline.workspace import fresh_location
 
 END = np.int64(xxh64_intdigest(b"\n") - (1 << 63))
-CHUNK_BYTES = 12_000_000
+COUNT_BYTES, SCORE_BYTES = 12_000_000, 5_000_000
 SHARD_TOKENS = 2_000_000
 HELD_OUT = (7, 2)
 
@@ -56,6 +57,15 @@ def pair_hashes(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))).view(np.int64)
 
 
+def distinct_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with the inverse, faster where keys repeat often."""
+    code, distinct = pd.factorize(keys)
+    order = np.argsort(distinct)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return distinct[order], place[code]
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each key; it grows with the key."""
     return ((keys >> 40) + (1 << 23)) * shards >> 24
@@ -161,7 +171,7 @@ class Model:
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For texts laid end to end and the places where they start: each
         token's count in training and log10 probability after the one before."""
-        word, back = np.unique(hashes, return_inverse=True)
+        word, back = distinct_sorted(hashes)
         number, count = self.words.find(word)
         follows = np.zeros((len(word), 4), np.int64)
         known = np.flatnonzero(number >= 0)
@@ -208,9 +218,9 @@ def follows_file(folder: str, block: int) -> str:
     return os.path.join(folder, f"follows-{block:06d}")
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _texts(batches: Iterator[pa.RecordBatch], max_bytes: int = COUNT_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows with their word hashes end to end and where each starts."""
-    for batch in text_slices(batches, CHUNK_BYTES):
+    for batch in text_slices(batches, max_bytes):
         each = [word_hashes(x.as_py()) for x in batch.column("text")]
         sizes = np.array([len(x) for x in each])
         yield batch, np.concatenate(each), np.cumsum(sizes) - sizes
@@ -251,7 +261,8 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, _ in _texts(batches):
-            word, n = np.unique(hashes, return_counts=True)
+            word, back = distinct_sorted(hashes)
+            n = np.bincount(back)
             yield _batch(shard=shard_of(word, least).astype(np.int32), word=word, n=n)
 
     sizes, tokens = [0] * least, 0
@@ -264,12 +275,14 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, starts in _texts(batches):
-            word, back = np.unique(hashes, return_inverse=True)
+            word, back = distinct_sorted(hashes)
             number = words.find(word)[0][back]
             previous = np.concatenate([[0], number[:-1]])
             previous[starts] = distinct
             key = pair_hashes(previous, number)
             _, first, n = np.unique(key, return_index=True, return_counts=True)
+            order = np.argsort(previous[first])  # rows that share a word lie together and compress
+            first, n = first[order], n[order]
             yield _batch(shard=shard_of(key[first], shards).astype(np.int32), previous=previous[first], word=number[first], n=n)
 
     pairs = source.mapInArrow(count_pairs, "shard int, previous long, word long, n long")
@@ -331,7 +344,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, hashes, starts in _texts(batches):
+        for batch, hashes, starts in _texts(batches, SCORE_BYTES):
             count, log_p = model.log_probabilities(hashes, starts)
             size = np.diff(starts, append=len(hashes))
             base = np.log10((count + 1) / (model.tokens + model.distinct + 1))
