@@ -37,7 +37,7 @@ from kabuline.llm.tables import id_and_text, load, lower_words, ready, text_slic
 from kabuline.workspace import fresh_location
 
 END = np.int64(xxh64_intdigest(b"\n") - (1 << 63))
-COUNT_BYTES, SCORE_BYTES = 12_000_000, 5_000_000
+COUNT_BYTES, SCORE_BYTES = 16_000_000, 5_000_000
 SHARD_TOKENS = 2_000_000
 HELD_OUT = (7, 2)
 
@@ -106,7 +106,8 @@ class SortedArrays:
             at = np.minimum(np.searchsorted(held, keys[mine]), size - 1)
             hit = held[at] == keys[mine]
             place[mine] = np.where(hit, at + before[shard], -1)
-            count[mine] = np.where(hit, np.memmap(self.file(shard, "counts"), np.int32, "r")[at], 0)
+            counts = np.memmap(self.file(shard, "counts"), np.uint8, "r")
+            count[mine] = np.where(hit, counts.view(f"u{len(counts) // size}")[at], 0)
         return place, count
 
 
@@ -238,26 +239,20 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     source = docs.select(F.col(text_col).cast("binary").alias("text"))
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def written(counts: DataFrame, name: str, shards: int, keys: str) -> DataFrame:
-        """Sum ``n`` by shard and keys, and write each shard's sorted arrays.
-        Rows for further counting come back, or else each shard's size."""
-        summed = (counts.repartitionById(shards, "shard").groupBy("shard", *keys.split()).agg(F.sum("n").alias("n"))
-                  .sortWithinPartitions("shard"))
+    def written(counts: DataFrame, name: str, shards: int, output: str) -> DataFrame:
+        """Sum ``n`` over equal rows of each shard and write its sorted arrays.
+        Returns what ``report_words`` or ``report_pairs`` say of each shard."""
         arrays = SortedArrays(folder, name, ())
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, (*key, n) in by_shard(batches):
-                hashes = pair_hashes(*key) if len(key) > 1 else key[0]
-                order = np.argsort(hashes)
-                write_array(arrays.file(shard, "keys"), hashes[order])
-                write_array(arrays.file(shard, "counts"), np.minimum(n[order], 2**31 - 1).astype(np.int32))
-                size = np.array([len(n)], np.int64)
-                if len(key) == 1:
-                    yield _batch(shard=np.array([shard], np.int32), size=size, n=np.array([n.sum()]))
-                else:
-                    yield from follow_rows(shard, *key, n)
-
-        return summed.mapInArrow(run, "shard int, size long, n long" if name == "words" else FOLLOW_ROWS)
+                hashes, first, back = np.unique(pair_hashes(*key) if len(key) > 1 else key[0], return_index=True, return_inverse=True)
+                n = np.bincount(back, n).astype(np.int64)  # exact below 2**53
+                write_array(arrays.file(shard, "keys"), hashes)
+                write_array(arrays.file(shard, "counts"), n.astype(np.min_scalar_type(n.max())))
+                yield from (report_pairs if len(key) > 1 else report_words)(shard, *(k[first] for k in key), n)
+
+        return counts.repartitionById(shards, "shard").mapInArrow(run, output)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, _ in _texts(batches):
@@ -266,7 +261,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
             yield _batch(shard=shard_of(word, least).astype(np.int32), word=word, n=n)
 
     sizes, tokens = [0] * least, 0
-    for row in written(source.mapInArrow(count_words, "shard int, word long, n long"), "words", least, "word").collect():
+    for row in written(source.mapInArrow(count_words, "shard int, word long, n long"), "words", least, "shard int, size long, n long").collect():
         sizes[row.shard] = row.size
         tokens += row.n
     words = SortedArrays(folder, "words", tuple(sizes))
@@ -287,52 +282,60 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
 
     pairs = source.mapInArrow(count_pairs, "shard int, previous long, word long, n long")
     block = max(1, -(-(distinct + 1) // least))
-    follows = (written(pairs, "pairs", shards, "previous word").groupBy("number")
+    follows = (written(pairs, "pairs", shards, FOLLOW_ROWS).groupBy("number")
                .agg(*(F.sum(c).alias(c) for c in FOLLOW_COUNTS))
                .select(F.floor(F.col("number") / block).cast("int").alias("shard"), "number", *FOLLOW_COUNTS))
 
     def write_follows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (number, second, once, twice, thrice, fourth, more) in by_shard(batches):
-            if shard < 0:  # sizes of the pair shards, summed over each shard's number
-                for number_, size in zip(number, second):
-                    yield _batch(kind=np.array([-1]), shard=np.array([-1 - number_]), counts=np.array([size]))
+        found = []
+        for shard, (number, second, once, twice, more) in by_shard(batches):
+            if shard < 0:
+                found += [(-1, -1 - i, size) for i, size in zip(number, second)]
+                found += [(0, 2, once.sum()), (0, 3, twice.sum())]
                 continue
             rows = np.zeros((block, 4), np.int32)
-            rows[number % block] = np.stack([second, once, twice, thrice + fourth + more], 1)
+            rows[number % block] = np.stack([second, once, twice, more], 1)
             write_array(follows_file(folder, shard), rows)
-            for k, total in enumerate((once.sum(), twice.sum(), thrice.sum(), fourth.sum())):
-                yield _batch(kind=np.array([0]), shard=np.array([k]), counts=np.array([total]))
-            for k, total in enumerate((*((second == i).sum() for i in range(1, 5)), (second > 0).sum())):
-                yield _batch(kind=np.array([1]), shard=np.array([k]), counts=np.array([total]))
+            found += [(0, 0, once.sum()), (0, 1, twice.sum())]
+            found += [(1, i - 1, (second == i).sum()) for i in range(1, 5)] + [(1, 4, (second > 0).sum())]
+        if found:
+            kind, at, total = np.array(found, np.int64).T
+            yield _batch(kind=kind, at=at, total=total)
 
     pair_sizes, totals = [0] * shards, np.zeros((2, 5), np.int64)
     placed = follows.repartitionById(least + 1, F.pmod("shard", F.lit(least + 1))).sortWithinPartitions("shard")
-    summary = placed.mapInArrow(write_follows, "kind long, shard long, counts long").groupBy("kind", "shard").agg(F.sum("counts"))
-    for kind, shard, total in summary.collect():
+    summary = placed.mapInArrow(write_follows, "kind long, at long, total long").groupBy("kind", "at").agg(F.sum("total"))
+    for kind, at, total in summary.collect():
         if kind < 0:
-            pair_sizes[shard] = total
+            pair_sizes[at] = total
         else:
-            totals[kind, shard] = total
+            totals[kind, at] = total
     end = int(words.find(np.array([END]))[1][0]) if tokens else 0
     pair_kinds, word_kinds = totals[:, :4].tolist()
     return Model(words, SortedArrays(folder, "pairs", tuple(pair_sizes)), end, tokens, block,
                  tuple(pair_kinds), tuple(word_kinds), int(totals[1, 4]))
 
 
-FOLLOW_COUNTS = ("second", "once", "twice", "thrice", "fourth", "more")
+FOLLOW_COUNTS = ("second", "once", "twice", "more")
 FOLLOW_ROWS = "number long, " + ", ".join(f"{c} long" for c in FOLLOW_COUNTS)
 
 
-def follow_rows(shard: int, previous: np.ndarray, word: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """What one shard of pairs adds to the follow counts of its words; and a
-    row of number ``-1 - shard`` with the shard's size."""
+def report_words(shard: int, word: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shard's size and the tokens it counts."""
+    yield _batch(shard=np.array([shard], np.int32), size=np.array([len(n)]), n=np.array([n.sum()]))
+
+
+def report_pairs(shard: int, previous: np.ndarray, word: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What one shard of pairs adds to the follow counts of its words.  The row
+    of number ``-1 - shard`` has the shard's size and how many of its pairs were
+    seen three and four times."""
     number, back = np.unique(np.concatenate([previous, word]), return_inverse=True)
     first, second = back[:len(previous)], back[len(previous):]
-    columns = [np.bincount(second, minlength=len(number))]
-    columns += [np.bincount(first[n == k], minlength=len(number)) for k in range(1, 5)]
-    columns.append(np.bincount(first[n > 4], minlength=len(number)))
+    times = lambda who: np.bincount(who, minlength=len(number))
+    columns = [times(second), times(first[n == 1]), times(first[n == 2]), times(first[n > 2])]
     yield _batch(number=number, **dict(zip(FOLLOW_COUNTS, columns)))
-    yield _batch(number=np.array([-1 - shard]), **{c: np.array([len(n) * (c == "second")]) for c in FOLLOW_COUNTS})
+    totals = (len(n), np.count_nonzero(n == 3), np.count_nonzero(n == 4), 0)
+    yield _batch(number=np.array([-1 - shard]), **{c: np.array([x]) for c, x in zip(FOLLOW_COUNTS, totals)})
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
