@@ -186,6 +186,7 @@ def normalise(archives: DataFrame) -> DataFrame:
     ``offset`` and ``length`` of every record."""
     ready(archives)
     files = archives.select("archive").distinct()
+    files = files.repartition(max(1, files.count()))  # a task for each archive
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for location in (x for batch in batches for x in batch.column("archive").to_pylist()):
@@ -239,7 +240,8 @@ def read(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return index.select("archive", "offset", "length").mapInArrow(
+    archives = index.select("archive").distinct().count()
+    return index.select("archive", "offset", "length").repartitionByRange(max(1, archives), "archive", "offset").mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
