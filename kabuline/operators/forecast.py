@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from kabuline.operators.store import dedupe_store, with_day
 
 
-def nth_weekday_after(as_of: _dt.date, step: Column, search_days: int = 14) -> Column:
-    """The ``step``-th weekday (Monday to Friday) after ``as_of``."""
-    days = F.sequence(F.lit(as_of + _dt.timedelta(days=1)), F.lit(as_of + _dt.timedelta(days=search_days)))
+def nth_weekday_after(as_of: _dt.date, step: Column) -> Column:
+    """The ``step``-th weekday (Monday to Friday) after ``as_of``.  Twice as
+    many days and two more always hold that many weekdays."""
+    days = F.sequence(F.lit(as_of + _dt.timedelta(days=1)), F.date_add(F.lit(as_of), (step * 2 + 2).cast("int")))
     weekdays = F.filter(days, lambda d: ~F.dayofweek(d).isin(1, 7))
     return F.element_at(weekdays, step)
 
@@ -30,7 +31,8 @@ def forecast_closes(bars: DataFrame, as_of: _dt.date, horizon: int = 5, min_clos
                     window: int = 60, damping: float = 0.25) -> DataFrame:
     """Forecast closes for the next ``horizon`` weekdays after ``as_of`` for
     every code with at least ``min_closes`` closes by then.  Only closes on or
-    before ``as_of`` are used."""
+    before ``as_of`` are used; the drift spans the last ``window`` of them, or
+    all where a code has fewer."""
     end = F.lit(as_of + _dt.timedelta(days=1)).cast("timestamp_ntz")
     closes = with_day(dedupe_store(bars.filter(F.col("datetime") < end))).filter(
         F.col("close").isNotNull() & (F.col("close") > 0)
@@ -40,10 +42,10 @@ def forecast_closes(bars: DataFrame, as_of: _dt.date, horizon: int = 5, min_clos
     stats = ranked.groupBy("code").agg(
         F.count(F.lit(1)).alias("n"),
         F.max_by("close", F.when(F.col("rn") == 1, F.lit(1))).alias("last"),
-        F.max_by("close", F.when(F.col("rn") == min(window, min_closes), F.lit(1))).alias("first"),
+        F.max_by("close", F.when(F.col("rn") <= window, F.col("rn"))).alias("first"),
     ).filter(F.col("n") >= min_closes)
-    steps = window - 1 if window <= min_closes else min_closes - 1
-    drift = F.log(F.col("last") / F.col("first")) / F.lit(float(steps))
+    steps = F.greatest(F.least("n", F.lit(window)) - 1, F.lit(1)).cast("double")
+    drift = F.log(F.col("last") / F.col("first")) / steps
     step = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     return stats.select("code", "last", drift.alias("drift"), step).select(
         "code",

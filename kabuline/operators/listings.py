@@ -177,7 +177,7 @@ def listing_by_month(rows: DataFrame) -> DataFrame:
 def _months(by_month: DataFrame) -> list[str]:
     """The months present in the input, in order.  One per monthly list, so
     this is a short piece of metadata, read once to number the months."""
-    return sorted(r[0] for r in by_month.select("month").distinct().collect())
+    return sorted(r[0] for r in by_month.select("month").where("month IS NOT NULL").distinct().collect())
 
 
 def _month_number(months: list[str]):
@@ -267,9 +267,9 @@ def attach_listing_asof(bars: DataFrame, rows: DataFrame, words: Sequence[str] =
         .filter(F.col("code").isNotNull())
         .select(
             "code",
-            F.to_date(F.col("list_date"), "yyyyMMdd").alias("at"),
+            F.try_to_date(F.col("list_date"), "yyyyMMdd").alias("at"),
             F.struct(
-                F.to_date(F.col("list_date"), "yyyyMMdd").alias("list_date"),
+                F.try_to_date(F.col("list_date"), "yyyyMMdd").alias("list_date"),
                 F.col("market"),
             ).alias("listing"),
             F.lit(0).alias("kind"),

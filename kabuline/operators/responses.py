@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from kabuline.functions.text import strip_suffix, with_suffix
 from kabuline.functions.timecols import epoch_ms_to_local, years_before
-from kabuline.operators.joins import bounded_broadcast
 from kabuline.operators.listings import eligible_rows
 from kabuline.schemas import PAYLOAD_FIELDS
 from kabuline.settings import EXCHANGE_TZ, EXCLUSION_WORDS, LOOKBACK_YEARS, SYMBOL_SUFFIX
@@ -135,8 +134,8 @@ def explode_payload(responses: DataFrame) -> DataFrame:
 def one_landing_per_fetch(responses: DataFrame) -> DataFrame:
     """Each provider call once.  When the rows come straight from files, one
     landing per fetch id is chosen from the small columns (file and row
-    index) and the full rows are filtered to it with a size-checked broadcast
-    semi join, so payload arrays are not shuffled; otherwise repeated
+    index) and the full rows are filtered to it with a semi join, which Spark
+    broadcasts while the keys are few, so payload arrays are not shuffled; otherwise repeated
     landings are dropped by fetch id."""
     landing = landing_columns(responses)
     if landing is None:
@@ -148,7 +147,7 @@ def one_landing_per_fetch(responses: DataFrame) -> DataFrame:
         .select("l.*")
     )
     cols = responses.columns
-    return responses.select(*cols, *landing).join(bounded_broadcast(keys), LANDING, "left_semi").select(*cols)
+    return responses.select(*cols, *landing).join(keys, LANDING, "left_semi").select(*cols)
 
 
 def payload_bars(responses: DataFrame) -> DataFrame:
@@ -262,8 +261,8 @@ def as_date(d: str | _dt.date) -> _dt.date:
 def fetch_bars(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """Exploded bars of the chosen fetches only.
 
-    ``chosen`` is small (one row per chosen call) and is broadcast after a
-    size check, so the payload arrays are filtered at the scan side.  When
+    ``chosen`` is small (one row per chosen call), so Spark sends it to the
+    tasks and the payload arrays are filtered at the scan side.  When
     ``chosen`` names one landing per fetch and ``responses`` reads files
     directly, the payloads are matched by that landing and exploded with no
     shuffle at all; otherwise repeated landings are dropped by fetch id."""
@@ -272,8 +271,8 @@ def fetch_bars(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     if has_landing:
         keys = chosen.filter(F.col(LANDING[0]).isNotNull()).select(*LANDING).distinct()
         src = responses.select("fetch_id", "run_id", "symbol", "payload", *landing)
-        picked = src.join(bounded_broadcast(keys), LANDING, "left_semi")
+        picked = src.join(keys, LANDING, "left_semi")
         return explode_payload(picked.select("fetch_id", "run_id", "symbol", "payload"))
-    ids = bounded_broadcast(chosen.select("fetch_id").distinct())
+    ids = chosen.select("fetch_id").distinct()
     picked = dedupe_responses(responses.join(ids, "fetch_id", "left_semi"))
     return explode_payload(picked.select("fetch_id", "run_id", "symbol", "payload"))

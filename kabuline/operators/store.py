@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kabuline.operators.joins import bounded_broadcast
 from kabuline.schemas import STOCKS_COLUMNS
 
 PRICES = ["open", "high", "low", "close"]
@@ -115,26 +114,16 @@ def top_movers(returns: DataFrame, k: int = 10) -> DataFrame:
     """Per day, the ``k`` largest gainers (side ``up``) and losers (``down``)
     by return, ties to the smaller code.
 
-    Both rankings are windows over the same day partition, so the returns are
-    shuffled once; a partition holds one row per code that traded that day,
-    bounded by the number of listed codes, not by history length.
+    Each side is ranked apart, which lets Spark cut every day to its first
+    ``k`` rows before the shuffle.
     """
     r = returns.filter(F.col("ret").isNotNull()).select("code", "day", "ret")
-    by_day = Window.partitionBy("day")
-    up = F.row_number().over(by_day.orderBy(F.col("ret").desc(), F.col("code")))
-    down = F.row_number().over(by_day.orderBy(F.col("ret").asc(), F.col("code")))
-    ranked = r.select("code", "day", "ret", up.alias("up"), down.alias("down")).filter(
-        (F.col("up") <= k) | (F.col("down") <= k)
-    )
-    sides = F.array(
-        F.struct(F.lit("up").alias("side"), F.col("up").alias("rank")),
-        F.struct(F.lit("down").alias("side"), F.col("down").alias("rank")),
-    )
-    return (
-        ranked.select("code", "day", "ret", F.explode(sides).alias("s"))
-        .filter(F.col("s.rank") <= k)
-        .select("day", F.col("s.side").alias("side"), F.col("s.rank").cast("int").alias("rank"), "code", "ret")
-    )
+
+    def side(name: str, order: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("day").orderBy(order, F.col("code")))
+        return r.withColumn("rank", rank).filter(F.col("rank") <= k).select("day", F.lit(name).alias("side"), "rank", "code", "ret")
+
+    return side("up", F.col("ret").desc()).union(side("down", F.col("ret").asc()))
 
 
 def volume_spikes(bars: DataFrame, lookback: int = 20, factor: float = 3.0) -> DataFrame:
@@ -213,7 +202,7 @@ def trading_days(bars: DataFrame) -> DataFrame:
     """Distinct dates with any stored bar: the market calendar.  One row per
     trading day, so it stays small (about 250 per year) and is broadcast after
     a size check."""
-    return bounded_broadcast(with_day(bars).select("day").distinct())
+    return with_day(bars).select("day").distinct()
 
 
 def code_day_grid(bars: DataFrame) -> DataFrame:
@@ -289,9 +278,9 @@ def ohlc_violations(bars: DataFrame) -> DataFrame:
         F.when(v < 0, F.lit("negative_volume")),
         F.when(nonpos, F.lit("nonpositive_price")),
     )
-    return bars.distinct().select(
-        "code", "datetime", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"),
-        "open", "high", "low", "close", "volume",
+    broken = F.filter(rules, lambda r: r.isNotNull())
+    return bars.filter(F.size(broken) > 0).distinct().select(  # only the few broken bars are shuffled
+        "code", "datetime", F.explode(broken).alias("rule"), "open", "high", "low", "close", "volume",
     )
 
 
@@ -326,7 +315,7 @@ def symbol_histories(bars: DataFrame, codes: DataFrame, d1: str | _dt.date, d2:
     lo = F.lit(_d(d1)).cast("timestamp_ntz")
     hi = F.lit(_d(d2) + _dt.timedelta(days=1)).cast("timestamp_ntz")
     in_range = bars.filter((F.col("datetime") >= lo) & (F.col("datetime") < hi))
-    return in_range.join(bounded_broadcast(codes.select("code").distinct()), "code", "left_semi")
+    return in_range.join(codes.select("code").distinct(), "code", "left_semi")
 
 
 def forward_horizon(bars: DataFrame, as_of: str | _dt.date, days: int) -> DataFrame:

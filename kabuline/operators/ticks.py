@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabuline.functions.timecols import day_start_instant, local_date
-from kabuline.operators.joins import bounded_broadcast
 from kabuline.settings import EXCHANGE_TZ, LATE_AFTER_DAYS
 
 TICK_COLUMNS = ["trade_id", "code", "traded_at", "seq", "price", "qty", "received_at"]
@@ -38,11 +37,11 @@ def dedupe_ticks(ticks: DataFrame) -> DataFrame:
 def with_quarantine_reason(deduped: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``reason``: the first rule a trade breaks, or null for a valid one.
 
-    ``listed`` holds the distinct listed codes; it is bounded by the number of
-    listings, so it is broadcast after a size check and the trade side never
-    shuffles for this join.
+    ``listed`` holds the distinct listed codes, few enough that Spark sends
+    them to the trades; if they ever exceed its broadcast threshold, the join
+    shuffles and splits a code with very many trades.
     """
-    known = bounded_broadcast(listed.select(F.col("code").alias("_listed"), F.lit(True).alias("_known")))
+    known = listed.select(F.col("code").alias("_listed"), F.lit(True).alias("_known"))
     joined = deduped.join(known, deduped["code"] == known["_listed"], "left")
     reason = (
         F.when(F.col("code").isNull(), F.lit("null_code"))
@@ -185,14 +184,14 @@ def sector_turnover(valid: DataFrame, sectors: DataFrame, tz: str = EXCHANGE_TZ)
     shuffle, so the sector join and the per-sector counts work on one row per
     code and day; counting those rows gives the distinct codes without a
     distinct aggregation.  ``sectors`` maps a code to its sector (one row per
-    code, bounded by the listing) and is broadcast after a size check.
+    code, bounded by the listing).
     """
     per_code = (
         valid.withColumn("day", local_date("traded_at", tz))
         .groupBy("code", "day")
         .agg(F.sum(F.col("price") * F.col("qty")).alias("value"), F.count(F.lit(1)).alias("trades"))
     )
-    dim = bounded_broadcast(sectors.select("code", "sector"))
+    dim = sectors.select("code", "sector")
     return (
         per_code.join(dim, "code", "left")
         .groupBy("day", "sector")

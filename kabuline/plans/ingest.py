@@ -5,7 +5,7 @@ Plan of :func:`ingest_rows`::
     listing rows ── eligible (month, words) ── symbol = code + suffix ─┐
     responses ── run R, small columns only ── latest fetch per symbol ─┴─ left join
         └─ status per listing row ─┬─ error / malformed  → fetch errors (side output)
-                                   └─ ok → one landing (file, row) per chosen fetch (small, broadcast)
+                                   └─ ok → one landing (file, row) per chosen fetch (small)
     responses ── semi join chosen landings ── explode arrays ── local time ── lookback
         ── conform ── join back to the listing rows (repeats repeat) → stocks rows
 
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kabuline.operators import responses as R
-from kabuline.operators.joins import bounded_broadcast
 from kabuline.operators.store import dedupe_store
 from kabuline.schemas import STOCKS_COLUMNS
 from kabuline.settings import EXCHANGE_TZ, EXCLUSION_WORDS, LOOKBACK_YEARS, SYMBOL_SUFFIX
@@ -80,9 +79,10 @@ def ingest_rows(rows: DataFrame, responses: DataFrame, spec: RunSpec,
     ``status`` so it is computed once."""
     status = status if status is not None else ingest_status(rows, responses, spec)
     ok = status.filter(F.col("status") == "ok").select("fetch_id", "code", *R.LANDING)
-    bars = R.with_local_time(R.fetch_bars(responses, ok), spec.tz)
+    own = responses.filter(F.col("run_id") == spec.run_id)  # reaches the payload scan
+    bars = R.with_local_time(R.fetch_bars(own, ok), spec.tz)
     bars = R.lookback(bars, spec.as_of, spec.years)
-    listing = bounded_broadcast(ok.select("fetch_id", "code"))
+    listing = ok.select("fetch_id", "code")
     return R.conform(bars.drop("symbol").join(listing, "fetch_id"), spec.suffix)
 
 

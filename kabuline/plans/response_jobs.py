@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from kabuline.functions.text import strip_suffix, with_suffix
 from kabuline.operators import listings as L
 from kabuline.operators import responses as R
-from kabuline.operators.joins import bounded_broadcast
 from kabuline.plans import ingest as I
 from kabuline.plans.defaults import AS_OF, LOOKBACK_AS_OF, MONTH, RUN_ID
 from kabuline.settings import EXCHANGE_TZ, EXCLUSION_WORDS, LOOKBACK_YEARS, SYMBOL_SUFFIX
@@ -101,7 +100,7 @@ def orphan_responses(spark: SparkSession, tables_dir: str, suffix: str = SYMBOL_
     """Landed fetches whose symbol is no listed code followed by the suffix."""
     listed = L.listed_codes(listing_rows(spark, tables_dir)).select(with_suffix("code", suffix).alias("symbol"))
     fetches = price_responses(spark, tables_dir).select("fetch_id", "run_id", "symbol").distinct()
-    return fetches.join(bounded_broadcast(listed), "symbol", "left_anti").select("fetch_id", "run_id", "symbol")
+    return fetches.join(listed, "symbol", "left_anti").select("fetch_id", "run_id", "symbol")
 
 
 def bars_with_segment(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID,

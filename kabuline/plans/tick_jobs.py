@@ -11,7 +11,6 @@ from kabuline.functions.timecols import local_date, years_before
 from kabuline.operators import listings as L
 from kabuline.operators import responses as R
 from kabuline.operators import ticks as K
-from kabuline.operators.joins import bounded_broadcast
 from kabuline.plans.defaults import AS_OF, MONTH, RUN_ID
 from kabuline.plans.response_jobs import COMPLETED_RUN_BARS_SQL
 from kabuline.settings import EXCHANGE_TZ, LOOKBACK_YEARS
@@ -84,7 +83,7 @@ def eligible_tick_bars(spark: SparkSession, tables_dir: str, month: str = MONTH,
     valid = valid_trades(spark, tables_dir).withColumn("day", local_date("traded_at", EXCHANGE_TZ))
     valid = valid.filter((F.col("day") >= years_before(F.lit(end), years)) & (F.col("day") <= F.lit(end)))
     codes = L.distinct_eligible_codes(listing_rows(spark, tables_dir), month)
-    eligible = valid.join(bounded_broadcast(codes), "code", "left_semi").drop("day")
+    eligible = valid.join(codes, "code", "left_semi").drop("day")
     return K.daily_bars(eligible, EXCHANGE_TZ)
 
 

@@ -33,6 +33,3 @@ LOOKBACK_YEARS = 3
 # Trades whose first delivery arrives this many days after the start of their
 # Tokyo trading day are late.
 LATE_AFTER_DAYS = 2
-
-# Upper bound on rows of a side we are willing to broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000

@@ -24,19 +24,22 @@ def parse_response_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     lines = lines.filter(F.trim(F.col("line")) != "")
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    return lines.select("file", "line", F.from_json("line", _PARSE_SCHEMA, opts).alias("r"))
+    # As an array the line must parse to one element: text after the first
+    # object would otherwise be ignored.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<struct<fetch_id:bigint>>", {"mode": "PERMISSIVE"})) == 1
+    return lines.select("file", "line", F.from_json("line", _PARSE_SCHEMA, opts).alias("r"), F.coalesce(alone, F.lit(False)).alias("alone"))
 
 
 def valid_responses(parsed: DataFrame) -> DataFrame:
     """Rows of the lines that parsed, with the response columns."""
-    return parsed.filter(F.col(f"r.{_CORRUPT}").isNull()).select(
+    return parsed.filter(F.col(f"r.{_CORRUPT}").isNull() & F.col("alone")).select(
         *[F.col(f"r.{f.name}").alias(f.name) for f in PRICE_RESPONSES.fields]
     )
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """File and text of every line that did not parse."""
-    return parsed.filter(F.col(f"r.{_CORRUPT}").isNotNull()).select("file", "line")
+    return parsed.filter(F.col(f"r.{_CORRUPT}").isNotNull() | ~F.col("alone")).select("file", "line")
 
 
 def read_response_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kabuline.schemas import STOCKS
+from kabuline.workspace import fresh_location
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -53,11 +54,10 @@ def ensure_table(spark: SparkSession, name: str = "stocks", location: str | None
                  schema: T.StructType = STOCKS) -> None:
     """Create table ``name`` with ``schema`` if absent; an existing table and
     its rows are left untouched.  ``location`` is the folder of a new table's
-    first version."""
+    first version, by default a new one in the session's shared folder."""
     if spark.catalog.tableExists(name):
         return
-    if location is None:
-        raise ValueError(f"table {name} does not exist and no location was given")
+    location = location or fresh_location(spark, name.replace(".", "-"))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
@@ -83,6 +83,25 @@ def _commit_dir(location: str, commit_id: str) -> str:
     return f"{location.rstrip('/')}/commit-{commit_id}"
 
 
+#: Commits that hold a whole version of the table.
+REWRITE = "rewrite-"
+
+
+def commit_ids(spark: SparkSession, location: str) -> set[str]:
+    """Ids of all commits published at ``location``."""
+    path, fs = _hadoop_path(spark, location)
+    if not fs.exists(path):
+        return set()
+    names = (entry.getPath().getName() for entry in fs.listStatus(path))
+    return {name.removeprefix("commit-") for name in names if name.startswith("commit-")}
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    """An empty file, hidden from readers by the underscore of its name."""
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, False).close()
+
+
 def _staging_dir(location: str, commit_id: str) -> str:
     return f"{location.rstrip('/')}/_staging-{commit_id}-{uuid.uuid4().hex[:12]}"
 
@@ -140,6 +159,10 @@ def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,
     statistics let readers of one code skip the rest.  Without ``partitions``
     the session's shuffle partitioning applies, which adaptive execution
     sizes to the data.
+
+    The new version keeps the ids of all commits, so a run that was appended
+    before is still skipped afterwards.  An append that is published while the
+    rewrite runs stops it, as its rows would be lost.
     """
     spark = df.sparkSession
     current = table_location(spark, name).rstrip("/")
@@ -149,7 +172,13 @@ def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,
     if sort_by:
         ranged = out.repartitionByRange(partitions, *sort_by) if partitions else out.repartitionByRange(*sort_by)
         out = ranged.sortWithinPartitions(*sort_by)
-    out.write.mode("errorifexists").parquet(_commit_dir(version, "rewrite"))
+    commits = commit_ids(spark, current)
+    out.write.mode("errorifexists").parquet(_commit_dir(version, f"{REWRITE}{uuid.uuid4().hex[:12]}"))
+    for commit_id in commits:
+        if not commit_id.startswith(REWRITE):
+            _touch(spark, f"{_commit_dir(version, commit_id)}/_carried")
+    if commit_ids(spark, current) != commits:
+        raise RuntimeError(f"table {name} was appended to while it was rewritten; rewrite it again")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
     spark.catalog.refreshTable(name)
     return version

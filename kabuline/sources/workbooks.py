@@ -87,11 +87,12 @@ def _sheet_part(zf: zipfile.ZipFile, sheet: str) -> str | None:
 
 def decode_workbook(content: bytes, sheet: str = LISTING_SHEET) -> list[tuple[int, list[str | None]]]:
     """Rows of ``sheet`` as (row number, cell texts from column A through the
-    last non-empty cell, empty cells None).  All-empty rows are left out."""
+    last non-empty cell, empty cells None).  All-empty rows are left out.  A
+    workbook without the sheet is an error."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         part = _sheet_part(zf, sheet)
         if part is None:
-            return []
+            raise ValueError(f"no sheet named {sheet}")
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))

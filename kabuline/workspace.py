@@ -1,8 +1,8 @@
 """Where jobs keep the tables they write.
 
 On a cluster the shared folder is the one the session names as its checkpoint
-directory (``spark.checkpoint.dir``).  Only when the session names none, as in
-a local test, does the library create a private folder and register it.
+directory (``spark.checkpoint.dir``), and a session without one is an error.  Only in
+local mode does the library create a private folder and register it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="kabuline-"))
     return sc.getCheckpointDir()

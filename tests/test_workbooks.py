@@ -6,6 +6,8 @@ import os
 import tempfile
 import zipfile
 
+import pytest
+
 from kabuline.sources.workbooks import column_index, decode_workbook, scan_workbooks, unreadable_workbooks, workbook_rows
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -65,7 +67,8 @@ def test_decode_by_sheet_name_and_position():
         (4, [None, "130A", None, None, "2.5"]),
     ]
     assert decode_workbook(content, "Sheet2") == [(1, ["note"])]
-    assert decode_workbook(content, "Missing") == []
+    with pytest.raises(ValueError, match="Missing"):
+        decode_workbook(content, "Missing")
 
 
 def test_scan_reports_unreadable_files(spark):
