@@ -32,6 +32,7 @@ from kabuline.llm.token_chunks import ChunkEncoder
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LONG_PIECE = 256
+CACHED_CHARS = 5_000_000
 MATRIX_CELLS = 1_000_000
 NONE = np.int32(2**31 - 1)
 
@@ -93,7 +94,7 @@ class ByteBPE:
         columns = np.array(pairs or np.empty((0, 3)), np.int32).reshape(-1, 3).T
         self.pairs = PairTable(*columns)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.encode_texts = ChunkEncoder(self.encode_strings)
+        self.encode_texts = ChunkEncoder(self.encode_strings, CACHED_CHARS)
 
     @classmethod
     def from_file(cls, path: str) -> ByteBPE:
@@ -203,7 +204,7 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(rank_file)
-        for batch in text_slices(batches, 4_000_000):
+        for batch in text_slices(batches, 2_000_000):
             ids = bpe.encode_texts(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -217,7 +218,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(rank_file)
-        for batch in text_slices(batches, 16_000_000, "ids"):
+        for batch in text_slices(batches, 4_000_000, "ids"):
             texts = [bpe.decode(x or b"") for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 

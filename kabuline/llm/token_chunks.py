@@ -40,10 +40,11 @@ class ChunkEncoder:
 
     ``encode`` does so for a list of strings.  It sees a short stretch once for
     as long as the cache holds it; the cache is emptied when its strings reach
-    ``CACHED_CHARS``."""
+    ``cached_chars``."""
 
-    def __init__(self, encode: Callable[[Sequence[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[Sequence[str]], list[bytes]], cached_chars: int = CACHED_CHARS):
         self.encode = encode
+        self.cached_chars = cached_chars
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
@@ -51,7 +52,7 @@ class ChunkEncoder:
         """The ids of each text; of none for a null."""
         if not len(texts):
             return []
-        if self.chars > CACHED_CHARS:
+        if self.chars > self.cached_chars:
             self.known, self.chars = {}, 0
         split = pc.split_pattern(pc.fill_null(texts, ""), " ")
         ends = split.offsets.to_numpy()[1:].astype(np.int64)
