@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_CHARS = 16_000_000
+CACHED_CHARS = 8_000_000
 LONGEST_CACHED = 48
 
 

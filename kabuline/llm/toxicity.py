@@ -114,7 +114,7 @@ class Reader:
         """The marks in a text and the restored spellings that hold some."""
         words = set(text.lower().split())
         marks, restored = set(), set()
-        if len(self.harmless) > 500_000:
+        if len(self.harmless) > 300_000:
             self.harmless = set()
         spaced = (m[0].replace(" ", "") for m in SPACED.finditer(text.lower())) if sum(len(w) == 1 for w in words) > 2 else ()
         for run in spaced:
