@@ -116,6 +116,39 @@ def daily_vwap(valid: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     )
 
 
+# Trading sessions of a day, in minutes after local midnight.
+SESSIONS = ((9 * 60, 11 * 60 + 30), (12 * 60 + 30, 15 * 60 + 30))
+
+
+def intraday_gaps(valid: DataFrame, width_minutes: int = 5, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Windows inside the trading sessions in which a code had no trade, on
+    every market day from the code's first to its last trade.
+
+    Trades are reduced to the windows that have some before anything is joined;
+    the grid of days has a row per code and market day."""
+    minute = (F.unix_micros("traded_at") - F.unix_micros(day_start_instant(F.col("day"), tz, 0))) / 60_000_000
+    inside = F.lit(False)
+    for start, end in SESSIONS:
+        inside = inside | ((minute >= start) & (minute < end))
+    traded = valid.withColumn("day", local_date("traded_at", tz)).filter(inside)
+    used = traded.select("code", "day", bar_start("traded_at", width_minutes).alias("window_start")).distinct()
+    spans = used.groupBy("code").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    days = spans.select("code", F.explode(F.sequence("first", "last")).alias("day")).join(used.select("day").distinct(), "day")
+    starts = F.array(*(F.lit(m) for start, end in SESSIONS for m in range(start, end, width_minutes)))
+    instant = F.timestamp_micros(F.unix_micros(day_start_instant(F.col("day"), tz, 0)) + F.col("minute").cast("long") * 60_000_000)
+    grid = days.select("code", "day", F.explode(starts).alias("minute")).select("code", "day", instant.alias("window_start"))
+    return grid.join(used, ["code", "day", "window_start"], "left_anti")
+
+
+def turnover_share(valid: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Each code's share of the day's traded value.  Trades are summed per code
+    and day before the shuffle, so a dominant code costs no more than others,
+    and the exact share is as cheap as an estimate."""
+    values = daily_vwap(valid, tz).select("day", "code", "value")
+    totals = values.groupBy("day").agg(F.sum("value").alias("total"))
+    return values.join(totals, "day").select("day", "code", (F.col("value") / F.col("total")).alias("share"))
+
+
 def late_ticks(deduped: DataFrame, tz: str = EXCHANGE_TZ, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Trades first delivered at or after 00:00 local time ``after_days`` days
     after their trading day began."""

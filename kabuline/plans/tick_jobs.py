@@ -93,6 +93,17 @@ def intraday_bars(spark: SparkSession, tables_dir: str, width_minutes: int = 5,
     return K.intraday_bars(valid_trades(spark, tables_dir, valid_table), width_minutes)
 
 
+def intraday_gaps(spark: SparkSession, tables_dir: str, width_minutes: int = 5,
+        valid_table: str | None = None) -> DataFrame:
+    """Session windows without a trade, per code and market day."""
+    return K.intraday_gaps(valid_trades(spark, tables_dir, valid_table), width_minutes)
+
+
+def turnover_share(spark: SparkSession, tables_dir: str, valid_table: str | None = None) -> DataFrame:
+    """Each code's share of the day's traded value."""
+    return K.turnover_share(valid_trades(spark, tables_dir, valid_table))
+
+
 def daily_vwap(spark: SparkSession, tables_dir: str, tz: str = EXCHANGE_TZ,
         valid_table: str | None = None) -> DataFrame:
     """Volume-weighted price, quantity and value per code and day."""
