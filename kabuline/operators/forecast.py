@@ -19,16 +19,26 @@ from pyspark.sql import functions as F
 from kabuline.operators.store import dedupe_store, with_day
 
 
-def nth_weekday_after(as_of: _dt.date, step: Column) -> Column:
+DAMPING = 0.25
+
+
+def nth_weekday_after(as_of: Column, step: Column) -> Column:
     """The ``step``-th weekday (Monday to Friday) after ``as_of``.  Twice as
     many days and two more always hold that many weekdays."""
-    days = F.sequence(F.lit(as_of + _dt.timedelta(days=1)), F.date_add(F.lit(as_of), (step * 2 + 2).cast("int")))
+    days = F.sequence(F.date_add(as_of, 1), F.date_add(as_of, (step * 2 + 2).cast("int")))
     weekdays = F.filter(days, lambda d: ~F.dayofweek(d).isin(1, 7))
     return F.element_at(weekdays, step)
 
 
+def predicted_close(first: Column, last: Column, closes: Column, step: Column, damping: float = DAMPING) -> Column:
+    """The close ``step`` days on, after a window of ``closes`` closes from
+    ``first`` to ``last``."""
+    drift = F.log(last / first) / F.greatest(closes - 1, F.lit(1)).cast("double")
+    return last * F.exp(F.lit(damping) * step * drift)
+
+
 def forecast_closes(bars: DataFrame, as_of: _dt.date, horizon: int = 5, min_closes: int = 60,
-                    window: int = 60, damping: float = 0.25) -> DataFrame:
+                    window: int = 60, damping: float = DAMPING) -> DataFrame:
     """Forecast closes for the next ``horizon`` weekdays after ``as_of`` for
     every code with at least ``min_closes`` closes by then.  Only closes on or
     before ``as_of`` are used; the drift spans the last ``window`` of them, or
@@ -44,12 +54,46 @@ def forecast_closes(bars: DataFrame, as_of: _dt.date, horizon: int = 5, min_clos
         F.max_by("close", F.when(F.col("rn") == 1, F.lit(1))).alias("last"),
         F.max_by("close", F.when(F.col("rn") <= window, F.col("rn"))).alias("first"),
     ).filter(F.col("n") >= min_closes)
-    steps = F.greatest(F.least("n", F.lit(window)) - 1, F.lit(1)).cast("double")
-    drift = F.log(F.col("last") / F.col("first")) / steps
-    step = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    return stats.select("code", "last", drift.alias("drift"), step).select(
-        "code",
-        F.col("step").cast("int").alias("step"),
-        nth_weekday_after(as_of, F.col("step")).alias("day"),
-        (F.col("last") * F.exp(F.lit(damping) * F.col("step") * F.col("drift"))).alias("predicted_close"),
+    step = F.col("step")
+    predicted = predicted_close(F.col("first"), F.col("last"), F.least("n", F.lit(window)), step, damping)
+    return stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")).select(
+        "code", step.cast("int").alias("step"), nth_weekday_after(F.lit(as_of), step).alias("day"),
+        predicted.alias("predicted_close"),
     )
+
+
+def backtest(bars: DataFrame, horizon: int = 5, min_closes: int = 60, window: int = 60,
+             damping: float = DAMPING) -> DataFrame:
+    """Errors of ``forecast_closes`` made on the last market day of every month,
+    beside those of repeating the last close.
+
+    Each close carries the window behind it and the closes just ahead of it, so
+    a forecast finds both in its own row, and no code's history is read once
+    per month.  Only a close on the forecast day scores a forecast.
+    """
+    closes = with_day(dedupe_store(bars)).filter("close > 0").select("code", "day", "close")
+    month = lambda day: F.trunc(day, "month")
+    origins = closes.groupBy(month("day").alias("month")).agg(F.max("day").alias("origin"))
+
+    by_day = Window.partitionBy("code").orderBy("day")
+    reach = 2 * horizon + 2  # days that hold the weekdays of every step
+    seen = closes.select(
+        "code", "day", "close", F.row_number().over(by_day).alias("n"), F.lead("day").over(by_day).alias("next_day"),
+        F.first("close").over(by_day.rowsBetween(1 - window, 0)).alias("first"),
+        F.collect_list(F.struct("day", "close")).over(by_day.rowsBetween(1, reach)).alias("ahead"),
+    ).filter((F.col("n") >= min_closes) & F.col("next_day").isNotNull())
+    # An origin lies from the close's day to the day before the next one, and
+    # near enough to that next close for it to score a forecast.
+    from_day = F.greatest("day", F.date_sub("next_day", reach))
+    months = F.explode(F.sequence(month(from_day), month(F.date_sub("next_day", 1)), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    made = seen.select("*", months).join(origins, "month").filter("origin >= day AND origin < next_day")
+
+    step = F.col("step")
+    target = nth_weekday_after(F.col("origin"), step)
+    forecasts = made.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")).withColumn("target", target).select(
+        "origin", step.cast("int").alias("step"), F.col("close").alias("last"),
+        predicted_close(F.col("first"), F.col("close"), F.least("n", F.lit(window)), step, damping).alias("predicted"),
+        F.get(F.filter("ahead", lambda a: a["day"] == F.col("target")), F.lit(0))["close"].alias("actual"))
+    error = lambda guess: F.avg(F.abs(F.col(guess) - F.col("actual")) / F.col("actual"))
+    return forecasts.filter("actual IS NOT NULL").groupBy("origin", "step").agg(
+        F.count("*").alias("forecasts"), error("predicted").alias("mape"), error("last").alias("naive_mape"))

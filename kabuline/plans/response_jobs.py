@@ -304,6 +304,16 @@ rb AS (
                  FROM cb) WHERE rn = 1)
 """
 
+# The latest run's completed bar for every code and day.
+PROVIDER_DAYS_SQL = _BARS_SQL + """
+SELECT symbol[1:len(symbol) - 2] AS code, CAST(datetime AS DATE) AS day,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+FROM lb WHERE suffix(symbol, '.T') AND CAST(datetime AS TIME) = TIME '09:00:00'
+QUALIFY row_number() OVER (PARTITION BY symbol, CAST(datetime AS DATE) ORDER BY run_id DESC, requested_at DESC, fetch_id DESC, pos DESC) = 1
+"""
+
 BAR_REVISIONS_SQL = COMPLETED_RUN_BARS_SQL + """,
 pr AS (
   SELECT code, day, run_id, lag(run_id) OVER w AS prev_run_id,

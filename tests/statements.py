@@ -1,6 +1,6 @@
 """Jobs paired with the DuckDB statements that state what they return."""
 
-from kabuline.plans import ingest_jobs, listing_jobs as LJ, response_jobs as RJ, store_jobs as SJ, tick_jobs as TJ
+from kabuline.plans import history_jobs as HJ, ingest_jobs, listing_jobs as LJ, response_jobs as RJ, store_jobs as SJ, tick_jobs as TJ
 
 PAIRS = {
     "listing_load": (LJ.listing_load, LJ.LISTING_LOAD_SQL),
@@ -47,6 +47,9 @@ PAIRS = {
     "symbol_histories": (SJ.symbol_histories, SJ.SYMBOL_HISTORIES_SQL),
     "forward_horizon": (SJ.forward_horizon, SJ.FORWARD_HORIZON_SQL),
     "chart_frame": (SJ.chart_frame, SJ.CHART_FRAME_SQL),
+    "complete_price_history": (HJ.complete_price_history, HJ.COMPLETE_PRICE_HISTORY_SQL),
+    "stock_screen": (HJ.stock_screen, HJ.STOCK_SCREEN_SQL),
+    "forecast_backtest": (HJ.forecast_backtest, HJ.FORECAST_BACKTEST_SQL),
     "ticks_dedupe": (TJ.ticks_dedupe, TJ.TICKS_DEDUPE_SQL),
     "ticks_quarantine": (TJ.ticks_quarantine, TJ.TICKS_QUARANTINE_SQL),
     "daily_bars": (TJ.daily_bars, TJ.DAILY_BARS_SQL),
