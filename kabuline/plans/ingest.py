@@ -20,12 +20,14 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kabuline.functions.timecols import local_date
 from kabuline.operators import responses as R
-from kabuline.operators.store import dedupe_store
+from kabuline.operators.store import with_day
 from kabuline.schemas import STOCKS_COLUMNS
 from kabuline.settings import EXCHANGE_TZ, EXCLUSION_WORDS, LOOKBACK_YEARS, SYMBOL_SUFFIX
 from kabuline.sources import stocks_table
@@ -33,7 +35,8 @@ from kabuline.sources import stocks_table
 
 @dataclass(frozen=True)
 class RunSpec:
-    """One provider run: its id, the listing month it serves and its as-of date."""
+    """One provider run: its id, the listing month it serves and its as-of date.
+    A run that lands in parts has a new ``revision`` with each of them."""
 
     run_id: int
     month: str
@@ -42,10 +45,11 @@ class RunSpec:
     tz: str = EXCHANGE_TZ
     words: tuple[str, ...] = EXCLUSION_WORDS
     suffix: str = SYMBOL_SUFFIX
+    revision: int | None = None
 
     @property
     def commit_id(self) -> str:
-        return f"run-{self.run_id}"
+        return f"run-{self.run_id}" if self.revision is None else f"run-{self.run_id}-{self.revision}"
 
 
 def run_spec(run_id: int, month: str, as_of: str | _dt.date, years: int = LOOKBACK_YEARS,
@@ -54,6 +58,16 @@ def run_spec(run_id: int, month: str, as_of: str | _dt.date, years: int = LOOKBA
     return RunSpec(run_id, month, R.as_date(as_of), years, tz, tuple(words), suffix)
 
 
+def run_specs(first_requests: DataFrame, tz: str = EXCHANGE_TZ) -> list[RunSpec]:
+    """One spec per run, by rising id: its as-of date is the local date of its
+    earliest request, its month that date's.  ``first_requests`` holds a
+    ``run_id`` and ``first_request`` for each part in which a run landed; their
+    number is the run's revision."""
+    firsts = first_requests.groupBy("run_id").agg(F.min("first_request").alias("first"), F.count("*").alias("parts"))
+    dated = firsts.select("run_id", local_date("first", tz).alias("as_of"), "parts").orderBy("run_id")
+    return [RunSpec(r.run_id, r.as_of.strftime("%Y-%m"), r.as_of, tz=tz, revision=r.parts) for r in dated.collect()]
+
+
 def ingest_status(rows: DataFrame, responses: DataFrame, spec: RunSpec) -> DataFrame:
     """Status of every eligible listing row of the run, with the small
     columns of its deciding response (see
@@ -113,13 +127,12 @@ def ingest_run(rows: DataFrame, responses: DataFrame, spec: RunSpec, table: str
     return IngestResult(fetch_errors(status), appended, status)
 
 
-def upsert(target: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge ``new_rows`` into a table keyed by (code, local date): the new
-    bar replaces the stored bar of the same key, other stored bars stay.
-    Both sides are first reduced to one row per key by the store rule, so
-    merging the same rows twice gives the same table."""
-    incoming = dedupe_store(new_rows).withColumn("day", F.to_date("datetime"))
-    kept = dedupe_store(target).withColumn("day", F.to_date("datetime")).join(
-        incoming.select("code", "day"), ["code", "day"], "left_anti"
-    )
-    return kept.unionByName(incoming).select(*STOCKS_COLUMNS)
+def upsert(target: DataFrame, *runs: DataFrame) -> DataFrame:
+    """Merge the rows of ``runs`` into a table keyed by code and local date: the
+    bar of the last run that has the key stays, else the stored one.  Within a
+    run the store rule decides, so merging the same rows twice gives the same
+    table.  One grouped aggregation does it all."""
+    parts = [df.select(*STOCKS_COLUMNS, F.lit(place).alias("place")) for place, df in enumerate((target, *runs))]
+    order = F.struct("place", "datetime", "volume", "close", "open", "high", "low")
+    return (with_day(reduce(DataFrame.union, parts)).groupBy("code", "day")
+            .agg(F.max_by(F.struct(*STOCKS_COLUMNS), order).alias("b")).select("b.*"))

@@ -83,8 +83,6 @@ PAYLOAD_QUARANTINE = T.StructType([
     T.StructField("lengths", T.ArrayType(T.IntegerType())),
 ])
 
-MERGED_RUNS = T.StructType([T.StructField("run_id", T.LongType())])
-
 # One row per landed batch and run: the run's earliest request in that batch.
 RUN_FIRST_REQUESTS = T.StructType([
     T.StructField("run_id", T.LongType()),

@@ -85,6 +85,8 @@ def _commit_dir(location: str, commit_id: str) -> str:
 
 #: Commits that hold a whole version of the table.
 REWRITE = "rewrite-"
+#: Marks a commit whose rows a later whole version holds.
+CARRIED = "_carried"
 
 
 def commit_ids(spark: SparkSession, location: str) -> set[str]:
@@ -96,6 +98,11 @@ def commit_ids(spark: SparkSession, location: str) -> set[str]:
     return {name.removeprefix("commit-") for name in names if name.startswith("commit-")}
 
 
+def commits(spark: SparkSession, name: str) -> set[str]:
+    """Ids of all writes published to table ``name``."""
+    return commit_ids(spark, table_location(spark, name))
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     """An empty file, hidden from readers by the underscore of its name."""
     p, fs = _hadoop_path(spark, path)
@@ -149,8 +156,23 @@ def append(df: DataFrame, name: str = "stocks", commit_id: str | None = None) ->
     return publish(spark, name, commit_id, stage(df, name, commit_id))
 
 
+def supersede(df: DataFrame, name: str, commit_id: str, earlier: set[str]) -> None:
+    """Publish ``df`` in place of the ``earlier`` commits, whose folders are
+    hidden first.  After a stop in between neither is there, and the caller
+    finds ``commit_id`` missing and writes it again."""
+    spark = df.sparkSession
+    staged = stage(df, name, commit_id)
+    location = table_location(spark, name)
+    for old in earlier:
+        folder = _commit_dir(location, old)
+        if path_exists(spark, f"{folder}/{CARRIED}"):
+            raise RuntimeError(f"the rows of write {old} of table {name} can't be told apart since the table was rewritten")
+        _rename(spark, folder, f"{location.rstrip('/')}/_superseded-{old}-{uuid.uuid4().hex[:12]}")
+    publish(spark, name, commit_id, staged)
+
+
 def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,
-            partitions: int | None = None) -> str:
+            partitions: int | None = None, holds: set[str] | None = None) -> str:
     """Rewrite table ``name`` with the rows of ``df`` and switch readers over
     in one catalog update.  Returns the new version folder.
 
@@ -161,7 +183,8 @@ def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,
     sizes to the data.
 
     The new version keeps the ids of all commits, so a run that was appended
-    before is still skipped afterwards.  An append that is published while the
+    before is still skipped afterwards; ``holds`` names other ids that its rows
+    stand for.  An append that is published while the
     rewrite runs stops it, as its rows would be lost.
     """
     spark = df.sparkSession
@@ -174,9 +197,9 @@ def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,
         out = ranged.sortWithinPartitions(*sort_by)
     commits = commit_ids(spark, current)
     out.write.mode("errorifexists").parquet(_commit_dir(version, f"{REWRITE}{uuid.uuid4().hex[:12]}"))
-    for commit_id in commits:
+    for commit_id in commits if holds is None else holds:
         if not commit_id.startswith(REWRITE):
-            _touch(spark, f"{_commit_dir(version, commit_id)}/_carried")
+            _touch(spark, f"{_commit_dir(version, commit_id)}/{CARRIED}")
     if commit_ids(spark, current) != commits:
         raise RuntimeError(f"table {name} was appended to while it was rewritten; rewrite it again")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kabuline.settings import LISTING_SHEET
+from kabuline.settings import FIRST_DATA_ROW, LISTING_SHEET
 from kabuline.workspace import ship_package
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -37,6 +37,10 @@ _INTEGER = re.compile(r"^-?\d+$")
 DECODED_SCHEMA = "book string, row_no int, cells array<string>, error string"
 
 
+class MissingSheet(ValueError):
+    """The workbook can be read but has no sheet of the wanted name."""
+
+
 def column_index(letters: str) -> int:
     """0-based column index of column letters (A is 0, Z is 25, AA is 26)."""
     n = 0
@@ -92,14 +96,16 @@ def decode_workbook(content: bytes, sheet: str = LISTING_SHEET) -> list[tuple[in
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         part = _sheet_part(zf, sheet)
         if part is None:
-            raise ValueError(f"no sheet named {sheet}")
+            raise MissingSheet(f"no sheet named {sheet}")
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall(f"{_MAIN}si")]
         root = ET.fromstring(zf.read(part))
     out = []
+    row_no = 0
     for row in root.iter(f"{_MAIN}row"):
+        row_no = int(row.get("r") or row_no + 1)
         values: dict[int, str] = {}
         next_col = 0
         for c in row.findall(f"{_MAIN}c"):
@@ -127,8 +133,6 @@ def decode_workbook(content: bytes, sheet: str = LISTING_SHEET) -> list[tuple[in
                 values[col] = val
         if not values:
             continue
-        r = row.get("r")
-        row_no = int(r) if r else None
         width = max(values) + 1
         out.append((row_no, [values.get(i) for i in range(width)]))
     return out
@@ -162,17 +166,42 @@ def scan_workbooks(spark: SparkSession, folder: str, sheet: str = LISTING_SHEET)
     """Decode every ``*.xlsx`` under ``folder``: one row per non-empty row of
     ``sheet`` (``book``, ``row_no``, ``cells``) plus one row per unreadable
     file with its ``error``."""
+    return _files(spark, folder, "*.xlsx").mapInPandas(_decode_batches(sheet), DECODED_SCHEMA)
+
+
+def check_workbooks(spark: SparkSession, folder: str, sheet: str = LISTING_SHEET) -> DataFrame:
+    """One row per file under ``folder``: ``status`` is ``unreadable`` if it is
+    not a workbook, ``no_sheet`` if it lacks a sheet of exactly that name, else
+    ``ok`` with the number of non-empty ``rows`` below the header."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = []
+            for content in pdf["content"]:
+                try:
+                    rows = decode_workbook(bytes(content), sheet)
+                    found.append(("ok", sum(row_no >= FIRST_DATA_ROW for row_no, _ in rows)))
+                except MissingSheet:
+                    found.append(("no_sheet", None))
+                except Exception:  # whatever is wrong with the file, the others go on
+                    found.append(("unreadable", None))
+            status, rows = zip(*found) if found else ((), ())
+            yield pd.DataFrame({"book": pdf["path"].map(posixpath.basename), "status": status, "rows": pd.array(rows, dtype="Int64")})
+
+    return _files(spark, folder, "*").mapInPandas(run, "book string, status string, rows long")
+
+
+def _files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """Path and content of the files whose names match."""
     import kabuline
 
     ship_package(spark, kabuline)
-    files = (
+    return (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
+        .option("pathGlobFilter", names)
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select("path", "content")
     )
-    return files.mapInPandas(_decode_batches(sheet), DECODED_SCHEMA)
 
 
 def workbook_rows(decoded: DataFrame) -> DataFrame:

@@ -3,30 +3,30 @@
 Each micro-batch first lands its raw rows into a responses table, committed
 under the batch id so a replayed batch adds nothing.  A run is closed once a
 newer run has started landing (or when the caller closes all runs after the
-source is drained); a closed run is ingested exactly once with the batch
-ingest, under the commit id of the run, so restarts neither lose nor double
-rows.  A retry within a run replaces the earlier fetch because the ingest
+source is drained); a closed run is ingested with the batch ingest, under a
+commit id that counts the batches it landed in, so restarts neither lose nor
+double rows, and rows that land after the run was closed bring it up to date.
+A retry within a run replaces the earlier fetch because the ingest
 takes each symbol's latest request.
 """
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kabuline.functions.timecols import local_date
 from kabuline.operators.responses import payload_quarantine
 from kabuline.plans import ingest as I
 from kabuline.schemas import (
     FETCH_ERRORS,
-    MERGED_RUNS,
     PAYLOAD_QUARANTINE,
     PRICE_RESPONSES,
     RUN_FIRST_REQUESTS,
     STOCKS,
 )
-from kabuline.settings import EXCHANGE_TZ
 from kabuline.sources import stocks_table
 
 
@@ -37,26 +37,12 @@ def response_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(source)
 
 
-def run_specs(first_requests: DataFrame, tz: str = EXCHANGE_TZ) -> list[I.RunSpec]:
-    """One spec per landed run: as-of date = local date of its earliest
-    request, month = that date's month.  ``first_requests`` holds a run's
-    earliest request per landed batch, a few rows per run."""
-    firsts = first_requests.groupBy("run_id").agg(F.min("first_request").alias("first")).select(
-        "run_id", local_date("first", tz).alias("as_of")
-    )
-    return [
-        I.run_spec(r["run_id"], r["as_of"].strftime("%Y-%m"), r["as_of"], tz=tz)
-        for r in firsts.orderBy("run_id").collect()
-    ]
-
-
 class RunIngest:
     """Tables and state of one continuous ingest.  Use :meth:`create` to make
     the tables under a root folder."""
 
     def __init__(self, spark: SparkSession, listing: DataFrame, landed_table: str, runs_table: str, stocks: str,
-                 errors_table: str, quarantine_table: str, keyed: str | None = None,
-                 merged_table: str | None = None):
+                 errors_table: str, quarantine_table: str, keyed: str | None = None, seed: str | None = None):
         self.spark = spark
         self.listing = listing
         self.landed_table = landed_table
@@ -65,28 +51,28 @@ class RunIngest:
         self.errors_table = errors_table
         self.quarantine_table = quarantine_table
         self.keyed = keyed
-        self.merged_table = merged_table
+        self.seed = seed
 
     @classmethod
     def create(cls, spark: SparkSession, listing: DataFrame, root: str, prefix: str,
                keyed_from: DataFrame | None = None) -> "RunIngest":
         """Create the landed, runs, stocks, errors and quarantine tables (and, with
-        ``keyed_from``, a keyed table seeded from it plus its ledger of merged
-        runs) named ``<prefix>_<role>`` under ``root``, if absent."""
+        ``keyed_from``, a seed table that holds it and a keyed table that starts
+        from it) named ``<prefix>_<role>`` under ``root``, if absent."""
         def table(role: str, schema) -> str:
             name = f"{prefix}_{role}"
             if not spark.catalog.tableExists(name):
                 stocks_table.new_table(spark, name, root, schema)
             return name
 
-        keyed = merged = None
+        keyed = seed = None
         if keyed_from is not None:
-            keyed = table("keyed", STOCKS)
-            stocks_table.append(keyed_from, keyed, commit_id="seed")
-            merged = table("merged_runs", MERGED_RUNS)
+            seed, keyed = table("seed", STOCKS), table("keyed", STOCKS)
+            stocks_table.append(keyed_from, seed, commit_id="seed")
+            stocks_table.append(stocks_table.read_table(spark, seed), keyed, commit_id="seed")
         return cls(
             spark, listing, table("landed", PRICE_RESPONSES), table("runs", RUN_FIRST_REQUESTS), table("stocks", STOCKS),
-            table("errors", FETCH_ERRORS), table("quarantine", PAYLOAD_QUARANTINE), keyed, merged,
+            table("errors", FETCH_ERRORS), table("quarantine", PAYLOAD_QUARANTINE), keyed, seed,
         )
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
@@ -101,51 +87,48 @@ class RunIngest:
     def ingest_closed(self, close_all: bool) -> None:
         """Ingest every closed run: all but the newest, or all of them once
         the source is drained.  Finished runs are skipped on their commits."""
-        specs = run_specs(stocks_table.read_table(self.spark, self.runs_table))
-        closed = specs if close_all else specs[:-1]
-        if not closed:
-            return
+        specs = I.run_specs(stocks_table.read_table(self.spark, self.runs_table))
         landed = stocks_table.read_table(self.spark, self.landed_table)
+        done = {t: stocks_table.commits(self.spark, t) for t in (self.errors_table, self.quarantine_table, self.stocks)}
+        begun = {c.rsplit("-", 1)[0] for c in done[self.stocks]}
+        closed = [s for s in specs if close_all or s != specs[-1] or f"run-{s.run_id}" in begun]
         for spec in closed:
-            self.ingest(landed, spec)
-
-    def ingest(self, landed: DataFrame, spec: I.RunSpec) -> None:
-        """Ingest one closed run.  Each of its three writes is committed under
-        the run's id and skipped when already there, so a restart at any
-        point completes the missing ones only; nothing is planned for a run
-        whose writes are all done."""
-        run = landed.filter(F.col("run_id") == spec.run_id)
-        pending = [
-            t for t in (self.errors_table, self.quarantine_table, self.stocks)
-            if not stocks_table.is_committed(self.spark, t, spec.commit_id)
-        ]
-        if pending:
-            status = I.ingest_status(self.listing, run, spec).cache()
-            if self.errors_table in pending:
-                errors = I.fetch_errors(status).withColumn("run_id", F.lit(spec.run_id).cast("long"))
-                stocks_table.append(errors, self.errors_table, commit_id=spec.commit_id)
-            if self.quarantine_table in pending:
-                stocks_table.append(payload_quarantine(run), self.quarantine_table, commit_id=spec.commit_id)
-            if self.stocks in pending:
-                rows = I.ingest_rows(self.listing, run, spec, status)
-                stocks_table.append(rows, self.stocks, commit_id=spec.commit_id)
-            status.unpersist()
+            pending = {t: ids for t, ids in done.items() if spec.commit_id not in ids}
+            if pending:
+                self.ingest(landed, spec, pending)
         if self.keyed is not None:
-            self.merge(run, spec)
+            self.merge(landed, closed)
 
-    def merge(self, run: DataFrame, spec: I.RunSpec) -> None:
-        """Merge the run into the keyed table once, in ascending run order:
-        a run at or below the highest merged run id is skipped."""
-        done = stocks_table.read_table(self.spark, self.merged_table).agg(F.max("run_id")).first()[0]
-        if done is not None and spec.run_id <= done:
-            return
+    def ingest(self, landed: DataFrame, spec: I.RunSpec, pending: dict[str, set[str]]) -> None:
+        """Write what one run gives to the ``pending`` tables, whose commits are
+        given.  If more of a run landed after it was ingested, its new rows take
+        the place of the earlier ones."""
+        run = landed.filter(F.col("run_id") == spec.run_id)
         status = I.ingest_status(self.listing, run, spec).cache()
-        rows = I.ingest_rows(self.listing, run, spec, status)
-        merged = I.upsert(stocks_table.read_table(self.spark, self.keyed), rows)
-        stocks_table.replace(merged, self.keyed, sort_by=["code", "datetime"])
+        outputs = {
+            self.errors_table: lambda: I.fetch_errors(status).withColumn("run_id", F.lit(spec.run_id).cast("long")),
+            self.quarantine_table: lambda: payload_quarantine(run),
+            self.stocks: lambda: I.ingest_rows(self.listing, run, spec, status),
+        }
+        for table, commits in pending.items():
+            earlier = {c for c in commits if c.startswith(f"run-{spec.run_id}-")}
+            stocks_table.supersede(outputs[table](), table, spec.commit_id, earlier)
         status.unpersist()
-        ledger = self.spark.range(1).select(F.lit(spec.run_id).cast("long").alias("run_id"))
-        stocks_table.append(ledger, self.merged_table, commit_id=spec.commit_id)
+
+    def merge(self, landed: DataFrame, closed: list[I.RunSpec]) -> None:
+        """Merge the runs that the keyed table lacks, in the order of their ids.
+        If it holds a later run, or an earlier part of one of them, all runs are
+        merged anew into the seed.  Readers see all of it or none."""
+        merged = {c for c in stocks_table.commits(self.spark, self.keyed) if c.startswith("run-")}
+        ready = list(takewhile(lambda s: s.commit_id in merged, closed))
+        anew = len(ready) < len(merged)
+        lacking = closed if anew else closed[len(ready):]
+        if not lacking:
+            return
+        target = stocks_table.read_table(self.spark, self.seed if anew else self.keyed)
+        rows = [I.ingest_rows(self.listing, landed.filter(F.col("run_id") == s.run_id), s) for s in lacking]
+        stocks_table.replace(I.upsert(target, *rows), self.keyed, sort_by=["code", "datetime"],
+                             holds={"seed", *(s.commit_id for s in closed)})
 
 
 def start_response_ingest(spark: SparkSession, source: str, ingest: RunIngest, checkpoint: str,
