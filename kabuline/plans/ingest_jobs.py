@@ -16,17 +16,18 @@ from kabuline.workspace import fresh_location, unique_name
 
 def ingest_daily_history(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID, month: str = MONTH,
                          as_of: str | _dt.date = AS_OF, table: str | None = None,
-                         out_root: str | None = None) -> DataFrame:
+                         out_root: str | None = None, errors_table: str | None = None) -> DataFrame:
     """Ingest one run into a stocks table (created if absent, otherwise kept
-    with its rows) and write the failed symbols to a side table.  Returns the
-    table as read back: for a new table, exactly the run's rows."""
+    with its rows) and write the failed symbols to the new table
+    ``errors_table``.  Tables that aren't named get names of their own.  Returns the
+    stocks table as read back: for a new table, exactly the run's rows."""
     spec = I.run_spec(run_id, month, as_of)
     root = out_root or fresh_location(spark, "ingest")
     table = table or unique_name("stocks")
     if not spark.catalog.tableExists(table):
         stocks_table.new_table(spark, table, root)
     result = I.ingest_run(listing_rows(spark, tables_dir), price_responses(spark, tables_dir), spec, table)
-    stocks_table.save_table(result.errors, unique_name("fetch_errors"), root)
+    stocks_table.save_table(result.errors, errors_table or unique_name("fetch_errors"), root)
     result.release()
     return stocks_table.read_table(spark, table)
 

@@ -26,7 +26,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return "NaN" if math.isnan(v) else round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
