@@ -200,15 +200,14 @@ def market_breadth(returns: DataFrame) -> DataFrame:
 
 def trading_days(bars: DataFrame) -> DataFrame:
     """Distinct dates with any stored bar: the market calendar.  One row per
-    trading day, so it stays small (about 250 per year) and is broadcast after
-    a size check."""
+    trading day, about 250 per year."""
     return with_day(bars).select("day").distinct()
 
 
 def code_day_grid(bars: DataFrame) -> DataFrame:
     """Every (code, trading day) from the code's first to its last stored
     date.  Each code's span is expanded into its calendar dates and
-    equi-joined to the small, broadcast market calendar, so the work grows
+    equi-joined to the small market calendar, so the work grows
     with the grid itself rather than with codes times calendar days."""
     spans = with_day(bars).groupBy("code").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     dates = spans.select("code", F.explode(F.sequence("first", "last")).alias("day"))
@@ -311,7 +310,7 @@ def symbol_history(bars: DataFrame, code: str) -> DataFrame:
 
 def symbol_histories(bars: DataFrame, codes: DataFrame, d1: str | _dt.date, d2: str | _dt.date) -> DataFrame:
     """Stored rows of many codes within [d1, d2] (dates of datetime), repeats
-    kept.  The code set is small and broadcast after a size check."""
+    kept."""
     lo = F.lit(_d(d1)).cast("timestamp_ntz")
     hi = F.lit(_d(d2) + _dt.timedelta(days=1)).cast("timestamp_ntz")
     in_range = bars.filter((F.col("datetime") >= lo) & (F.col("datetime") < hi))
