@@ -35,6 +35,15 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: A private key from its first line to its END line.  Where that is missing, as in
+#: a text cut short, the key goes on for as long as lines of base64 follow, of which
+#: the last may be short; line breaks may be written as ``\n``, and lines quoted.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"""|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+(?:(?:\\[nr]|[\s>"',])*+[A-Za-z0-9+/=]{16,}+)++"""
+    r"""(?:(?:\\[nr]|\r?\n)[ \t>"']*+[A-Za-z0-9+/=]++(?![^\s"'\\]|[ \t]++\S))?+|)""")
+
 BASE_RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
@@ -42,7 +51,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36}"),
     Rule("chat", r"xox[baprs]-[A-Za-z0-9-]{10,}"),
