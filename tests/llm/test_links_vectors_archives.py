@@ -25,6 +25,21 @@ def test_conversations_follow_the_quotes(spark):
     assert quote_links.conversations(mails.limit(0)).count() == 0
 
 
+def test_replies_that_quote_a_part_find_their_message(spark):
+    # A made-up exchange of mails.
+    first = "Hello all,\n\nshall we meet on Friday\nin the small room?\n\nWho brings the cake?\n\n-- \nAnn"
+    mails = [
+        (1, "Hello all,\n\nthe room is booked.\n\n-- \nAnn"), (2, first),
+        (3, "I do.\nOn Monday Ann wrote:\n> Who brings the cake?"),  # trimmed to one paragraph
+        (4, "> Hello all,\n>\n> shall we meet on Friday\nYes.\n> Who brings the cake?\nNot me."),  # answers in between
+        (5, "Fine.\n> Hello all,\n>\n> shall we meet\n> on Friday in the small room?"),  # lines broken anew, no signature
+        (6, "Thanks!\nOn Tuesday Bob wrote:\n> Not me.\n>> Who brings the cake?"), (7, "> --\n> Nobody wrote this.\nIndeed."),
+    ]
+    rows = quote_links.conversations(spark.createDataFrame([(i, "Plan", t) for i, t in mails], "message_id long, subject string, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.parent_id) for r in rows} == {
+        1: (1, None), 2: (2, None), 3: (2, 2), 4: (2, 2), 5: (2, 2), 6: (2, 4), 7: (7, None)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(2)
     same = [rng.gauss(0, 1) for _ in range(8)]
