@@ -1,7 +1,8 @@
 """Toxicity scores that see through disguised spelling.
 
-Words with digits or signs among their letters, letters drawn out, or letters
-set apart are read as the output of a noisy channel.  A Viterbi search over the
+Words with digits, signs or separators among their letters, repeated letters, or
+letters set apart by white space are read as the output of a noisy channel; plain
+numbers are not.  A Viterbi search over the
 lattice of plain letters that each sign may stand for, with repeats and
 separators left out, finds the most likely spelling under a character trigram
 model.  The text is then scored on its words as written and as restored.
@@ -43,8 +44,10 @@ SEPARATORS = " .-_,~"
 SIGN_COST, DROPPED_SIGN_COST, REPEAT_COST = -0.7, -12.0, -1.5
 
 _sign = "[" + re.escape("".join(SIGNS)) + "]"
-DISGUISED = re.compile(rf"[^\W\d_]{_sign}+[^\W\d_]|^{_sign}{{1,2}}[^\W\d_]{{2}}|[^\W\d_]{{2}}[0-9]$|([^\W\d_])\1\1|^\W*\w([.\-_,~]\w){{2}}")
-SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+*])(?: (?:[^\W_]|[@$!|+*])){3,}(?!\S)")
+#: What ``restore`` can undo; it returns any other word as it is.
+DISGUISED = re.compile(rf"{_sign}|[{re.escape(SEPARATORS)}]|(.)\1")
+NUMBER = re.compile(r"[$(+~|*#\-]*\d[\d.,:/\-+*_~|()]*[%$!]?")
+SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+*])(?:\s++(?:[^\W_]|[@$!|+*])){2,}(?!\S)")
 EDGES = ".,;:!?\"'()[]{}<>|#*$%&-_~@+=/\\`"
 
 
@@ -104,20 +107,26 @@ class Reader:
 
     def word(self, word: str) -> tuple[set[str], str]:
         """Marks of a word and, if it was disguised, its restored spelling."""
-        found = features(word.strip(EDGES)) & self.marks.keys()
-        if not found and DISGUISED.search(word):
-            plain = restore(word.rstrip(".,;:!?\"'"), self.model)
-            return features(plain.strip(EDGES)) & self.marks.keys(), plain
-        return found, ""
+        core = word.strip(EDGES)
+        if found := features(core) & self.marks.keys():
+            return found, ""
+        for written in dict.fromkeys((word.rstrip(".,;:!?\"'"), core)):  # signs at the edges may be letters or not
+            if DISGUISED.search(written) and not NUMBER.fullmatch(written):
+                plain = restore(written, self.model).strip(EDGES)
+                if found := features(plain) & self.marks.keys():
+                    return found, plain
+        return set(), ""
 
     def read(self, text: str) -> tuple[set[str], set[str]]:
         """The marks in a text and the restored spellings that hold some."""
-        words = set(text.lower().split())
+        text = text.lower()
+        words = set(text.split())
         marks, restored = set(), set()
         if len(self.harmless) > 300_000:
             self.harmless = set()
-        spaced = (m[0].replace(" ", "") for m in SPACED.finditer(text.lower())) if sum(len(w) == 1 for w in words) > 2 else ()
-        for run in spaced:
+        for run in {"".join(m[0].split()) for m in SPACED.finditer(text)}:
+            if run.isdecimal():
+                continue
             plain = restore(run, self.model)
             for start in range(len(plain) - 2):  # one-letter words may come before
                 if hits := features(plain[start:]) & self.marks.keys():
