@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kabuline.operators import forecast, history
+from kabuline.operators import forecast, history, similar, store
 from kabuline.plans import listing_jobs, response_jobs, store_jobs, tick_jobs
 from kabuline.sources.tables import bar_store, listing_rows, price_responses
 
@@ -26,6 +26,11 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, horizon: int = 5) ->
     return forecast.backtest(bar_store(spark, tables_dir), horizon)
 
 
+def similar_stocks(spark: SparkSession, tables_dir: str, k: int = 10, least_days: int = 250) -> DataFrame:
+    """For each stored stock, those whose daily returns moved most alike."""
+    return similar.similar_stocks(store.daily_returns(bar_store(spark, tables_dir)), k, least_days)
+
+
 # DuckDB statements of what the jobs return, with the default parameters.
 
 COMPLETE_PRICE_HISTORY_SQL = f"""
@@ -78,3 +83,13 @@ SELECT made.origin, CAST(step AS INT) AS step, count(*) AS forecasts,
 FROM made JOIN steps ON steps.origin = made.origin AND step <= 5 JOIN c ON c.code = made.code AND c.day = steps.day
 GROUP BY made.origin, step
 """
+
+SIMILAR_STOCKS_SQL = f"""
+WITH r AS (SELECT code, day, ret FROM ({store_jobs.DAILY_RETURNS_SQL}) WHERE isfinite(ret)),
+p AS (
+  SELECT a.code, b.code AS peer, round(corr(a.ret, b.ret), 6) AS corr, count(*) AS days
+  FROM r a JOIN r b ON a.day = b.day AND a.code <> b.code GROUP BY ALL
+  HAVING count(*) >= 250 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret))
+SELECT code, CAST(row_number() OVER (PARTITION BY code ORDER BY corr DESC, peer) AS INT) AS rank, peer, corr, days
+FROM p QUALIFY rank <= 10
+"""

@@ -1,6 +1,6 @@
 """Jobs paired with the DuckDB statements that state what they return."""
 
-from kabuline.plans import history_jobs as HJ, ingest_jobs, listing_jobs as LJ, response_jobs as RJ, store_jobs as SJ, tick_jobs as TJ
+from kabuline.plans import history_jobs as HJ, ingest_jobs, listing_jobs as LJ, response_jobs as RJ, store_jobs as SJ, tick_jobs as TJ, trade_order_jobs as OJ
 
 PAIRS = {
     "listing_load": (LJ.listing_load, LJ.LISTING_LOAD_SQL),
@@ -50,6 +50,10 @@ PAIRS = {
     "complete_price_history": (HJ.complete_price_history, HJ.COMPLETE_PRICE_HISTORY_SQL),
     "stock_screen": (HJ.stock_screen, HJ.STOCK_SCREEN_SQL),
     "forecast_backtest": (HJ.forecast_backtest, HJ.FORECAST_BACKTEST_SQL),
+    "similar_stocks": (HJ.similar_stocks, HJ.SIMILAR_STOCKS_SQL),
+    "volume_bars": (OJ.volume_bars, OJ.VOLUME_BARS_SQL),
+    "trade_price_outliers": (OJ.trade_price_outliers, OJ.TRADE_PRICE_OUTLIERS_SQL),
+    "trading_bursts": (OJ.trading_bursts, OJ.TRADING_BURSTS_SQL),
     "ticks_dedupe": (TJ.ticks_dedupe, TJ.TICKS_DEDUPE_SQL),
     "ticks_quarantine": (TJ.ticks_quarantine, TJ.TICKS_QUARANTINE_SQL),
     "daily_bars": (TJ.daily_bars, TJ.DAILY_BARS_SQL),
