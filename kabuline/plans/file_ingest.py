@@ -3,6 +3,8 @@ provider responses in, one stocks table out."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,22 +39,39 @@ def books_by_month(checked: DataFrame) -> dict[str, list[str]]:
     return {r.month: r.faults for r in months.filter("month IS NOT NULL").collect()}
 
 
+def landed_specs(landed: DataFrame, listing: DataFrame) -> list[I.RunSpec]:
+    """One spec per run.  Its revision is a digest of the run's fetches and its
+    month's listing rows, so it changes when more of either lands, and not with
+    their order, their files or their repeats."""
+    fetches = landed.groupBy("run_id", "fetch_id").agg(F.min("requested_at").alias("first"))
+    runs = fetches.groupBy("run_id").agg(F.min("first").alias("first_request"), F.bit_xor(F.xxhash64("fetch_id")).alias("digest"))
+    lines = listing.select(book_month().alias("month"), "book", "row_no", "cells").distinct()
+    months = {r.month: r.digest for r in lines.groupBy("month").agg(F.bit_xor(F.xxhash64("book", "row_no", "cells")).alias("digest")).collect()}
+    digests = {r.run_id: r.digest for r in runs.select("run_id", "digest").collect()}
+    return [replace(s, revision=(digests[s.run_id] ^ months.get(s.month, 0)) & (2**63 - 1)) for s in I.run_specs(runs)]
+
+
 def ingest_files(spark: SparkSession, workbooks: str, responses: str, table: str = "stocks",
                  errors_table: str = "fetch_errors", rejected_table: str = "rejected_response_lines",
                  sheet: str = LISTING_SHEET) -> DataFrame:
-    """Append the bars of every run in the response files to ``table``, each run
-    in one commit, so calling it again adds only new runs.
+    """Bring ``table`` up to date with every run in the response files.
+
+    Workbooks and responses may land late, in parts and in any order: call it
+    after each landing with the same folders.  A run is appended in one commit,
+    and a run of which more has landed since takes the place of its earlier rows
+    in one step, so readers never miss it.  Nothing new changes nothing.
 
     Tables that are absent are created.  Failed fetches go to ``errors_table``
-    and lines that are no responses to ``rejected_table``, which gets those of
-    each call.  A run whose monthly listing is missing or damaged adds nothing
-    and stops no other run.  Returns one row per run: ``run_id``, ``month``,
-    ``appended`` and the ``error`` that stopped it.
+    and lines that are no responses, once each, to ``rejected_table``.  A run
+    whose monthly listing is missing or damaged waits, adds nothing and stops no
+    other run.  Returns one row per run: ``run_id``, ``month``, ``appended`` and
+    the ``error`` that stopped it.
     """
     root = fresh_location(spark, "file-ingest")
     valid, rejected = read_response_files(spark, responses)
     stocks_table.ensure_table(spark, rejected_table, schema=rejected.schema)
-    stocks_table.append(rejected, rejected_table)
+    known = stocks_table.read_table(spark, rejected_table)
+    stocks_table.append(rejected.distinct().join(known, ["file", "line"], "left_anti"), rejected_table)
     landed = stocks_table.save_table(valid, unique_name("landed_responses"), root)
     books = books_by_month(check_workbooks(spark, workbooks, sheet))
     rows = workbook_rows(scan_workbooks(spark, workbooks, sheet)).withColumn("sheet", F.lit(LISTING_SHEET))
@@ -60,17 +79,34 @@ def ingest_files(spark: SparkSession, workbooks: str, responses: str, table: str
 
     stocks_table.ensure_table(spark, table)
     stocks_table.ensure_table(spark, errors_table, schema=FETCH_ERRORS)
-    report = []
-    firsts = landed.groupBy("run_id").agg(F.min("requested_at").alias("first_request"))
-    for spec in I.run_specs(firsts):
+    done = {t: stocks_table.commits(spark, t) for t in (errors_table, table)}
+    fresh: dict[str, dict[str, DataFrame]] = {t: {} for t in done}
+    earlier: dict[str, set[str]] = {t: set() for t in done}
+    report, cached = [], []
+    for spec in landed_specs(landed, listing):
         try:
             require_listing(spec.month, books)
         except ListingNotUsable as reason:
             report.append((spec.run_id, spec.month, False, str(reason)))
             continue
-        result = I.ingest_run(listing, landed, spec, table)
-        errors = result.errors.withColumn("run_id", F.lit(spec.run_id).cast("long"))
-        stocks_table.append(errors, errors_table, commit_id=spec.commit_id)
-        result.release()
-        report.append((spec.run_id, spec.month, result.appended, None))
+        report.append((spec.run_id, spec.month, spec.commit_id not in done[table], None))
+        if all(spec.commit_id in ids for ids in done.values()):
+            continue
+        status = I.ingest_status(listing, landed, spec).cache()
+        cached.append(status)
+        outputs = {errors_table: I.fetch_errors(status).withColumn("run_id", F.lit(spec.run_id).cast("long")),
+                   table: I.ingest_rows(listing, landed, spec, status)}
+        for name, ids in done.items():
+            if spec.commit_id not in ids:
+                before = {c for c in ids if c == f"run-{spec.run_id}" or c.startswith(f"run-{spec.run_id}-")}
+                earlier[name] |= before
+                if before:
+                    fresh[name][spec.commit_id] = outputs[name]
+                else:
+                    stocks_table.append(outputs[name], name, spec.commit_id)
+    for name, writes in fresh.items():
+        if writes:
+            stocks_table.supersede(writes, name, earlier[name])
+    for status in cached:
+        status.unpersist()
     return spark.createDataFrame(report, "run_id long, month string, appended boolean, error string")

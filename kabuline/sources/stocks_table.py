@@ -10,9 +10,9 @@ per committed write (``commit-<id>``) and is read recursively, so:
   append whose commit folder exists is skipped, so a restarted run never
   doubles its rows.  Each attempt stages into its own folder, so a stopped
   attempt's files are never reused or removed; they stay hidden.
-* a rewrite of the whole table (dedupe, merge, compaction) writes a complete
-  new version folder next to the current one and then points the catalog
-  table at it, a single metadata change.
+* a rewrite of the whole table (dedupe, merge, compaction), or of some of its
+  commits, writes a complete new version folder next to the current one and
+  then points the catalog table at it, a single metadata change.
 
 Old version folders are left in place for readers still on them; removing
 them is an operations task.
@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kabuline.schemas import STOCKS
@@ -156,19 +157,44 @@ def append(df: DataFrame, name: str = "stocks", commit_id: str | None = None) ->
     return publish(spark, name, commit_id, stage(df, name, commit_id))
 
 
-def supersede(df: DataFrame, name: str, commit_id: str, earlier: set[str]) -> None:
-    """Publish ``df`` in place of the ``earlier`` commits, whose folders are
-    hidden first.  After a stop in between neither is there, and the caller
-    finds ``commit_id`` missing and writes it again."""
-    spark = df.sparkSession
-    staged = stage(df, name, commit_id)
-    location = table_location(spark, name)
-    for old in earlier:
-        folder = _commit_dir(location, old)
-        if path_exists(spark, f"{folder}/{CARRIED}"):
-            raise RuntimeError(f"the rows of write {old} of table {name} can't be told apart since the table was rewritten")
-        _rename(spark, folder, f"{location.rstrip('/')}/_superseded-{old}-{uuid.uuid4().hex[:12]}")
-    publish(spark, name, commit_id, staged)
+def supersede(fresh: dict[str, DataFrame], name: str, earlier: set[str]) -> None:
+    """Publish the writes in ``fresh``, by commit id, in place of the ``earlier``
+    commits.
+
+    Without earlier commits these are appends.  Otherwise a new version of the
+    table gets copies of all other commits beside the new ones, and one catalog
+    update switches readers over, so they see either the old rows or the new.
+    An append that is published meanwhile stops it."""
+    spark = next(iter(fresh.values())).sparkSession
+    if not earlier:
+        for commit_id, df in fresh.items():
+            append(df, name, commit_id)
+        return
+    current = table_location(spark, name).rstrip("/")
+    commits = commit_ids(spark, current)
+    carried = {c for c in commits if path_exists(spark, f"{_commit_dir(current, c)}/{CARRIED}")}
+    if carried & earlier:
+        raise RuntimeError(f"the rows of writes {sorted(carried & earlier)} of table {name} can't be told apart since the table was rewritten")
+    version = f"{current.rsplit('/', 1)[0]}/v-{uuid.uuid4().hex[:12]}"
+    columns, kept = spark.table(name).columns, sorted(commits - earlier - carried)
+    if kept:
+        commit = F.regexp_extract("_metadata.file_path", "/commit-([^/]+)/", 1)
+        rows = read_table(spark, name).select(*columns, commit.alias("_commit")).filter(F.col("_commit").isin(kept))
+        rows.write.partitionBy("_commit").parquet(f"{version}/_copied")
+    for commit_id in kept:
+        copied = f"{version}/_copied/_commit={commit_id}"
+        if path_exists(spark, copied):
+            _rename(spark, copied, _commit_dir(version, commit_id))
+        else:
+            _touch(spark, f"{_commit_dir(version, commit_id)}/_empty")
+    for commit_id in carried:
+        _touch(spark, f"{_commit_dir(version, commit_id)}/{CARRIED}")
+    for commit_id, df in fresh.items():
+        df.select(*columns).write.mode("errorifexists").parquet(_commit_dir(version, commit_id))
+    if commit_ids(spark, current) != commits:
+        raise RuntimeError(f"table {name} was appended to while rows of it were replaced; replace them again")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(name)
 
 
 def replace(df: DataFrame, name: str, sort_by: list[str] | None = None,

@@ -112,7 +112,7 @@ class RunIngest:
         }
         for table, commits in pending.items():
             earlier = {c for c in commits if c.startswith(f"run-{spec.run_id}-")}
-            stocks_table.supersede(outputs[table](), table, spec.commit_id, earlier)
+            stocks_table.supersede({spec.commit_id: outputs[table]()}, table, earlier)
         status.unpersist()
 
     def merge(self, landed: DataFrame, closed: list[I.RunSpec]) -> None:

@@ -105,3 +105,34 @@ def test_a_damaged_listing_stops_only_its_own_run(spark):
     assert [(r.code, r.datetime, r.close) for r in stocks] == [("1301", dt.datetime(2024, 1, 5, 9), 1.0)]
     assert [(r.code, r.error, r.run_id) for r in errors] == [("1302", "no data", 1)]
     assert {r.line for r in rejected} == {"not a response"}
+
+
+def test_runs_that_land_in_parts_end_as_if_landed_at_once(spark):
+    # Made up for the test.
+    folder = tempfile.mkdtemp(prefix="late-files-")
+    sheet = {"Sheet1": '<row r="2"><c r="B2"><v>1301</v></c></row><row r="3"><c r="B3"><v>1302</v></c></row>'}
+    for d in ("books", "responses"):
+        os.mkdir(f"{folder}/{d}")
+    names = [unique_name(n) for n in ("stocks", "fetch_errors", "rejected_lines")]
+
+    def land(n, months, lines):
+        for m in months:
+            with open(f"{folder}/books/listed_2024-0{m}_vol000.xlsx", "wb") as f:
+                f.write(book(sheet, []))
+        with open(f"{folder}/responses/{n}.jsonl", "w") as f:
+            f.write("\n".join([*map(json.dumps, lines), f"no response {n}"]))
+        report = {r.run_id: (r.appended, r.error is None) for r in ingest_files(spark, f"{folder}/books", f"{folder}/responses", *names).collect()}
+        stocks, errors, rejected = (stocks_table.read_table(spark, t).collect() for t in names)
+        return report, sorted((r.code, r.datetime.month, r.close) for r in stocks), sorted((r.code, r.run_id) for r in errors), len(rejected)
+
+    one, two = ("2024-01-20T01:00:00Z", ["2024-01-05"]), ("2024-02-20T01:00:00Z", ["2024-02-05"])
+    first = [response(1, 1, "1301.T", *one, [1.0]), response(2, 1, "1302.T", *one, [], error="no data"), response(5, 2, "1301.T", *two, [5.0])]
+    assert land(0, [1], first) == ({1: (True, True), 2: (False, False)}, [("1301", 1, 1.0)], [("1302", 1)], 1)
+    again = response(3, 1, "1302.T", "2024-01-20T05:00:00Z", ["2024-01-05"], [3.0])
+    assert land(1, [2], [again, first[0]]) == (
+        {1: (True, True), 2: (True, True)}, [("1301", 1, 1.0), ("1301", 2, 5.0), ("1302", 1, 3.0)], [], 2)
+    assert land(2, [], [response(4, 1, "1301.T", "2024-01-20T06:00:00Z", ["2024-01-05"], [4.0])])[:2] == (
+        {1: (True, True), 2: (False, True)}, [("1301", 1, 4.0), ("1301", 2, 5.0), ("1302", 1, 3.0)])
+    location = stocks_table.table_location(spark, names[0])
+    assert land(3, [], [again])[0] == {1: (False, True), 2: (False, True)}
+    assert stocks_table.table_location(spark, names[0]) == location
