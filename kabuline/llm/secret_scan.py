@@ -35,14 +35,19 @@ class Rule(NamedTuple):
     least: int = 1
 
 
-#: A private key from its first line to its END line.  Where that is missing, as in
-#: a text cut short, the key goes on for as long as lines of base64 follow, of which
-#: the last may be short; line breaks may be written as ``\n``, and lines quoted.
-PRIVATE_KEY = (
+#: A private key: its first line, headers, up to 1,000 lines of base64 of which the last may be
+#: short, a checksum and its END line.  All but the first line may be missing, as in
+#: a text cut short, and nothing else may stand between them, so text that only names
+#: both lines keeps what lies between.  Line breaks may be written as ``\\n``, and
+#: lines quoted.
+BREAK = r"""(?:\\[nr]|[\s>"',]){0,64}+"""
+PRIVATE_KEY = (  # repetitions are bounded, as Java's search goes one call deeper with each
     r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
-    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
-    r"""|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+(?:(?:\\[nr]|[\s>"',])*+[A-Za-z0-9+/=]{16,}+)++"""
-    r"""(?:(?:\\[nr]|\r?\n)[ \t>"']*+[A-Za-z0-9+/=]++(?![^\s"'\\]|[ \t]++\S))?+|)""")
+    + "(?:" + BREAK + r"(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\r\n\\]*+){0,16}+"
+    + "(?:(?:" + BREAK + r"[A-Za-z0-9+/=]{16,}+){1,1000}+"
+    r"""(?:(?:\\[nr]|\r?\n)[ \t>"']*+[A-Za-z0-9+/=]++(?![^\s"'\\]|[ \t]++\S))?+"""
+    r"""(?:(?:\\[nr]|\r?\n)[ \t>"']*+=[A-Za-z0-9+/]{4}+(?![^\s"'\\]))?+)?+"""
+    + "(?:" + BREAK + r"-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----)?+")
 
 BASE_RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
