@@ -9,9 +9,10 @@ model.  The text is then scored on its words as written and as restored.
 
 The classifier is a short list of words and word beginnings that mark toxic
 texts, learnt from a bounded sample of ``SAMPLE_ROWS`` labelled texts.  What
-counts as evidence is after how many different words an entry comes in toxic
-and in other texts, so a text that was copied a thousand times doesn't turn its
-harmless words into marks.  Everything else reads every text from end to end.
+counts as evidence is after how many different words an entry first comes in
+toxic and in other texts, so neither a long text nor one that was copied a
+thousand times turns its harmless words into marks.  The letters are counted in all texts, and everything
+else reads every text from end to end, too.
 
 Null and empty texts have no marks and get the score of such texts.  Repeated
 rows are scored alike.  Without labels nothing is a mark.
@@ -33,7 +34,9 @@ from pyspark.sql import functions as F
 from kabuline.llm.tables import load, ready, saved, text_slices
 
 SAMPLE_ROWS = 40_000
-LEAST_PLACES = 8
+#: A mark comes after so many different words in toxic texts, so many times as
+#: often there as in others, with so much ``evidence`` for it and less against it.
+LEAST_PLACES, LEAST_ODDS, LEAST_EVIDENCE, MOST_DOUBT = 8, 2, 25, 10
 HELD_OUT = (5, 0)
 STEMS = (4, 5, 6)
 
@@ -67,28 +70,35 @@ def trigrams(word: str) -> Iterator[tuple[int, int, int]]:
 
 def restore(word: str, model: np.ndarray) -> str:
     """The most likely plain spelling of a disguised word; ``model`` holds the
-    log probability of each letter after two others."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    log probability of each letter after two others.  Spellings share what they
+    begin with, so the work grows with the length of the word."""
+    start = (0.0, None)  # cost, then (letters before, last letter)
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): start}
     for ch in word:
-        found: dict[tuple[int, int], tuple[float, str]] = {}
+        found: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
-        def reach(state: tuple[int, int], cost: float, text: str) -> None:
+        def reach(state: tuple[int, int], cost: float, spelling: tuple | None) -> None:
             if state not in found or found[state][0] < cost:
-                found[state] = cost, text
+                found[state] = cost, spelling
 
-        for (a, b), (cost, text) in paths.items():
+        for (a, b), (cost, spelling) in paths.items():
             if ch in SEPARATORS:
-                reach((a, b), cost, text)
+                reach((a, b), cost, spelling)
                 continue
-            if text[-1:] == ch:
-                reach((a, b), cost + REPEAT_COST, text)
+            if spelling and spelling[1] == ch:
+                reach((a, b), cost + REPEAT_COST, spelling)
             if ch in SIGNS:
-                reach((a, b), cost + DROPPED_SIGN_COST, text)
+                reach((a, b), cost + DROPPED_SIGN_COST, spelling)
             for plain in SIGNS.get(ch, ch):
                 c = letter(plain)
-                reach((b, c), cost + model[a, b, c] + SIGN_COST * (ch in SIGNS), text + plain)
+                reach((b, c), cost + model[a, b, c] + SIGN_COST * (ch in SIGNS), (spelling, plain))
         paths = found
-    return max((cost + model[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
+    spelling = max(((cost + model[a, b, 0], a, b) for (a, b), (cost, _) in paths.items()))
+    spelling, letters = paths[spelling[1:]][1], []
+    while spelling:
+        spelling, last = spelling
+        letters.append(last)
+    return "".join(reversed(letters))
 
 
 def features(word: str) -> set[str]:
@@ -102,9 +112,13 @@ class Reader:
 
     marks: dict[str, float]
     model: np.ndarray
+    longest: int = field(init=False)
     harmless: set[str] = field(default_factory=set)
     marked: dict[str, tuple[set[str], str]] = field(default_factory=dict)
 
+    def __post_init__(self):
+        self.longest = max(map(len, self.marks), default=0)
+
     def word(self, word: str) -> tuple[set[str], str]:
         """Marks of a word and, if it was disguised, its restored spelling."""
         core = word.strip(EDGES)
@@ -129,9 +143,10 @@ class Reader:
                 continue
             plain = restore(run, self.model)
             for start in range(len(plain) - 2):  # one-letter words may come before
-                if hits := features(plain[start:]) & self.marks.keys():
+                rest = plain[start:start + self.longest + 1]  # no mark is longer
+                if hits := features(rest) & self.marks.keys():
                     marks |= hits
-                    restored.add(plain[start:])
+                    restored.add(rest)
         for word in words - self.harmless:
             if word not in self.marked:
                 found = self.word(word)
@@ -173,24 +188,42 @@ def _labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each letter follows two others; a word counts once a slice of texts."""
     counts = np.zeros((28, 28, 28), np.int64)
-    words: Counter[str] = Counter()
-    for batch in batches:
-        for text in batch.column("text").to_pylist():
-            words.update({w.strip(EDGES) for w in (text or "").lower().split()})
-    for word, n in words.items():
-        for at in trigrams(word):
-            counts[at] += n
+    for batch in text_slices(batches, 4_000_000):
+        words = {w for text in batch.column("text").to_pylist() for w in (text or "").lower().split()}
+        at = Counter(t for w in {w.strip(EDGES) for w in words} for t in trigrams(w))
+        for t, n in at.items():
+            counts[t] += n
     at = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], names=["at", "n"])
 
 
-def choose_marks(places: dict[str, tuple[int, int]]) -> dict[str, float]:
+def evidence(toxic: float, clean: float, usual: float) -> float:
+    """How surely a feature found ``toxic`` and ``clean`` times tells toxic texts
+    from those where a share of ``usual`` would be toxic: twice the logarithm of
+    the likelihood ratio, negative if it is the rarer in toxic ones."""
+    share = toxic / (toxic + clean)
+    part = lambda n, p, q: n * math.log(p / q) if n else 0.0
+    return math.copysign(2 * (part(toxic, share, usual) + part(clean, 1 - share, 1 - usual)), share - usual)
+
+
+def choose_marks(places: dict[str, tuple[int, int]], usual: float = 0.05) -> dict[str, float]:
     """From after how many different words each feature comes in toxic and in
-    other texts: the features that mark toxic texts, with their sureness.  A
+    other texts: the features that mark toxic texts, with their sureness, the
+    share of toxic ones smoothed by one harmless place.  ``usual`` is the share
+    for any word.
+
+    Wrong labels put the plainest marks in texts said to be harmless.  The feature
+    with the most evidence tells how many are wrong, and others are marks unless
+    they are found in harmless texts more often than that explains.  A
     beginning gives way to a longer one that is found nearly as often; of the
     rest, those that a shorter beginning covers are left out."""
-    sure = {f: t / (t + c + 1) for f, (t, c) in places.items() if t >= LEAST_PLACES and t > 20 * c}
+    weight = {f: evidence(t, c, usual) for f, (t, c) in places.items() if t >= LEAST_PLACES and t > LEAST_ODDS * c}
+    plainest = max(weight, key=lambda f: (weight[f], f), default=None)
+    wrong = (places[plainest][1] + 1) / (sum(places[plainest]) + 2) if weight else 0
+    sure = {f: t / (t + c + 1) for f, (t, c) in places.items()
+            if weight.get(f, 0) > LEAST_EVIDENCE and evidence(c, t, wrong) < MOST_DOUBT}
 
     def longer(stem: str) -> bool:
         return any(len(f) > len(stem) and f.startswith(stem[:-1]) and f.endswith("-") and places[f][0] > 0.9 * places[stem][0]
@@ -213,22 +246,27 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     counted = sample.mapInArrow(_labelled_features, "feature string, toxic long, clean long").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    likely = {r.feature for r in counted.where(f"toxic >= {LEAST_PLACES} AND toxic > 4 * clean").select("feature").collect()}
+    counted = saved(counted, "labelled-features")
+    likely = {r.feature for r in counted.where(f"toxic >= {LEAST_PLACES} AND toxic > clean").select("feature").collect()}
+    found = counted.agg(F.sum("toxic"), F.sum("clean")).first()
+    usual = ((found[0] or 0) + 1) / ((found[0] or 0) + (found[1] or 0) + 2)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[str, str, int]] = set()
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = (text or "").lower().split()
+                words, first = (text or "").lower().split(), {}
                 for before, word in zip(["", *words], words):
-                    found.update((f, before, label) for f in features(word.strip(EDGES)) & likely)
+                    for f in features(word.strip(EDGES)) & likely:
+                        first.setdefault(f, before)
+                found.update((f, before, label) for f, before in first.items())
         columns = list(zip(*found)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int32())],
                                          names=["feature", "before", "toxic"])
 
     seen = sample.mapInArrow(places, "feature string, before string, toxic int").distinct().groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    marks = choose_marks({r.feature: (r.toxic, r.clean) for r in seen.collect()})
+    marks = choose_marks({r.feature: (r.toxic, r.clean) for r in seen.collect()}, usual)
 
     def unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +277,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rest = ((left.toxic or 0) + 0.5) / (left["all"] + 50)
 
     letters = np.full(28 ** 3, 0.01)
-    for r in sample.select("text").mapInArrow(_letter_counts, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+    for r in texts.select(F.col("text").cast("string")).mapInArrow(_letter_counts, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
         letters[r["at"]] += r.n
     letters = letters.reshape(28, 28, 28)
     return Classifier(marks, rest, np.log(letters / letters.sum(2, keepdims=True)))
