@@ -1,22 +1,25 @@
-"""Interpolated modified Kneser-Ney language model over word pairs.
+"""Interpolated modified Kneser-Ney language model of any order from two words on.
 
 Counting runs in Spark.  The model lives in the session's shared folder as
 sorted arrays, which scoring tasks map into memory instead of loading them:
 
 * ``words``: 64-bit hashes of the training words, with their counts.  A word's
   place in these arrays is its number.
-* ``pairs``: 64-bit hashes of (previous word, word), with their counts.
-* ``follows``: by word number, in how many distinct pairs the word comes
-  second, and how many distinct words follow it once, twice, and more often.
+* For runs of two words up to the order: 64-bit hashes of the runs, with
+  ``SUMS``.  The longest runs have only their count in the texts; for others
+  the count is in how many longer runs they come last.  The other sums tell
+  what follows a run: how often anything does, and how many words do once,
+  twice, and more often.
+* The same sums for single words, by word number.
 
 Each array is cut into shards by the leading bits of the hash, so that sorted
 keys read them from front to back, and a word after which a third of the corpus
 comes spreads over all shards.  The shared folder must be mounted at the same
-path on every worker (a local, NFS or FUSE path).
+path on the driver and every worker (a local, NFS or FUSE path).
 
-A text is its words and one end mark.  Null and empty texts are the end mark
-alone.  Repeated rows are counted and scored each on its own.  Without training
-rows every text scores zero, as only one outcome is known.
+A text is its words and one end mark, after marks of the start.  Null and empty
+texts are the end mark alone.  Repeated rows are counted and scored each on its
+own.  Without training rows every text scores zero, as only one outcome is known.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -39,6 +43,8 @@ from kabuline.workspace import fresh_location
 END = np.int64(xxh64_intdigest(b"\n") - (1 << 63))
 COUNT_BYTES, SCORE_BYTES = 16_000_000, 5_000_000
 SHARD_TOKENS = 2_000_000
+ORDER = 3
+SUMS = ("count", "followed", "once", "twice", "more")
 HELD_OUT = (7, 2)
 
 
@@ -50,13 +56,18 @@ def word_hashes(data: bytes | None) -> np.ndarray:
 
 
 def pair_hashes(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Signed 64-bit hashes of pairs of word numbers."""
+    """Signed 64-bit hashes of pairs of word numbers, or of a run's hash and a number."""
     h = previous.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
     for shift in (32, 29):
         h = (h ^ (h >> np.uint64(shift))) * np.uint64(0xBF58476D1CE4E5B9)
     return (h ^ (h >> np.uint64(32))).view(np.int64)
 
 
+def run_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """Signed 64-bit hashes of runs of word numbers; of one word, its number."""
+    return reduce(pair_hashes, words)
+
+
 def distinct_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``np.unique`` with the inverse, faster where keys repeat often."""
     code, distinct = pd.factorize(keys)
@@ -135,70 +146,105 @@ def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.n
 
 
 @dataclass(frozen=True)
-class Model:
-    """Where the arrays lie, and the totals that probabilities need.
+class Runs:
+    """Runs of ``length`` words with their ``SUMS``, in files by shard."""
+
+    folder: str
+    length: int
+    shards: int
+    block: int
+
+    def file(self, shard: int, part: str) -> str:
+        return os.path.join(self.folder, f"runs{self.length}-{shard:06d}.{part}")
+
+    def shard(self, words: list[np.ndarray]) -> np.ndarray:
+        keys = run_hashes(words)
+        return (keys // self.block if self.length == 1 else shard_of(keys, self.shards)).astype(np.int32)
+
+    def write(self, shard: int, keys: np.ndarray, sums: list[np.ndarray]) -> None:
+        """Write a shard's sorted keys, or numbers, and their sums, each in as
+        few bytes as it needs; and how many counts are 1 to 4, and above 0."""
+        if self.length == 1:
+            dense = np.zeros((len(sums), self.block), np.int64)
+            dense[:, keys % self.block] = sums
+            sums = list(dense)
+        else:
+            write_array(self.file(shard, "keys"), keys)
+        for name, values in zip(SUMS, sums):
+            write_array(self.file(shard, name), values.astype(np.min_scalar_type(values.max())))
+        count = sums[0]
+        write_array(self.file(shard, "kinds"), np.array([*((count == k).sum() for k in range(1, 5)), (count > 0).sum(), count.sum()], np.int64))
+
+    def kinds(self) -> tuple[int, ...]:
+        """What ``write`` says of the counts, over all shards."""
+        files = [self.file(shard, "kinds") for shard in range(self.shards)]
+        return tuple(sum((np.fromfile(f, np.int64) for f in files if os.path.exists(f)), np.zeros(6, np.int64)).tolist())
+
+    def find(self, words: list[np.ndarray], names: tuple[str, ...]) -> np.ndarray:
+        """The named sums of each run; 0 for runs that are not there or have
+        a word of number -1."""
+        out = np.zeros((len(names), len(words[0])), np.int64)
+        whole = np.flatnonzero(np.min(words, 0) >= 0)
+        keys, back = np.unique(run_hashes([w[whole] for w in words]), return_inverse=True)
+        found = np.zeros((len(names), len(keys)), np.int64)
+        shard = keys // self.block if self.length == 1 else shard_of(keys, self.shards)
+        for s in np.unique(shard):
+            if not os.path.exists(self.file(s, "kinds")):
+                continue
+            mine = slice(*np.searchsorted(shard, [s, s + 1]))
+            if self.length == 1:
+                at, hit, size = keys[mine] % self.block, True, self.block
+            else:
+                held = np.memmap(self.file(s, "keys"), np.int64, "r")
+                size = len(held)
+                at = np.minimum(np.searchsorted(held, keys[mine]), size - 1)
+                hit = held[at] == keys[mine]
+            for row, name in zip(found, names):
+                raw = np.memmap(self.file(s, name), np.uint8, "r")
+                row[mine] = np.where(hit, raw.view(f"u{len(raw) // size}")[at], 0)
+        out[:, whole] = found[:, back]
+        return out
+
 
-    ``pair_kinds`` and ``word_kinds`` say how many pairs were seen, and how
-    many words came second in distinct pairs, once, twice, three and four
-    times; ``second_words`` counts the words that came second at all.
-    """
+@dataclass(frozen=True)
+class Model:
+    """Where the arrays lie, and the ``kinds`` of counts for runs of each length."""
 
     words: SortedArrays
-    pairs: SortedArrays
-    texts: int
+    runs: tuple[Runs, ...]
     tokens: int
-    block: int
-    pair_kinds: tuple[int, ...]
-    word_kinds: tuple[int, ...]
-    second_words: int
+    kinds: tuple[tuple[int, ...], ...]
 
     @property
     def distinct(self) -> int:
         """Distinct training tokens; also the number of the mark of the start."""
         return sum(self.words.sizes)
 
-    def follows(self, numbers: np.ndarray) -> np.ndarray:
-        """For sorted word numbers: in how many pairs the word comes second,
-        and how many words follow it once, twice, and more often."""
-        out = np.zeros((len(numbers), 4), np.int64)
-        blocks = numbers // self.block
-        for b in np.unique(blocks):
-            mine = slice(*np.searchsorted(blocks, [b, b + 1]))
-            path = follows_file(self.words.folder, b)
-            if os.path.exists(path):
-                out[mine] = np.memmap(path, np.int32, "r").reshape(-1, 4)[numbers[mine] % self.block]
-        return out
-
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For texts laid end to end and the places where they start: each
-        token's count in training and log10 probability after the one before."""
+        token's count in training and log10 probability after those before."""
         word, back = distinct_sorted(hashes)
-        number, count = self.words.find(word)
-        follows = np.zeros((len(word), 4), np.int64)
-        known = np.flatnonzero(number >= 0)
-        follows[known] = self.follows(number[known])
-
-        lower = np.full(len(word), 1 / (self.distinct + 1))
-        if pairs := sum(self.pairs.sizes):
-            off = discounts(self.word_kinds)
-            taken = off[1:] @ [*self.word_kinds[:2], self.second_words - sum(self.word_kinds[:2])]
-            lower = (np.maximum(follows[:, 0] - off[np.minimum(follows[:, 0], 3)], 0) + taken * lower) / pairs
-
-        number, count = number[back], count[back]
-        previous, times = np.roll(number, 1), np.roll(count, 1)
-        off = discounts(self.pair_kinds)
-        taken = np.roll((follows[:, 1:] @ off[1:])[back], 1)
-        previous[starts], times[starts] = self.distinct, self.texts
-        taken[starts] = (self.follows(np.array([self.distinct]))[:, 1:] @ off[1:])[0]
-
-        both = (number >= 0) & (previous >= 0)
-        pair, pair_back = np.unique(pair_hashes(previous[both], number[both]), return_inverse=True)
-        seen = np.zeros(len(hashes), np.int64)
-        seen[both] = self.pairs.find(pair)[1][pair_back]
-        times = np.maximum(times, 1)
-        share = np.where(taken > 0, taken / times, 1)
-        upper = np.maximum(seen - off[np.minimum(seen, 3)], 0) / times
-        return count, np.log10(upper + share * lower[back])
+        number, count = (x[back] for x in self.words.find(word))
+        words = before(number, starts, len(self.runs), self.distinct)
+        p = np.full(len(hashes), 1 / (self.distinct + 1))
+        for runs, kinds in zip(self.runs, self.kinds):
+            off, own = discounts(kinds), words[-runs.length:]
+            seen = runs.find(own, ("count",))[0]
+            if runs.length == 1:
+                total, taken = kinds[5], off[1:] @ [*kinds[:2], kinds[4] - sum(kinds[:2])]
+            else:
+                total, *follow = self.runs[runs.length - 2].find(own[:-1], SUMS[1:])
+                taken = off[1:] @ follow
+            known = np.maximum(total, 1)
+            p = np.where(total > 0, (np.maximum(seen - off[np.minimum(seen, 3)], 0) + taken * p) / known, p)
+        return count, np.log10(p)
+
+
+def before(number: np.ndarray, starts: np.ndarray, order: int, start: int) -> list[np.ndarray]:
+    """The word numbers ``order - 1`` to 0 places before each token; ``start``
+    stands for places before a text."""
+    place = np.arange(len(number)) - np.repeat(starts, np.diff(starts, append=len(number)))
+    return [np.where(place >= back, np.roll(number, back), start) for back in range(order - 1, -1, -1)]
 
 
 def discounts(n: tuple[int, ...]) -> np.ndarray:
@@ -215,10 +261,6 @@ def discounts(n: tuple[int, ...]) -> np.ndarray:
     return out
 
 
-def follows_file(folder: str, block: int) -> str:
-    return os.path.join(folder, f"follows-{block:06d}")
-
-
 def _texts(batches: Iterator[pa.RecordBatch], max_bytes: int = COUNT_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows with their word hashes end to end and where each starts."""
     for batch in text_slices(batches, max_bytes):
@@ -231,111 +273,77 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
 
 
-def train(docs: DataFrame, text_col: str = "text") -> Model:
+def shorter(words: list[np.ndarray], count: np.ndarray, runs: Runs) -> pa.RecordBatch:
+    """What distinct runs with their counts add to the ``runs`` that are one
+    word shorter: to those they begin with, and to those they end with."""
+    zero, one = np.zeros_like(count), np.ones_like(count)
+    begin = [zero, count, *((count == k).astype(np.int64) for k in (1, 2)), (count > 2).astype(np.int64)]
+    both = [np.concatenate(pair) for pair in zip(words[:-1], words[1:])]
+    _, first, back = np.unique(run_hashes(both), return_index=True, return_inverse=True)
+    sums = [np.bincount(back, np.concatenate(pair)).astype(np.int64) for pair in zip(begin, [one, zero, zero, zero, zero])]
+    both = [w[first] for w in both]
+    return _batch(shard=runs.shard(both), **{f"w{i}": w for i, w in enumerate(both)}, **dict(zip(SUMS, sums)))
+
+
+def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
     """Count the texts and write the model to the shared folder."""
     spark = ready(docs)
     folder = local_path(fresh_location(spark, "ngram-model"))
     os.makedirs(folder, exist_ok=True)
     source = docs.select(F.col(text_col).cast("binary").alias("text"))
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def written(counts: DataFrame, name: str, shards: int, output: str) -> DataFrame:
-        """Sum ``n`` over equal rows of each shard and write its sorted arrays.
-        Returns what ``report_words`` or ``report_pairs`` say of each shard."""
-        arrays = SortedArrays(folder, name, ())
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, (*key, n) in by_shard(batches):
-                hashes, first, back = np.unique(pair_hashes(*key) if len(key) > 1 else key[0], return_index=True, return_inverse=True)
-                n = np.bincount(back, n).astype(np.int64)  # exact below 2**53
-                write_array(arrays.file(shard, "keys"), hashes)
-                write_array(arrays.file(shard, "counts"), n.astype(np.min_scalar_type(n.max())))
-                yield from (report_pairs if len(key) > 1 else report_words)(shard, *(k[first] for k in key), n)
-
-        return counts.repartitionById(shards, "shard").mapInArrow(run, output)
+    arrays = SortedArrays(folder, "words", ())
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, _ in _texts(batches):
             word, back = distinct_sorted(hashes)
-            n = np.bincount(back)
-            yield _batch(shard=shard_of(word, least).astype(np.int32), word=word, n=n)
+            yield _batch(shard=shard_of(word, least).astype(np.int32), word=word, n=np.bincount(back))
+
+    def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, (word, n) in by_shard(batches):
+            word, back = np.unique(word, return_inverse=True)
+            n = np.bincount(back, n).astype(np.int64)  # exact below 2**53
+            write_array(arrays.file(shard, "keys"), word)
+            write_array(arrays.file(shard, "counts"), n.astype(np.min_scalar_type(n.max())))
+            yield _batch(shard=np.array([shard], np.int32), size=np.array([len(n)]), n=np.array([n.sum()]))
 
     sizes, tokens = [0] * least, 0
-    for row in written(source.mapInArrow(count_words, "shard int, word long, n long"), "words", least, "shard int, size long, n long").collect():
+    counted = source.mapInArrow(count_words, "shard int, word long, n long").repartitionById(least, "shard")
+    for row in counted.mapInArrow(write_words, "shard int, size long, n long").collect():
         sizes[row.shard] = row.size
         tokens += row.n
     words = SortedArrays(folder, "words", tuple(sizes))
     distinct = sum(sizes)
-    shards = max(least, tokens // SHARD_TOKENS)
+    block, shards = -(-(distinct + 1) // least), max(least, tokens // SHARD_TOKENS)
+    runs = tuple(Runs(folder, k, least if k == 1 else shards, block) for k in range(1, order + 1))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, starts in _texts(batches):
             word, back = distinct_sorted(hashes)
-            number = words.find(word)[0][back]
-            previous = np.concatenate([[0], number[:-1]])
-            previous[starts] = distinct
-            key = pair_hashes(previous, number)
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            order = np.argsort(previous[first])  # rows that share a word lie together and compress
-            first, n = first[order], n[order]
-            yield _batch(shard=shard_of(key[first], shards).astype(np.int32), previous=previous[first], word=number[first], n=n)
-
-    pairs = source.mapInArrow(count_pairs, "shard int, previous long, word long, n long")
-    block = max(1, -(-(distinct + 1) // least))
-    follows = (written(pairs, "pairs", shards, FOLLOW_ROWS).groupBy("number")
-               .agg(*(F.sum(c).alias(c) for c in FOLLOW_COUNTS))
-               .select(F.floor(F.col("number") / block).cast("int").alias("shard"), "number", *FOLLOW_COUNTS))
-
-    def write_follows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for shard, (number, second, once, twice, more) in by_shard(batches):
-            if shard < 0:
-                found += [(-1, -1 - i, size) for i, size in zip(number, second)]
-                found += [(0, 2, once.sum()), (0, 3, twice.sum())]
-                continue
-            rows = np.zeros((block, 4), np.int32)
-            rows[number % block] = np.stack([second, once, twice, more], 1)
-            write_array(follows_file(folder, shard), rows)
-            found += [(0, 0, once.sum()), (0, 1, twice.sum())]
-            found += [(1, i - 1, (second == i).sum()) for i in range(1, 5)] + [(1, 4, (second > 0).sum())]
-        if found:
-            kind, at, total = np.array(found, np.int64).T
-            yield _batch(kind=kind, at=at, total=total)
-
-    pair_sizes, totals = [0] * shards, np.zeros((2, 5), np.int64)
-    placed = follows.repartitionById(least + 1, F.pmod("shard", F.lit(least + 1))).sortWithinPartitions("shard")
-    summary = placed.mapInArrow(write_follows, "kind long, at long, total long").groupBy("kind", "at").agg(F.sum("total"))
-    for kind, at, total in summary.collect():
-        if kind < 0:
-            pair_sizes[at] = total
-        else:
-            totals[kind, at] = total
-    end = int(words.find(np.array([END]))[1][0]) if tokens else 0
-    pair_kinds, word_kinds = totals[:, :4].tolist()
-    return Model(words, SortedArrays(folder, "pairs", tuple(pair_sizes)), end, tokens, block,
-                 tuple(pair_kinds), tuple(word_kinds), int(totals[1, 4]))
+            own = before(words.find(word)[0][back], starts, order, distinct)
+            _, first, n = np.unique(run_hashes(own), return_index=True, return_counts=True)
+            first, n = first[(by := np.lexsort([w[first] for w in own]))], n[by]  # alike rows lie together and compress
+            own = [w[first] for w in own]
+            yield _batch(shard=runs[-1].shard(own), **{f"w{i}": w for i, w in enumerate(own)}, count=n)
 
+    def write_runs(own: Runs):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, columns in by_shard(batches):
+                held, sums = columns[:own.length], columns[own.length:]
+                keys, first, back = np.unique(run_hashes(held), return_index=True, return_inverse=True)
+                sums = [np.bincount(back, x).astype(np.int64) for x in sums]
+                own.write(shard, keys, sums)
+                if own.length > 1 and (real := sums[0] > 0).any():
+                    yield shorter([w[first][real] for w in held], sums[0][real], runs[own.length - 2])
 
-FOLLOW_COUNTS = ("second", "once", "twice", "more")
-FOLLOW_ROWS = "number long, " + ", ".join(f"{c} long" for c in FOLLOW_COUNTS)
-
-
-def report_words(shard: int, word: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The shard's size and the tokens it counts."""
-    yield _batch(shard=np.array([shard], np.int32), size=np.array([len(n)]), n=np.array([n.sum()]))
-
+        return run
 
-def report_pairs(shard: int, previous: np.ndarray, word: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """What one shard of pairs adds to the follow counts of its words.  The row
-    of number ``-1 - shard`` has the shard's size and how many of its pairs were
-    seen three and four times."""
-    number, back = np.unique(np.concatenate([previous, word]), return_inverse=True)
-    first, second = back[:len(previous)], back[len(previous):]
-    times = lambda who: np.bincount(who, minlength=len(number))
-    columns = [times(second), times(first[n == 1]), times(first[n == 2]), times(first[n > 2])]
-    yield _batch(number=number, **dict(zip(FOLLOW_COUNTS, columns)))
-    totals = (len(n), np.count_nonzero(n == 3), np.count_nonzero(n == 4), 0)
-    yield _batch(number=np.array([-1 - shard]), **{c: np.array([x]) for c, x in zip(FOLLOW_COUNTS, totals)})
+    rows = lambda length, sums: ", ".join(["shard int", *(f"w{i} long" for i in range(length)), *(f"{c} long" for c in sums)])
+    found = source.mapInArrow(count_runs, rows(order, SUMS[:1]))
+    for own in reversed(runs):
+        found = found.repartitionById(own.shards, "shard").mapInArrow(write_runs(own), rows(max(1, own.length - 1), SUMS))
+    found.count()
+    return Model(words, runs, tokens, tuple(r.kinds() for r in runs))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -367,10 +375,10 @@ def held_out(id_col: str = "doc_id", folds: int = HELD_OUT[0], fold: int = HELD_
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
 
 
-def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_documents(spark: SparkSession, tables_dir: str, order: int = ORDER) -> DataFrame:
     """Train on six of seven folds of the documents and score all of them."""
     docs = load(spark, tables_dir, "documents")
-    model = train(docs.where(~held_out()))
+    model = train(docs.where(~held_out()), order=order)
     return score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "perplexity")

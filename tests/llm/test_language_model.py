@@ -15,36 +15,41 @@ def tokens(text):
     return (text or "").lower().split() + ["</s>"]
 
 
-def test_scores_equal_the_formula(spark):
-    model = ngram_lm.train(documents(spark, TEXTS))
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_the_formula(spark, order):
+    model = ngram_lm.train(documents(spark, TEXTS).repartition(3), order=order)
     held = [tokens(t) for t in TEXTS]
-    count = Counter(w for t in held for w in t)
-    pairs = Counter(p for t in held for p in zip(["<s>", *t], t))
-    second = Counter(b for _, b in pairs)
-    kinds = lambda c: tuple(sum(v == k for v in c.values()) for k in range(1, 5))
-    assert (model.tokens, model.distinct, model.pair_kinds, model.word_kinds) == (sum(count.values()), len(count), kinds(pairs), kinds(second))
-    off_pair, off_word = ngram_lm.discounts(kinds(pairs)), ngram_lm.discounts(kinds(second))
-    times = count | {"<s>": len(held)}
-
-    def lower(w):
-        spread = sum(off_word[min(n, 3)] for n in second.values()) / len(pairs)
-        return max(second[w] - off_word[min(second[w], 3)], 0) / len(pairs) + spread / (len(count) + 1)
-
-    def probability(before, w):
-        if not times.get(before):
-            return lower(w)
-        spread = sum(off_pair[min(n, 3)] for (a, _), n in pairs.items() if a == before) / times[before] or 1
-        return max(pairs[before, w] - off_pair[min(pairs[before, w], 3)], 0) / times[before] + spread * lower(w)
-
-    for before in ("a", "<s>", "never seen"):
-        assert sum(probability(before, w) for w in [*count, "unknown"]) == pytest.approx(1)
-    asked = [*TEXTS, "new words a b", "b zz a", "a " * 2000]
+    words = Counter(w for t in held for w in t)
+    marked = lambda t: ["<s>"] * (order - 1) + t
+    runs = lambda t: [tuple(marked(t)[i:i + order]) for i in range(len(t))]
+    counts = {order: Counter(r for t in held for r in runs(t))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(r[1:] for r in counts[k + 1])
+    kinds = {k: tuple(sum(n == i for n in c.values()) for i in range(1, 5)) for k, c in counts.items()}
+    assert (model.tokens, model.distinct) == (sum(words.values()), len(words))
+    assert [k[:4] for k in model.kinds] == [kinds[k] for k in sorted(kinds)]
+    off = {k: ngram_lm.discounts(kinds[k]) for k in kinds}
+
+    def probability(run):
+        k = len(run)
+        if not k:
+            return 1 / (len(words) + 1)
+        after = [n for r, n in counts[k].items() if r[:-1] == run[:-1]]
+        if not after:
+            return probability(run[1:])
+        seen = counts[k][run]
+        return (max(seen - off[k][min(seen, 3)], 0) + sum(off[k][min(n, 3)] for n in after) * probability(run[1:])) / sum(after)
+
+    for context in (("a",), ("<s>",), ("a", "b"), ("never seen", "b"), ("b", "c", "d")):
+        if len(context) < order:
+            assert sum(probability((*context, w)) for w in [*words, "unknown"]) == pytest.approx(1)
+    asked = [*TEXTS, "new words a b", "b zz a", "a b zz c d e", "a " * 500]
     got = {r.doc_id: r for r in ngram_lm.score(documents(spark, asked), model).collect()}
     for i, text in enumerate(asked):
         t = tokens(text)
-        assert got[i].score == pytest.approx(sum(math.log10(probability(a, w)) for a, w in zip(["<s>", *t], t)))
-        assert got[i].base_score == pytest.approx(sum(math.log10((count[w] + 1) / (model.tokens + len(count) + 1)) for w in t))
-        assert (got[i].n_tokens, got[i].n_known) == (len(t), sum(w in count for w in t))
+        assert got[i].score == pytest.approx(sum(math.log10(probability(r)) for r in runs(t)))
+        assert got[i].base_score == pytest.approx(sum(math.log10((words[w] + 1) / (model.tokens + len(words) + 1)) for w in t))
+        assert (got[i].n_tokens, got[i].n_known) == (len(t), sum(w in words for w in t))
 
 
 def test_without_training_texts(spark):
