@@ -43,8 +43,8 @@ BLOCK_POSTINGS = 400_000
 FAN_IN = 256
 #: Cells of the matrix of terms and sources that a task compares at a time.
 CELLS = 1_000_000
-RUNS = pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("terms", pa.list_(pa.binary())), ("sources", pa.list_(pa.string())),
-                  ("counts", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64()))])
+RUNS = pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("terms", pa.list_(pa.binary())), ("docs", pa.list_(pa.int64())),
+                  ("sizes", pa.list_(pa.int32())), ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
 def terms(text: bytes | None) -> list[bytes]:
@@ -52,24 +52,46 @@ def terms(text: bytes | None) -> list[bytes]:
 
 
 def block_runs(counts: dict, docs: dict, shards: int) -> Iterator[pa.RecordBatch]:
-    """A block's postings by language, one run for each shard, in order of terms."""
-    for lang in sorted({lang for lang, _ in counts}):
-        postings = sorted(
-            (crc32(term) % shards, term, source, n, docs[lang, source][term])
-            for (of, source), found in counts.items() if of == lang for term, n in found.items())
-        if not postings:
-            continue
-        shard, *columns = zip(*postings)
-        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
-        lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(c, f.type.value_type)) for c, f in zip(columns, list(RUNS)[2:])]
-        yield pa.RecordBatch.from_arrays([pa.array([shard[i] for i in cuts[:-1]], pa.int32()), pa.array([lang] * (len(cuts) - 1)), *lists], schema=RUNS)
-
-
-def merged(runs: list) -> Iterator[tuple]:
-    """Postings of sorted runs in order, those of one term and source added up."""
-    for (term, source), same in groupby(heapq.merge(*runs), itemgetter(0, 1)):
-        counts, docs = zip(*((n, d) for _, _, n, d in same))
-        yield term, source, sum(counts), sum(docs)
+    """A block's postings by language, one run for each shard, in order of terms.
+
+    ``sizes`` says how many of the run's ``sources`` and ``counts`` belong to each term."""
+    for lang, spread in docs.items():
+        postings: dict = {term: ([], []) for term in spread}
+        for (of, source), found in counts.items():
+            if of == lang:
+                for term, n in found.items():
+                    sources, numbers = postings[term]
+                    sources.append(source)
+                    numbers.append(n)
+        runs: list = [[] for _ in range(shards)]
+        for term in sorted(postings):
+            runs[crc32(term) % shards].append(term)
+        out = [{"shard": shard, "lang": lang, "terms": run, "docs": [spread[t] for t in run], "sizes": [len(postings[t][0]) for t in run],
+                "sources": [s for t in run for s in postings[t][0]], "counts": [n for t in run for n in postings[t][1]]}
+               for shard, run in enumerate(runs) if run]
+        yield pa.RecordBatch.from_pylist(out, RUNS)
+
+
+def postings(found: list, docs: list, sizes: list, sources: list, counts: list) -> Iterator[tuple]:
+    """Each term of a run with its documents, sources and counts."""
+    at = 0
+    for term, n, size in zip(found, docs, sizes):
+        yield term, n, sources[at:at + size], counts[at:at + size]
+        at += size
+
+
+def merged(runs: list, least_docs: int = 0) -> Iterator[tuple]:
+    """The postings of sorted runs in order, added up for each term that has
+    enough documents."""
+    for term, same in groupby(heapq.merge(*runs), itemgetter(0)):
+        parts = list(same)
+        docs = sum(part[1] for part in parts)
+        if docs >= least_docs:
+            total: dict = {}
+            for _, _, sources, counts in parts:
+                for source, n in zip(sources, counts):
+                    total[source] = total.get(source, 0) + n
+            yield term, docs, list(total), list(total.values())
 
 
 def term_frequencies(docs: DataFrame, least_docs: int = LEAST_DOCS, block_postings: int = BLOCK_POSTINGS) -> DataFrame:
@@ -78,33 +100,30 @@ def term_frequencies(docs: DataFrame, least_docs: int = LEAST_DOCS, block_postin
     shards = int(ready(docs).conf.get("spark.sql.shuffle.partitions"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, within = defaultdict(Counter), defaultdict(Counter)
+        counts, spread = defaultdict(Counter), defaultdict(Counter)
         for batch in text_slices(batches, 1_000_000):
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
                 found = terms(text)
                 counts[lang, source].update(found)
-                within[lang, source].update(set(found))
+                spread[lang].update(set(found))
             if sum(map(len, counts.values())) >= block_postings:
-                yield from block_runs(counts, within, shards)
-                counts, within = defaultdict(Counter), defaultdict(Counter)
-        yield from block_runs(counts, within, shards)
+                yield from block_runs(counts, spread, shards)
+                counts, spread = defaultdict(Counter), defaultdict(Counter)
+        yield from block_runs(counts, spread, shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for i in range(len(batch)) for row in zip(*(c.to_pylist() for c in batch.slice(i, 1).columns)))
         for (_, lang), same in groupby(rows, itemgetter(0, 1)):
             runs: list = []
             for _, _, *columns in same:
-                runs.append(list(zip(*columns)))
+                runs.append(postings(*columns))
                 if len(runs) == FAN_IN:
                     runs = [list(merged(runs))]
-            kept: list = []
-            for term, found in groupby(merged(runs), itemgetter(0)):
-                _, sources, n, d = zip(*found)
-                if sum(d) >= least_docs:
-                    kept.append({"lang": lang, "term": term.decode(), "sources": sources, "counts": n})
+            kept = [{"lang": lang, "term": term.decode(), "sources": sources, "counts": counts}
+                    for term, _, sources, counts in merged(runs, least_docs)]
             yield pa.RecordBatch.from_pylist(kept, FREQUENCIES)
 
-    runs = texts(docs).mapInArrow(index, "shard int, lang string, terms array<binary>, sources array<string>, counts array<long>, docs array<long>")
+    runs = texts(docs).mapInArrow(index, "shard int, lang string, terms array<binary>, docs array<long>, sizes array<int>, sources array<string>, counts array<long>")
     return runs.repartition(shards, "shard").sortWithinPartitions("shard", "lang").mapInArrow(
         merge, "lang string, term string, sources array<string>, counts array<long>")
 
