@@ -97,3 +97,45 @@ def backtest(bars: DataFrame, horizon: int = 5, min_closes: int = 60, window: in
     error = lambda guess: F.avg(F.abs(F.col(guess) - F.col("actual")) / F.col("actual"))
     return forecasts.filter("actual IS NOT NULL").groupBy("origin", "step").agg(
         F.count("*").alias("forecasts"), error("predicted").alias("mape"), error("last").alias("naive_mape"))
+
+
+def forecast_ranges(bars: DataFrame, horizon: int = 5, min_closes: int = 60, window: int = 60, damping: float = DAMPING,
+                    coverage: float = 0.9, past: int = 250) -> DataFrame:
+    """Forecasts made on the last market day of every month, each with a range
+    that should hold the later close with probability ``coverage``.
+
+    A range is as wide as the code's own forecasts, of as many days ahead, have
+    lately missed: of the last ``past`` misses known by then, in logarithms, it
+    takes the one that a share of ``coverage`` doesn't exceed.  Calm stocks so get
+    narrow ranges and wild ones wide ranges, and no later close is looked at.
+
+    A code's closes are one array, of about 250 entries a year."""
+    closes = with_day(dedupe_store(bars)).filter("close > 0").select("code", "day", "close")
+    month = lambda day: F.trunc(day, "month")
+    origins = closes.groupBy(month("day").alias("month")).agg(F.max("day").alias("origin"))
+    by_day = Window.partitionBy("code").orderBy("day")
+    trailing = by_day.rowsBetween(1 - window, 0)
+    drift = F.log(F.col("close") / F.first("close").over(trailing)) / F.greatest(F.count("*").over(trailing) - 1, F.lit(1))
+    series = closes.withColumn("drift", drift).groupBy("code").agg(
+        F.sort_array(F.collect_list(F.struct("day", F.log("close").alias("log"), "drift", "close"))).alias("c"))
+    last = origins.agg(F.max("month")).first()[0]
+    months = F.explode(F.sequence(month(F.col("c")[0]["day"]), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    known = series.select("code", "c", months).join(origins, "month").select(
+        "code", "origin", F.filter("c", lambda x: x["day"] <= F.col("origin")).alias("c")).filter(F.size("c") >= min_closes)
+
+    step, n = F.col("step"), F.size("c")
+    made = known.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+
+    def miss(i):
+        """By how much the forecast from the i-th close missed the one ``step`` closes on."""
+        then, now = F.element_at("c", i), F.element_at("c", (i + step).cast("int"))
+        return F.abs(now["log"] - then["log"] - damping * step * then["drift"])
+
+    misses = F.sort_array(F.transform(F.sequence(F.greatest(F.lit(1), n - step - past + 1), n - step), miss))
+    made = made.withColumn("misses", misses)
+    place = F.least(F.size("misses"), F.ceil((F.size("misses") + 1) * F.lit(coverage)).cast("int"))
+    latest = F.element_at("c", -1)
+    made = made.select("origin", "code", step.cast("int").alias("step"), nth_weekday_after(F.col("origin"), step).alias("day"),
+                       (latest["close"] * F.exp(damping * step * latest["drift"])).alias("predicted_close"), F.element_at("misses", place).alias("width"))
+    return made.select("origin", "code", "step", "day", "predicted_close", (F.col("predicted_close") * F.exp(-F.col("width"))).alias("low"),
+                       (F.col("predicted_close") * F.exp("width")).alias("high"))

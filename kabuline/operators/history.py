@@ -18,6 +18,21 @@ from kabuline.settings import EXCHANGE_TZ, EXCLUSION_WORDS, SYMBOL_SUFFIX
 SOURCES = ("provider", "stored", "trades")
 
 
+#: Of several bars for a day the largest of these is the latest word.
+LATEST = ("run_id", "requested_at", "fetch_id", "pos", "volume", "close", "open", "high", "low")
+
+
+def completed_landings(responses: DataFrame, stored: DataFrame, tz: str = EXCHANGE_TZ, suffix: str = SYMBOL_SUFFIX) -> DataFrame:
+    """Bars of finished days from usable provider responses and the stored
+    table, with their ``source`` and what ``LATEST`` orders them by."""
+    fetched = with_usability(responses.filter(F.endswith("symbol", F.lit(suffix)))).filter("usable")
+    provider = with_local_time(explode_payload(fetched.select("fetch_id", "run_id", "symbol", "requested_at", "payload")), tz).select(
+        F.lit("provider").alias("source"), strip_suffix("symbol", suffix).alias("code"), "datetime", "day",
+        *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in PRICE_FIELDS], "run_id", "requested_at", "fetch_id", "pos")
+    both = provider.unionByName(with_day(stored).withColumn("source", F.lit("stored")), allowMissingColumns=True)
+    return completed_bars(both).drop("datetime")
+
+
 def complete_price_history(responses: DataFrame, stored: DataFrame, trade_bars: DataFrame, tz: str = EXCHANGE_TZ,
                            suffix: str = SYMBOL_SUFFIX) -> DataFrame:
     """One bar per code and day, taken whole from the first of ``SOURCES`` that
@@ -28,21 +43,40 @@ def complete_price_history(responses: DataFrame, stored: DataFrame, trade_bars:
     All candidates meet in one grouped aggregation, so repeats collapse before
     the shuffle and payload arrays are never moved.
     """
-    fetched = with_usability(responses.filter(F.endswith("symbol", F.lit(suffix)))).filter("usable")
-    provider = with_local_time(explode_payload(fetched.select("fetch_id", "run_id", "symbol", "requested_at", "payload")), tz).select(
-        F.lit("provider").alias("source"), strip_suffix("symbol", suffix).alias("code"), "datetime", "day",
-        *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in PRICE_FIELDS], "run_id", "requested_at", "fetch_id", "pos")
-    both = provider.unionByName(with_day(stored).withColumn("source", F.lit("stored")), allowMissingColumns=True)
-    bars = completed_bars(both).drop("datetime").unionByName(
+    bars = completed_landings(responses, stored, tz, suffix).unionByName(
         trade_bars.select(F.lit("trades").alias("source"), "code", "day", *PRICE_FIELDS), allowMissingColumns=True)
-
-    latest = F.struct("run_id", "requested_at", "fetch_id", "pos", "volume", "close", "open", "high", "low")
     bar = F.struct(*PRICE_FIELDS, "source")
-    chosen = bars.groupBy("code", "day").agg(*[F.max_by(bar, F.when(F.col("source") == s, latest)).alias(s) for s in SOURCES])
+    chosen = bars.groupBy("code", "day").agg(*[F.max_by(bar, F.when(F.col("source") == s, F.struct(*LATEST))).alias(s) for s in SOURCES])
     first = F.coalesce(*[F.when(F.col(f"{s}.close").isNotNull(), F.col(s)) for s in SOURCES], *SOURCES)
     return chosen.select("code", "day", first.alias("bar")).select("code", "day", "bar.*")
 
 
+def split_adjusted_history(responses: DataFrame, stored: DataFrame, tz: str = EXCHANGE_TZ, suffix: str = SYMBOL_SUFFIX) -> DataFrame:
+    """One completed bar per code and day, in shares as the code's newest landing
+    counts them.
+
+    The stored table is the oldest landing, each provider run a further one.  A
+    split between two of a code's landings shows in the days that both have: the
+    median ratio of their closes.  A bar comes from the newest landing that has
+    the day, times the ratios from there on (``factor``).  Landings of a code are
+    few, so only their ratios meet in a window."""
+    bars = completed_landings(responses, stored, tz, suffix).groupBy("code", "day", F.coalesce("run_id", F.lit(-1)).alias("landing")).agg(
+        F.max_by(F.struct(*PRICE_FIELDS), F.struct(*LATEST)).alias("bar"))
+    by_landing = Window.partitionBy("code").orderBy("landing")
+    landings = bars.select("code", "landing").distinct().withColumn("next", F.lead("landing").over(by_landing))
+    closes = bars.filter("bar.close > 0 AND bar.close < double('infinity')").select("code", "day", "landing", F.col("bar.close").alias("close"))
+    newer = closes.select("code", "day", F.col("landing").alias("next"), F.col("close").alias("later"))
+    ratios = closes.join(landings, ["code", "landing"]).join(newer, ["code", "day", "next"]).groupBy("code", "landing").agg(
+        F.median(F.col("later") / F.col("close")).alias("ratio"))
+    onwards = by_landing.rowsBetween(0, Window.unboundedFollowing)
+    factors = landings.join(ratios, ["code", "landing"], "left").select(
+        "code", "landing", F.product(F.coalesce("ratio", F.lit(1.0))).over(onwards).alias("factor"))
+    newest = bars.groupBy("code", "day").agg(F.max("landing").alias("landing"), F.max_by("bar", "landing").alias("bar"))
+    scaled = [(F.col(f"bar.{c}") * F.col("factor")).alias(c) for c in ("open", "high", "low", "close")]
+    return newest.join(factors, ["code", "landing"]).select(
+        "code", "day", *scaled, (F.col("bar.volume") / F.col("factor")).alias("volume"), "factor")
+
+
 def stock_screen(bars: DataFrame, rows: DataFrame, words: Sequence[str] = EXCLUSION_WORDS) -> DataFrame:
     """Each stored stock on the day of its latest close: return, averages,
     volatility and 52-week range of that day, its worst fall ever, and how the

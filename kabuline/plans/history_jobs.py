@@ -26,6 +26,11 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, horizon: int = 5) ->
     return forecast.backtest(bar_store(spark, tables_dir), horizon)
 
 
+def forecast_ranges(spark: SparkSession, tables_dir: str, horizon: int = 5, coverage: float = 0.9) -> DataFrame:
+    """Month-end forecasts with the range that should hold the later close."""
+    return forecast.forecast_ranges(bar_store(spark, tables_dir), horizon, coverage=coverage)
+
+
 def similar_stocks(spark: SparkSession, tables_dir: str, k: int = 10, least_days: int = 250) -> DataFrame:
     """For each stored stock, those whose daily returns moved most alike."""
     return similar.similar_stocks(store.daily_returns(bar_store(spark, tables_dir)), k, least_days)

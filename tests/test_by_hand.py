@@ -8,8 +8,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from kabuline.operators import history, store as S, ticks as K
+from kabuline.operators import forecast, history, store as S, ticks as K
 from kabuline.plans.file_ingest import ingest_files
 from kabuline.schemas import LISTING_ROWS, PRICE_RESPONSES, STOCKS
 from kabuline.sources import stocks_table
@@ -136,3 +137,35 @@ def test_runs_that_land_in_parts_end_as_if_landed_at_once(spark):
     location = stocks_table.table_location(spark, names[0])
     assert land(3, [], [again])[0] == {1: (False, True), 2: (False, True)}
     assert stocks_table.table_location(spark, names[0]) == location
+
+
+def test_splits_between_landings_are_undone(spark):
+    # Made up for the test: one share became two between the first and the second run, and two became six before the third.
+    runs = [(1, ["2024-01-05", "2024-01-08"], [60.0, 66.0]), (2, ["2024-01-08", "2024-01-09"], [33.0, 36.0]), (3, ["2024-01-09", "2024-01-10"], [12.0, 13.0])]
+    rows = [response(n, n, "1301.T", dt.datetime(2024, 1, 10 + n, tzinfo=dt.timezone.utc), days, closes) for n, days, closes in runs]
+    held = stored(spark, [("1301", "2024-01-04T09:00", 54, 54, 54, 54, 54), ("1301", "2024-01-05T09:00", 60, 60, 60, 60, 60), ("9999", "2024-01-04T09:00", 7, 7, 7, 7, 7)])
+    got = history.split_adjusted_history(spark.createDataFrame(rows, PRICE_RESPONSES), held).collect()
+    assert {(r.code, r.day.isoformat()): (round(r.close, 9), round(r.factor, 9)) for r in got} == {
+        ("1301", "2024-01-04"): (9.0, 0.166666667), ("1301", "2024-01-05"): (10.0, 0.166666667), ("1301", "2024-01-08"): (11.0, 0.333333333),
+        ("1301", "2024-01-09"): (12.0, 1.0), ("1301", "2024-01-10"): (13.0, 1.0), ("9999", "2024-01-04"): (7.0, 1.0)}
+    assert [round(r.volume) for r in got if r.day == D("2024-01-04") and r.code == "1301"] == [324]
+
+
+def test_forecast_ranges_hold_nine_of_ten_closes(spark, data_dir):
+    held = spark.read.parquet(f"{data_dir}/sf0.01/bar_store.parquet")
+    rows = {(r.origin, r.code, r.step): r for r in forecast.forecast_ranges(held).collect()}
+    closes = {(r.code, r.day): r.close for r in S.with_day(S.dedupe_store(held)).where("close > 0").collect()}
+    spread = {r.code: r.sd for r in S.daily_returns(held).groupBy("code").agg(F.stddev("ret").alias("sd")).collect()}
+    middle = sorted(spread.values())[len(spread) // 2]
+    hits = [(spread[r.code] < middle, r.low <= closes[r.code, r.day] <= r.high) for r in rows.values() if (r.code, r.day) in closes]
+    share = lambda found: sum(found) / len(found)
+    assert 0.86 <= share([hit for _, hit in hits]) <= 0.94
+    assert all(0.84 <= share([hit for calm, hit in hits if calm == half]) <= 0.96 for half in (True, False))
+    assert all(0 < r.low <= r.predicted_close <= r.high < math.inf for r in rows.values())
+
+    origin = sorted({o for o, _, _ in rows})[20]
+    plain = {(r.code, r.step): (r.day, round(r.predicted_close, 6)) for r in forecast.forecast_closes(held, origin).collect()}
+    assert plain == {(c, n): (r.day, round(r.predicted_close, 6)) for (o, c, n), r in rows.items() if o == origin}
+    later = held.withColumn("close", F.when(F.to_date("datetime") > F.lit(origin), F.col("close") * 7).otherwise(F.col("close")))
+    changed = {(r.origin, r.code, r.step): r for r in forecast.forecast_ranges(later).where(F.col("origin") <= F.lit(origin)).collect()}
+    assert changed == {k: r for k, r in rows.items() if k[0] <= origin}
