@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabuline.functions.text import contains_any, strip_suffix
-from kabuline.operators.listings import listing_history
+from kabuline.operators.listings import attach_listing_asof, listing_history
 from kabuline.operators.responses import PRICE_FIELDS, completed_bars, explode_payload, with_local_time, with_usability
 from kabuline.operators.store import dedupe_store, with_day
 from kabuline.settings import EXCHANGE_TZ, EXCLUSION_WORDS, SYMBOL_SUFFIX
@@ -116,3 +116,17 @@ def stock_screen(bars: DataFrame, rows: DataFrame, words: Sequence[str] = EXCLUS
         "code", "name", "market", "sector33", (~contains_any("market", words)).alias("eligible"))
     return screened.join(listed, "code", "left").select(
         "code", "name", "market", "sector33", "eligible", "day", "close", "ret", "ma25", "ma75", "vol20", "high52", "low52", "max_drawdown")
+
+
+def segment_index(bars: DataFrame, rows: DataFrame) -> DataFrame:
+    """The mean daily return of each market segment and the index it makes, from
+    100 on.  A stock counts in the segment that its listing in force names, so
+    those delisted since count while they traded; without a listing it counts
+    nowhere.  ``bars`` has one row per code and day."""
+    traded = bars.filter("close > 0 AND close < double('infinity')")
+    before = F.lag("close").over(Window.partitionBy("code").orderBy("day"))
+    returns = traded.select("code", "day", (F.col("close") / before - 1).alias("ret")).filter("ret IS NOT NULL")
+    days = attach_listing_asof(returns, rows).filter("list_date IS NOT NULL").groupBy("market", "day").agg(
+        F.count("*").alias("codes"), F.avg("ret").alias("day_return"))
+    so_far = Window.partitionBy("market").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("market", "day", "codes", "day_return", (100 * F.product(1 + F.col("day_return")).over(so_far)).alias("index_value"))

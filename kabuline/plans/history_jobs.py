@@ -31,6 +31,11 @@ def forecast_ranges(spark: SparkSession, tables_dir: str, horizon: int = 5, cove
     return forecast.forecast_ranges(bar_store(spark, tables_dir), horizon, coverage=coverage)
 
 
+def segment_index(spark: SparkSession, tables_dir: str, valid_table: str | None = None) -> DataFrame:
+    """Daily equal-weight index of each market segment."""
+    return history.segment_index(complete_price_history(spark, tables_dir, valid_table), listing_rows(spark, tables_dir))
+
+
 def similar_stocks(spark: SparkSession, tables_dir: str, k: int = 10, least_days: int = 250) -> DataFrame:
     """For each stored stock, those whose daily returns moved most alike."""
     return similar.similar_stocks(store.daily_returns(bar_store(spark, tables_dir)), k, least_days)
@@ -98,3 +103,16 @@ p AS (
 SELECT code, CAST(row_number() OVER (PARTITION BY code ORDER BY corr DESC, peer) AS INT) AS rank, peer, corr, days
 FROM p QUALIFY rank <= 10
 """
+
+SEGMENT_INDEX_SQL = f"""
+WITH h AS (SELECT code, day, close FROM ({COMPLETE_PRICE_HISTORY_SQL}) WHERE close > 0 AND isfinite(close)),
+r AS (SELECT code, day, close / lag(close) OVER (PARTITION BY code ORDER BY day) - 1 AS ret FROM h QUALIFY ret IS NOT NULL),
+l AS (
+  SELECT cells[2] AS code, strptime(cells[1], '%Y%m%d')::DATE AS list_date, cells[4] AS market, book, row_no
+  FROM listing_rows WHERE sheet = 'Sheet1' AND row_no >= 2 AND cells[2] IS NOT NULL),
+m AS (
+  SELECT r.*, market FROM r JOIN l ON l.code = r.code AND list_date <= day
+  QUALIFY row_number() OVER (PARTITION BY r.code, day ORDER BY list_date DESC, book, row_no) = 1),
+d AS (SELECT market, day, count(*) AS codes, avg(ret) AS day_return FROM m GROUP BY market, day)
+SELECT market, day, codes, day_return, 100 * product(1 + day_return) OVER (PARTITION BY market ORDER BY day) AS index_value FROM d
+"""

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from kabuline.functions.text import strip_suffix, with_suffix
 from kabuline.operators import listings as L
 from kabuline.operators import responses as R
+from kabuline.operators.requests import lacking_days
 from kabuline.plans import ingest as I
 from kabuline.plans.defaults import AS_OF, LOOKBACK_AS_OF, MONTH, RUN_ID
 from kabuline.settings import EXCHANGE_TZ, EXCLUSION_WORDS, LOOKBACK_YEARS, SYMBOL_SUFFIX
 from kabuline.sources import stocks_table
-from kabuline.sources.tables import listing_rows, price_responses
+from kabuline.sources.tables import bar_store, listing_rows, price_responses
 from kabuline.workspace import fresh_location, unique_name
 
 
@@ -112,6 +113,13 @@ def bars_with_segment(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID
     )
 
 
+def next_run_requests(spark: SparkSession, tables_dir: str, month: str = MONTH, as_of: str | _dt.date = AS_OF,
+                      years: int = LOOKBACK_YEARS) -> DataFrame:
+    """The days that the codes eligible in one list still lack."""
+    codes = L.distinct_eligible_codes(listing_rows(spark, tables_dir), month)
+    return lacking_days(codes, price_responses(spark, tables_dir), bar_store(spark, tables_dir), R.as_date(as_of), years)
+
+
 def payload_quarantine(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the responses whose payload cannot yield bars, with the reason."""
     bad = R.payload_quarantine(price_responses(spark, tables_dir))
@@ -362,3 +370,19 @@ FROM lb WHERE CAST(datetime AS DATE) BETWEEN DATE '2025-12-30' - INTERVAL 3 YEAR
 USABLE_HISTORIES_SQL = _CLASSIFIED_SQL + "," + _ELIGIBLE_SQL + """
 SELECT code, symbol, fetch_id, lengths[1] AS bars FROM st WHERE status = 'ok'
 """
+
+NEXT_RUN_REQUESTS_SQL = _CLASSIFIED_SQL + """,
+codes AS (
+  SELECT DISTINCT cells[2] AS code FROM listing_rows
+  WHERE sheet = 'Sheet1' AND row_no >= 2 AND starts_with(book, 'listed_2025-12_') AND cells[2] IS NOT NULL
+    AND NOT coalesce(contains(cells[4], 'ETF・ETN') OR contains(cells[4], 'PRO Market'), false)),
+days AS (SELECT code, CAST(unnest(range(DATE '2022-12-30', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day FROM codes),
+spans AS (
+  SELECT symbol[1:len(symbol) - 2] AS code, CAST(d - to_years(period_years) AS DATE) AS first, d - 1 AS last
+  FROM (SELECT *, CAST(timezone('Asia/Tokyo', requested_at) AS DATE) AS d FROM k JOIN (SELECT DISTINCT fetch_id, period_years FROM price_responses) USING (fetch_id)
+        WHERE status = 'ok') WHERE suffix(symbol, '.T')
+  UNION ALL SELECT code, min(CAST(datetime AS DATE)), max(CAST(datetime AS DATE)) - 1 FROM bar_store GROUP BY code),
+lacking AS (SELECT * FROM days WHERE NOT EXISTS (FROM spans WHERE spans.code = days.code AND day BETWEEN first AND last))
+SELECT code, code || '.T' AS symbol, min(day) AS from_day, max(day) AS to_day
+FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY code ORDER BY day) AS INT) AS run FROM lacking) GROUP BY code, run
+"""

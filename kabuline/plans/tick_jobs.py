@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kabuline.functions.timecols import local_date, years_before
+from kabuline.functions.timecols import day_start_instant, years_before
 from kabuline.operators import listings as L
 from kabuline.operators import responses as R
 from kabuline.operators import ticks as K
@@ -19,9 +19,16 @@ from kabuline.sources.tables import listing_rows, price_responses, trade_ticks
 from kabuline.workspace import fresh_location, shared_dir, unique_name
 
 
-def checked_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated trades with their quarantine reason (null when valid)."""
-    deduped = K.dedupe_ticks(trade_ticks(spark, tables_dir))
+def checked_ticks(spark: SparkSession, tables_dir: str, days: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
+    """Deduplicated trades with their quarantine reason (null when valid).
+
+    ``days`` keeps the trades of these local days and those between.  All
+    deliveries of a trade carry its time, so the others needn't be read."""
+    ticks = trade_ticks(spark, tables_dir)
+    if days is not None:
+        first, after = (day_start_instant(F.lit(day), EXCHANGE_TZ, more) for day, more in zip(days, (0, 1)))
+        ticks = ticks.filter((F.col("traded_at") >= first) & (F.col("traded_at") < after))
+    deduped = K.dedupe_ticks(ticks)
     listed = L.listed_codes(listing_rows(spark, tables_dir))
     return K.with_quarantine_reason(deduped, listed)
 
@@ -50,11 +57,11 @@ def write_trade_tables(spark: SparkSession, tables_dir: str, root: str, valid_na
     """Deduplicate and validate the feed once, writing the valid trades and
     the quarantined trades (with their reason) as two tables under ``root``.
     Returns their names; pass the first as ``valid_table`` to the rollups."""
-    checked = stocks_table.save_table(checked_ticks(spark, tables_dir), unique_name("trades_checked"), root)
     valid_name = valid_name or unique_name("trades_valid")
     quarantine_name = quarantine_name or unique_name("trades_quarantine")
-    stocks_table.save_table(K.valid_ticks(checked), valid_name, root)
-    stocks_table.save_table(K.quarantined_ticks(checked), quarantine_name, root)
+    checked = checked_ticks(spark, tables_dir).withColumn("valid", F.col("reason").isNull())
+    stocks_table.save_split(checked, "valid", {
+        "true": (valid_name, K.TICK_COLUMNS), "false": (quarantine_name, ["trade_id", "code", "price", "qty", "reason"])}, root)
     return valid_name, quarantine_name
 
 
@@ -77,13 +84,12 @@ def eligible_tick_bars(spark: SparkSession, tables_dir: str, month: str = MONTH,
     """Trailing daily bars from trades for the codes eligible in one list.
 
     The code and date conditions are on the bar's grouping keys, so they are
-    applied to the trades before the rollup and only eligible trades in the
-    window are aggregated."""
+    applied to the trades before the rollup; the dates also limit what is read."""
     end = R.as_date(as_of)
-    valid = valid_trades(spark, tables_dir).withColumn("day", local_date("traded_at", EXCHANGE_TZ))
-    valid = valid.filter((F.col("day") >= years_before(F.lit(end), years)) & (F.col("day") <= F.lit(end)))
+    start = spark.range(1).select(years_before(F.lit(end), years)).first()[0]
+    valid = K.valid_ticks(checked_ticks(spark, tables_dir, (start, end)))
     codes = L.distinct_eligible_codes(listing_rows(spark, tables_dir), month)
-    eligible = valid.join(codes, "code", "left_semi").drop("day")
+    eligible = valid.join(codes, "code", "left_semi")
     return K.daily_bars(eligible, EXCHANGE_TZ)
 
 

@@ -247,3 +247,16 @@ def save_table(df: DataFrame, name: str, root: str) -> DataFrame:
     new_table(spark, name, root, df.schema)
     append(df, name, commit_id="initial")
     return read_table(spark, name)
+
+
+def save_split(df: DataFrame, by: str, tables: dict[str, tuple[str, list[str]]], root: str) -> None:
+    """Write ``df`` once, split by the values of ``by``, and create a table over
+    each part.  ``tables`` holds by value, as text, the table's name and columns."""
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/split-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(by).parquet(folder)
+    for value, (name, columns) in tables.items():
+        location = f"{folder}/{by}={value}"
+        if not path_exists(spark, location):
+            _touch(spark, f"{location}/_empty")
+        ensure_table(spark, name, location, df.select(*columns).schema)

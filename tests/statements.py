@@ -50,6 +50,8 @@ PAIRS = {
     "complete_price_history": (HJ.complete_price_history, HJ.COMPLETE_PRICE_HISTORY_SQL),
     "stock_screen": (HJ.stock_screen, HJ.STOCK_SCREEN_SQL),
     "forecast_backtest": (HJ.forecast_backtest, HJ.FORECAST_BACKTEST_SQL),
+    "segment_index": (HJ.segment_index, HJ.SEGMENT_INDEX_SQL),
+    "next_run_requests": (RJ.next_run_requests, RJ.NEXT_RUN_REQUESTS_SQL),
     "similar_stocks": (HJ.similar_stocks, HJ.SIMILAR_STOCKS_SQL),
     "volume_bars": (OJ.volume_bars, OJ.VOLUME_BARS_SQL),
     "trade_price_outliers": (OJ.trade_price_outliers, OJ.TRADE_PRICE_OUTLIERS_SQL),

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from kabuline.operators import forecast, history, store as S, ticks as K
+from kabuline.operators import forecast, history, requests, store as S, ticks as K
 from kabuline.plans.file_ingest import ingest_files
 from kabuline.schemas import LISTING_ROWS, PRICE_RESPONSES, STOCKS
 from kabuline.sources import stocks_table
@@ -169,3 +169,17 @@ def test_forecast_ranges_hold_nine_of_ten_closes(spark, data_dir):
     later = held.withColumn("close", F.when(F.to_date("datetime") > F.lit(origin), F.col("close") * 7).otherwise(F.col("close")))
     changed = {(r.origin, r.code, r.step): r for r in forecast.forecast_ranges(later).where(F.col("origin") <= F.lit(origin)).collect()}
     assert changed == {k: r for k, r in rows.items() if k[0] <= origin}
+
+
+def test_next_requests_ask_for_what_is_lacking(spark):
+    # Made up for the test.
+    day = lambda n: (dt.datetime(2024, 3, 1, 3, tzinfo=dt.timezone.utc) + dt.timedelta(days=n))
+    rows = [response(1, 1, "1301.T", day(0), ["2024-01-05"], [1.0]), response(2, 1, "1302.T", day(0), [], [], error="no data"),
+            response(3, 2, "1301.T", day(9), ["2024-01-05"], [1.0]), response(4, 2, "1303", day(9), ["2024-01-05"], [1.0])]
+    rows = [{**r, "period_years": 1} for r in rows]
+    held = stored(spark, [("1301", "2024-03-15T09:00", 1, 1, 1, 1, 1), ("1301", "2024-03-20T09:00", 1, 1, 1, 1, 1), ("1304", "2020-01-01T09:00", 1, 1, 1, 1, 1), ("1304", "2024-04-09T09:00", 1, 1, 1, 1, 1)])
+    codes = spark.createDataFrame([(c,) for c in ("1301", "1302", "1303", "1304")], "code string")
+    got = requests.lacking_days(codes, spark.createDataFrame(rows, PRICE_RESPONSES), held, D("2024-04-01"), 2)
+    assert {(r.code, r.symbol, r.from_day.isoformat(), r.to_day.isoformat()) for r in got.collect()} == {
+        ("1301", "1301.T", "2022-04-01", "2023-02-28"), ("1301", "1301.T", "2024-03-10", "2024-03-14"), ("1301", "1301.T", "2024-03-20", "2024-04-01"),
+        ("1302", "1302.T", "2022-04-01", "2024-04-01"), ("1303", "1303.T", "2022-04-01", "2024-04-01")}

@@ -24,3 +24,10 @@ def test_same_rows_with_one_or_many_partitions(spark, data_dir, job):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]
+
+
+def test_eligible_bars_read_only_their_days(spark, data_dir):
+    from kabuline.plans.tick_jobs import eligible_tick_bars
+
+    plan = eligible_tick_bars(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(traded_at" in plan
