@@ -5,9 +5,9 @@ longer than a window fills whole windows first.  What is left of it and the
 shorter documents are dealt to windows by multiway differencing (Karmarkar and
 Karp): the two partial partitions with the largest imbalance are merged again
 and again, largest sums of one on the smallest sums of the other, which ends in
-windows of nearly equal size.  A window beyond its capacity is cut and the
-excess moves to windows with room; if the group exceeds all of them, it gets
-one window more.
+windows of nearly equal size.  A group has one window more whenever its tokens exceed the
+capacity of the others, so what is cut off a window that is too full always finds
+room in another.
 
 Null and empty texts are documents of one closing token.  Repeated rows are
 packed each on its own.  An empty table gives an empty result.
