@@ -187,16 +187,24 @@ def _labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                                       pa.array([clean[x] for x in names], pa.int64())], names=["feature", "toxic", "clean"])
 
 
+def letter_counts(words: Iterable[str]) -> np.ndarray:
+    """How often each letter follows two others in the words, as ``trigrams``
+    has them, by place in a flat 28 x 28 x 28 table."""
+    codes = np.frombuffer("\0\0".join(["", *words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    codes = np.where(codes == 0, 0, np.where((codes >= 97) & (codes <= 122), codes - 96, 27))
+    a, b, c = codes[:-2], codes[1:-1], codes[2:]
+    within = (b > 0) | (c > 0)  # two marks in a row only part the words
+    return np.bincount((a * 28 + b)[within] * 28 + c[within], minlength=28 ** 3)
+
+
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each letter follows two others; a word counts once a slice of texts."""
-    counts = np.zeros((28, 28, 28), np.int64)
+    """A word counts once in a slice of texts."""
+    counts = np.zeros(28 ** 3, np.int64)
     for batch in text_slices(batches, 4_000_000):
-        words = {w for text in batch.column("text").to_pylist() for w in (text or "").lower().split()}
-        at = Counter(t for w in {w.strip(EDGES) for w in words} for t in trigrams(w))
-        for t, n in at.items():
-            counts[t] += n
+        words = set().union(*((text or "").lower().split() for text in batch.column("text").to_pylist()))
+        counts += letter_counts({w.strip(EDGES).replace("\0", "?") for w in words} - {""})
     at = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], names=["at", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["at", "n"])
 
 
 def evidence(toxic: float, clean: float, usual: float) -> float:
