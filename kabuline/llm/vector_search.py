@@ -8,7 +8,13 @@ bound reaches the kth exact score, which makes the result certain.
 
 Queries and vectors are dealt to blocks by a hash of their id, and each pair of
 blocks is one task's work, so memory is bounded and no vector is sent to every
-task.  Of equal vectors only the ``k + 1`` with the smallest ids can be among the
+task.  The blocks are scanned in passes, each over ``PASS_GROWTH`` times as many
+vectors as all passes before it.  A query takes along the kth best lower bound
+found so far, and a block reports only vectors that can still beat it.  So a
+query has about the same number of candidates in each pass, and the number of
+passes grows with the logarithm of the vectors.
+
+Of equal vectors only the ``k + 1`` with the smallest ids can be among the
 results of a query, so a vector that is repeated without end costs no more.
 
 Vectors that are null, or hold null or non-finite components, take no part.
@@ -31,6 +37,7 @@ SCALE = 64
 TOP = 20
 CELLS = 256
 VECTOR_BLOCK, QUERY_BLOCK = 2048, 1024
+PASS_GROWTH = 7
 
 
 def rounded(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = SCALE) -> DataFrame:
@@ -74,38 +81,74 @@ def bounds(queries: np.ndarray, cells: np.ndarray, low: np.ndarray, width: np.nd
     return middle - reach, middle + reach
 
 
+def kth_bound(least: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """By query (row) the kth greatest of ``least`` and its id, smaller ids first
+    among equals.  The columns are in the order of ``ids``.  Nothing is known
+    (minus infinity) with fewer than ``k`` columns."""
+    if len(ids) < k:
+        return np.full(len(least), -np.inf), np.full(len(least), np.iinfo(np.int64).max)
+    kth = np.partition(least, -k, 1)[:, -k]
+    wanted = k - (least > kth[:, None]).sum(1)
+    return kth, ids[(np.cumsum(least == kth[:, None], 1) >= wanted[:, None]).argmax(1)]
+
+
+def can_reach(most: np.ndarray, ids: np.ndarray, kth: np.ndarray, kth_id: np.ndarray) -> np.ndarray:
+    """Which vectors can still come before the kth best, ties to the smaller id."""
+    return (most > kth[:, None]) | ((most == kth[:, None]) & (ids <= kth_id[:, None]))
+
+
 def _block(n: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int = TOP) -> DataFrame:
-    """For each query the ``k`` other vectors of greatest inner product, ties to
-    the smaller id.  Both frames are ``rounded``."""
-    ready(vectors)
-    least_ids = Window.partitionBy("v").orderBy("vec_id")
-    held = saved(vectors.withColumn("n", F.row_number().over(least_ids)).where(F.col("n") <= k + 1).drop("n"), "vectors")
-    asked = saved(queries, "queries")
-    coded, low, width = approximate(held)
-    vector_blocks, query_blocks = -(-held.count() // VECTOR_BLOCK) or 1, -(-asked.count() // QUERY_BLOCK) or 1
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = asked.select("vec_id", "v", _block(query_blocks).alias("q"), each(vector_blocks).alias("b"))
-    right = coded.select("vec_id", "cells", _block(vector_blocks).alias("b"), each(query_blocks).alias("q"))
-
-    def scan(q: pa.Table, c: pa.Table) -> pa.Table:
+def scan(queries: DataFrame, coded: DataFrame, low: np.ndarray, width: np.ndarray, k: int, vector_blocks: int, query_blocks: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and the bounds ``least`` and ``most`` of their
+    score, for all vectors that the cells don't rule out."""
+    def tile(q: pa.Table, c: pa.Table) -> pa.Table:
         found = [np.empty(0, np.int64)] * 2 + [np.empty(0)] * 2
         if len(q) and len(c):
+            c = c.sort_by("vec_id")
             ids, others = q["vec_id"].to_numpy(), c["vec_id"].to_numpy()
             cells = np.frombuffer(b"".join(c["cells"].to_pylist()), np.uint8).reshape(len(c), -1)
             least, most = bounds(matrix(q["v"].combine_chunks(), len(low)), cells, low, width)
             least[ids[:, None] == others] = most[ids[:, None] == others] = -np.inf
-            kth = np.partition(least, -k, 1)[:, -k] if len(others) > k else np.full(len(ids), -np.inf)
-            row, column = np.nonzero((most >= kth[:, None]) & (most > -np.inf))
+            fits = can_reach(most, others, q["kth"].to_numpy(), q["kth_id"].to_numpy()) & can_reach(most, others, *kth_bound(least, others, k))
+            row, column = np.nonzero(fits & (most > -np.inf))
             found = [ids[row], others[column], least[row, column], most[row, column]]
         return pa.table(dict(zip(("query_id", "vec_id", "least", "most"), found)))
 
-    scanned = left.groupBy("q", "b").cogroup(right.groupBy("q", "b")).applyInArrow(
-        scan, "query_id long, vec_id long, least double, most double")
-    candidates = saved(scanned, "candidates")
+    candidates, done = None, 0
+    while done < vector_blocks:
+        until = min(vector_blocks, done + max(1, PASS_GROWTH * done))
+        blocks = F.explode(F.sequence(F.lit(done), F.lit(until - 1)))
+        if candidates is None:
+            asked = queries.select("vec_id", "v", F.lit(float("-inf")).alias("kth"), F.lit(2**63 - 1).alias("kth_id"))
+        else:
+            order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("least"), "vec_id"))
+            kth = candidates.withColumn("n", order).where(F.col("n") == k).select(
+                F.col("query_id").alias("vec_id"), F.col("least").alias("kth"), F.col("vec_id").alias("kth_id"))
+            asked = queries.join(kth, "vec_id", "left").select(
+                "vec_id", "v", F.coalesce("kth", F.lit(float("-inf"))).alias("kth"), F.coalesce("kth_id", F.lit(2**63 - 1)).alias("kth_id"))
+        left = asked.select("*", _block(query_blocks).alias("q"), blocks.alias("b"))
+        right = coded.where(F.col("b").between(done, until - 1)).select(
+            "vec_id", "cells", "b", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"))
+        found = left.groupBy("q", "b").cogroup(right.groupBy("q", "b")).applyInArrow(tile, "query_id long, vec_id long, least double, most double")
+        found = saved(found, "candidates")
+        candidates, done = found if candidates is None else candidates.union(found), until
+    return candidates
+
+
+def nearest(queries: DataFrame, vectors: DataFrame, k: int = TOP) -> DataFrame:
+    """For each query the ``k`` other vectors of greatest inner product, ties to
+    the smaller id.  Both frames are ``rounded``."""
+    ready(vectors)
+    least_ids = Window.partitionBy("v").orderBy("vec_id")
+    held = saved(vectors.withColumn("n", F.row_number().over(least_ids)).where(F.col("n") <= k + 1).drop("n"), "vectors")
+    asked = saved(queries, "queries")
+    coded, low, width = approximate(held)
+    vector_blocks, query_blocks = -(-held.count() // VECTOR_BLOCK) or 1, -(-asked.count() // QUERY_BLOCK) or 1
+    coded = saved(coded.withColumn("b", _block(vector_blocks)), "cells")
+    candidates = scan(asked, coded, low, width, k, vector_blocks, query_blocks)
 
     values = held.select("vec_id", "v")
     query_values = asked.select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))

@@ -57,6 +57,19 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert vector_search.nearest(values.limit(0), values.limit(0)).count() == 0
 
 
+def test_passes_over_many_blocks_keep_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 40)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 8)
+    rng = random.Random(4)
+    vectors = [(i, [0.0] * 6 if i == 20 else [float(rng.randint(-9, 9)) for _ in range(6)]) for i in range(900)]
+    values = vector_search.rounded(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), scale=1)
+    want = []
+    for q, x in vectors[::20]:  # the zero vector ties with all others
+        scores = sorted((-sum(a * b for a, b in zip(x, v)), i) for i, v in vectors if i != q)[:5]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, vector_search.nearest(values.where("vec_id % 20 = 0"), values, 5).collect())) == sorted(want)
+
+
 def test_archives_give_every_page_back(spark):
     html = ["<p>one</p>", "", None, "<p>one</p>", "é\r\n\r\nWARC/1.1\r\n", "<p>one</p>", "long " * 300_000]
     pages = spark.createDataFrame([(i, "http://example.org/ a", h, "x") for i, h in enumerate(html)], "page_id long, url string, html string, digest string")
