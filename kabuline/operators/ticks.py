@@ -196,6 +196,28 @@ def approx_price_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+#: Size of a stored price sketch; ranks are off by about 0.7 % of the trades at most.
+SKETCH_K = 400
+
+
+def price_sketches(valid: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Number of trades and a KLL sketch of their prices per code and local day.
+
+    A stored sketch has a few kilobytes however many trades it sums up, and
+    sketches of any days can be merged, so later questions about prices don't
+    read the feed."""
+    priced = valid.filter(~F.isnan("price")).select("code", local_date("traded_at", tz).alias("day"), "price")
+    return priced.groupBy("code", "day").agg(F.count(F.lit(1)).alias("trades"), F.kll_sketch_agg_double("price", SKETCH_K).alias("prices"))
+
+
+def sketched_quantiles(sketches: DataFrame, *by: str) -> DataFrame:
+    """Median, 90th and 99th percentile price of all trades that the sketches of
+    each group sum up."""
+    merged = sketches.groupBy(*by).agg(F.sum("trades").alias("trades"), F.kll_merge_agg_double("prices", SKETCH_K).alias("prices"))
+    quantiles = [F.kll_sketch_get_quantile_double("prices", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]
+    return merged.select(*by, "trades", *quantiles)
+
+
 def top_traded(valid: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` codes with the largest traded value (sum of price times
     quantity), ranked 1..k; ties go to the smaller code.

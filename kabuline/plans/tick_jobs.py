@@ -143,6 +143,27 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str,
     return K.approx_price_quantiles(valid_trades(spark, tables_dir, valid_table))
 
 
+def write_price_sketches(spark: SparkSession, tables_dir: str, root: str | None = None, valid_table: str | None = None) -> str:
+    """Store a sketch of the prices per code and day; returns the table's name."""
+    name = unique_name("price_sketches")
+    stocks_table.save_table(K.price_sketches(valid_trades(spark, tables_dir, valid_table)), name, root or fresh_location(spark, "price-sketches"))
+    return name
+
+
+def price_quantiles_between(spark: SparkSession, sketch_table: str, first: str | _dt.date, last: str | _dt.date) -> DataFrame:
+    """Approximate price percentiles per code over the days from ``first`` to
+    ``last``, from the stored sketches alone."""
+    days = F.col("day").between(F.lit(R.as_date(first)), F.lit(R.as_date(last)))
+    return K.sketched_quantiles(stocks_table.read_table(spark, sketch_table).filter(days), "code")
+
+
+def monthly_price_quantiles(spark: SparkSession, tables_dir: str, sketch_table: str | None = None) -> DataFrame:
+    """Approximate price percentiles per code and month, merged from the stored
+    sketches of its days, which are written first if none are named."""
+    stored = stocks_table.read_table(spark, sketch_table or write_price_sketches(spark, tables_dir))
+    return K.sketched_quantiles(stored.withColumn("month", F.date_format("day", "yyyy-MM")), "code", "month")
+
+
 def approx_top_traded(spark: SparkSession, tables_dir: str, k: int = 20,
         valid_table: str | None = None) -> DataFrame:
     """The codes with the largest traded value."""

@@ -169,6 +169,19 @@ def scan_workbooks(spark: SparkSession, folder: str, sheet: str = LISTING_SHEET)
     return _files(spark, folder, "*.xlsx").mapInPandas(_decode_batches(sheet), DECODED_SCHEMA)
 
 
+def workbook_stream(spark: SparkSession, folder: str, sheet: str = LISTING_SHEET, files_per_batch: int | None = None) -> DataFrame:
+    """``scan_workbooks`` as a stream: each workbook is read once, when it lands.
+    Files must land whole, by a rename, and a corrected book under a new name."""
+    import kabuline
+
+    ship_package(spark, kabuline)
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    reader = reader.option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder).select("path", "content").mapInPandas(_decode_batches(sheet), DECODED_SCHEMA)
+
+
 def check_workbooks(spark: SparkSession, folder: str, sheet: str = LISTING_SHEET) -> DataFrame:
     """One row per file under ``folder``: ``status`` is ``unreadable`` if it is
     not a workbook, ``no_sheet`` if it lacks a sheet of exactly that name, else

@@ -33,6 +33,25 @@ def test_quantiles_within_one_percent_of_rank(spark, folder):
             assert got in window, (code, q)
 
 
+def test_stored_sketches_answer_any_days_within_one_percent_of_rank(spark, folder):
+    table = tick_jobs.write_price_sketches(spark, folder)
+    trades = tick_jobs.valid_trades(spark, folder).select(
+        "code", "price", F.to_date(F.from_utc_timestamp("traded_at", "Asia/Tokyo")).alias("day")).toPandas()
+    spans = [("2025-07-01", "2025-12-30"), ("2025-08-05", "2025-09-18"), ("2025-10-01", "2025-10-01")]
+    got = [(first, last, r) for first, last in spans for r in tick_jobs.price_quantiles_between(spark, table, first, last).collect()]
+    months = tick_jobs.monthly_price_quantiles(spark, folder, table).collect()
+    got += [(f"{r.month}-01", f"{r.month}-31", r) for r in months]
+    assert len(months) == len({(c, d.strftime("%Y-%m")) for c, d in zip(trades.code, trades.day)})
+    by_code = {code: (rows.day.map(str), rows.price) for code, rows in trades.groupby("code")}
+    for first, last, r in got:
+        days, prices = by_code[r.code]
+        prices = prices[(days >= first) & (days <= last)]
+        assert r.trades == len(prices)
+        for q, price in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            slack = 0.01 * len(prices) + 1
+            assert (prices < price).sum() - slack <= q * len(prices) <= (prices <= price).sum() + slack, (r, q)
+
+
 def test_active_codes_within_five_percent(spark, folder):
     est = {r.day: r.codes for r in tick_jobs.approx_active_codes(spark, folder).collect()}
     ticks = spark.read.parquet(os.path.join(folder, "trade_ticks.parquet"))

@@ -8,7 +8,10 @@ import zipfile
 
 import pytest
 
-from kabuline.sources.workbooks import column_index, decode_workbook, scan_workbooks, unreadable_workbooks, workbook_rows
+from kabuline.sources import stocks_table
+from kabuline.sources.workbooks import DECODED_SCHEMA, column_index, decode_workbook, scan_workbooks, unreadable_workbooks, workbook_rows
+from kabuline.streaming.listings import start_workbook_load
+from kabuline.workspace import unique_name
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -83,3 +86,20 @@ def test_scan_reports_unreadable_files(spark):
     assert len(rows) == 3
     bad = unreadable_workbooks(decoded).collect()
     assert [r.book for r in bad] == ["damaged.xlsx"] and bad[0].error
+
+
+def test_new_workbooks_are_read_once(spark):
+    root = tempfile.mkdtemp(prefix="books-")
+    table = unique_name("workbook_test")
+    stocks_table.new_table(spark, table, f"{root}/tables", spark.createDataFrame([], DECODED_SCHEMA).schema)
+    landings = [("a", book({"Sheet1": LIST}, SHARED)), ("b", b"not a zip archive (made up for the test)"), ("c", book({"Sheet1": NOTES}, SHARED))]
+    os.mkdir(f"{root}/landing")
+    for name, content in landings:  # the stream stops after each of them
+        with open(f"{root}/landing/{name}.xlsx", "wb") as fh:
+            fh.write(content)
+        query = start_workbook_load(spark, f"{root}/landing", table, f"{root}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+    rows = stocks_table.read_table(spark, table).collect()
+    assert sorted((r.book, r.row_no or 0, r.error is None) for r in rows) == [
+        ("a.xlsx", 1, True), ("a.xlsx", 2, True), ("a.xlsx", 4, True), ("b.xlsx", 0, False), ("c.xlsx", 1, True)]
