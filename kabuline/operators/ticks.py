@@ -149,6 +149,29 @@ def turnover_share(valid: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     return values.join(totals, "day").select("day", "code", (F.col("value") / F.col("total")).alias("share"))
 
 
+def compare_bars(provider: DataFrame, ticks: DataFrame, keys: list[str]) -> DataFrame:
+    """The provider's bars beside those rolled up from trades: ``match``,
+    ``mismatch``, or which side alone has the bar.  Works on streams, too."""
+    values = ("open", "high", "low", "close", "volume")
+    left = provider.select(*keys, *[F.col(c).alias(f"p_{c}") for c in values], F.lit(True).alias("has_provider"))
+    right = ticks.select(*keys, *[F.col(c).alias(f"t_{c}") for c in values], F.lit(True).alias("has_ticks"))
+    both = left.join(right, keys, "full_outer")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"p_{c}").eqNullSafe(F.col(f"t_{c}"))
+    status = (
+        F.when(F.col("has_ticks").isNull(), F.lit("only_provider"))
+        .when(F.col("has_provider").isNull(), F.lit("only_ticks"))
+        .when(same, F.lit("match"))
+        .otherwise(F.lit("mismatch"))
+    )
+    return both.select(
+        *keys, status.alias("status"),
+        F.col("p_close").alias("provider_close"), F.col("t_close").alias("tick_close"),
+        F.col("p_volume").alias("provider_volume"), F.col("t_volume").alias("tick_volume"),
+    )
+
+
 def late_ticks(deduped: DataFrame, tz: str = EXCHANGE_TZ, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Trades first delivered at or after 00:00 local time ``after_days`` days
     after their trading day began."""

@@ -196,29 +196,9 @@ def bar_reconciliation(spark: SparkSession, tables_dir: str, run_id: int = RUN_I
     shared_dir(spark)
     ticks = daily_bars(spark, tables_dir).checkpoint()
     lo, hi = ticks.agg(F.min("day"), F.max("day")).first()
-    provider = R.run_bars_latest_fetch(price_responses(spark, tables_dir), run_id).select(
-        "code", "day", *[F.col(c).alias(f"p_{c}") for c in ("open", "high", "low", "close", "volume")]
-    )
+    provider = R.run_bars_latest_fetch(price_responses(spark, tables_dir), run_id)
     provider = provider.filter((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-    tick_side = ticks.select(
-        "code", "day", *[F.col(c).alias(f"t_{c}") for c in ("open", "high", "low", "close", "volume")],
-        F.lit(True).alias("has_ticks"),
-    )
-    both = provider.withColumn("has_provider", F.lit(True)).join(tick_side, ["code", "day"], "full_outer")
-    same = F.lit(True)
-    for c in ("open", "high", "low", "close", "volume"):
-        same = same & F.col(f"p_{c}").eqNullSafe(F.col(f"t_{c}"))
-    status = (
-        F.when(F.col("has_ticks").isNull(), F.lit("only_provider"))
-        .when(F.col("has_provider").isNull(), F.lit("only_ticks"))
-        .when(same, F.lit("match"))
-        .otherwise(F.lit("mismatch"))
-    )
-    return both.select(
-        "code", "day", status.alias("status"),
-        F.col("p_close").alias("provider_close"), F.col("t_close").alias("tick_close"),
-        F.col("p_volume").alias("provider_volume"), F.col("t_volume").alias("tick_volume"),
-    )
+    return K.compare_bars(provider, ticks, ["code", "day"])
 
 
 # DuckDB statements of what the trade-feed jobs return, over views named
