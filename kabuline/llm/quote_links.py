@@ -11,9 +11,7 @@ never match.
 A reply may also quote only a part of a message.  If no whole passage matches, it
 is compared with those who wrote the rarest line or paragraph that it quotes
 directly, and answers the one that wrote most of them; then what both quote from
-earlier messages decides, then the smallest id.  If over ``COMMON`` messages wrote
-even the rarest, as with sign-offs, the first writer of each quoted line or paragraph
-stands for all of them.
+earlier messages decides, then the smallest id.
 
 Messages whose subjects differ, apart from ``Re:`` and the like, don't match.  A null
 subject or text is an empty one.  A message that quotes nothing, or nothing
@@ -29,8 +27,6 @@ from pyspark.sql import functions as F
 
 from kabuline.llm.tables import saved
 
-#: Lines that more messages of one subject wrote, such as sign-offs, are told apart by their first writer only.
-COMMON = 100
 QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 INTRODUCTION = r"^(?:On\b.*\bwrote|Am\b.*\bschrieb.*|Le\b.*\ba écrit|El\b.*\bescribió) ?:\s*$"
 
@@ -78,29 +74,32 @@ def pieces(passage: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(parts, lambda x: x.rlike(r"[\p{L}\p{N}]")), lambda x: F.xxhash64(normalised(x))))
 
 
-def link_partial_quotes(replies: DataFrame, messages: DataFrame, common: int = COMMON) -> DataFrame:
+def link_partial_quotes(replies: DataFrame, messages: DataFrame) -> DataFrame:
     """``message_id`` and ``parent_id`` of replies that share lines or paragraphs
     with an earlier message.
 
-    A reply is compared with those who wrote the rarest piece that it quotes, or,
-    if these are over ``common``, with the first writer of each piece that it quotes.
-    Messages with the same pieces stand as one."""
+    A reply is compared with all who wrote the rarest piece that it quotes.
+    Messages with the same pieces stand as one, and so do replies that quote the
+    same known pieces, as those that quote a mere sign-off do.  Only replies with
+    older quotations of their own are each compared with all writers of a common line."""
     originals = messages.groupBy("subject", "own", "quoted").agg(F.min("message_id").alias("original"))
     wrote = originals.select("subject", "original", F.explode("own").alias("piece"))
     writers = wrote.groupBy("subject", "piece").agg(F.count("*").alias("n"), F.min("original").alias("first"))
     asked = replies.select("message_id", "subject", F.explode("direct").alias("piece"))
-    found = saved(asked.join(writers, ["subject", "piece"]).where("first < message_id"), "quoted-pieces")
-    rarest = found.groupBy("message_id", "subject").agg(F.min("n").alias("n"), F.min_by("piece", F.struct("n", "piece")).alias("piece"))
-    all_writers = rarest.where(F.col("n") <= common).join(wrote, ["subject", "piece"]).where("original < message_id").select("message_id", "original")
-    first_writers = found.join(rarest.where(F.col("n") > common), "message_id", "left_semi").select("message_id", F.col("first").alias("original")).distinct()
-    both = all_writers.union(first_writers).join(originals.select("original", "own", "quoted"), "original").join(
-        replies.select("message_id", "direct", "deeper"), "message_id")
+    found = asked.join(writers, ["subject", "piece"]).where("first < message_id").groupBy("message_id", "subject").agg(
+        F.min_by("piece", F.struct("n", "piece")).alias("piece"), F.sort_array(F.collect_set("piece")).alias("direct"))
+    found = saved(found.join(replies.select("message_id", F.sort_array("deeper").alias("deeper")), "message_id").withColumn(
+        "quote", F.xxhash64("subject", "direct", "piece", F.size("direct"), "deeper")), "quoted-pieces")
+    quotes = found.drop("message_id").dropDuplicates(["quote"])
+    both = quotes.join(wrote, ["subject", "piece"]).join(originals.select("original", "own", "quoted"), "original")
     own, earlier = F.size(F.array_intersect("direct", "own")), F.size(F.array_intersect("deeper", "quoted"))
-    return both.groupBy("message_id").agg(F.min_by("original", F.struct(-own, -earlier, "original")).alias("parent_id"))
+    # The first writer of each score is enough: if a reply is older than that one, it is older than the others.
+    best = both.groupBy("quote", own.alias("shared"), earlier.alias("earlier")).agg(F.min("original").alias("original"))
+    return found.select("message_id", "quote").join(best, "quote").where("original < message_id").groupBy("message_id").agg(
+        F.min_by("original", F.struct(-F.col("shared"), -F.col("earlier"), "original")).alias("parent_id"))
 
 
-def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", subject_col: str = "subject",
-                 common: int = COMMON) -> DataFrame:
+def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", subject_col: str = "subject") -> DataFrame:
     """``message_id``, ``parent_id`` (null if it answers none) and its own ``text``."""
     texts = messages.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("message_id")).agg(
         F.min(F.struct(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(F.col(subject_col), F.lit("")).alias("subject"))).alias("m"))
@@ -127,19 +126,18 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     asked = parsed.select("message_id", "subject", F.posexplode("answered").alias("depth", "key"))
     whole = saved(asked.join(originals, ["subject", "key"]).where("original < message_id").groupBy("message_id")
                   .agg(F.max_by("original", "depth").alias("parent_id")), "whole-quotes")
-    parents = whole.union(link_partial_quotes(parsed.where("size(direct) > 0").join(whole, "message_id", "left_anti"), parsed, common))
+    parents = whole.union(link_partial_quotes(parsed.where("size(direct) > 0").join(whole, "message_id", "left_anti"), parsed))
     return parsed.select("message_id", "text").join(parents, "message_id", "left").select("message_id", "parent_id", "text")
 
 
-def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", subject_col: str = "subject",
-                  common: int = COMMON) -> DataFrame:
+def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", subject_col: str = "subject") -> DataFrame:
     """Messages without their quotations, sorted by conversation and by how many
     replies lie between them and its first message (``depth``).
 
     Every message looks up the ancestor that its ancestor has found so far, so
     the distance covered doubles with each pass.  Those that have reached a
     first message take no part in later passes."""
-    linked = saved(link_replies(messages, id_col, text_col, subject_col, common), "reply-links")
+    linked = saved(link_replies(messages, id_col, text_col, subject_col), "reply-links")
     answers = F.col("parent_id").isNotNull()
     climb = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),
                           answers.cast("long").alias("depth"), answers.alias("climbing"))

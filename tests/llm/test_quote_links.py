@@ -22,7 +22,7 @@ def pieces(passage):
     return {" ".join(p.lower().split()) for p in parts if re.search(r"\w", p)}
 
 
-def plain_parents(mails, common):
+def plain_parents(mails):
     parsed = {i: parse(t) for i, t in mails.items()}
     wrote = {i: pieces(p.get(0, "")) for i, p in parsed.items()}
     quotes = lambda i, up: {(n - up, x) for n, p in parsed[i].items() if n > up for x in pieces(p)}
@@ -39,10 +39,8 @@ def plain_parents(mails, common):
         known = {x: js for x, js in writers.items() if js and min(js) < i}
         least = min(map(len, known.values()), default=0)
         score = lambda j: (-len(direct & wrote[j]), -len(quotes(i, 1) & quotes(j, 0)), j)
-        if least > common:  # the first writer of each piece stands for all
-            partial = {min(map(min, known.values()), key=score)}
-        else:  # of equally rare pieces any may be the one that is followed
-            partial = {min((j for j in js if j < i), key=score) for js in known.values() if len(js) == least} or {None}
+        # of equally rare pieces any may be the one that is followed
+        partial = {min((j for j in js if j < i), key=score) for js in known.values() if len(js) == least} or {None}
         parents[i] = {min(whole)[1]} if whole else partial
     return parents
 
@@ -66,8 +64,8 @@ def test_random_threads_equal_a_plain_search(spark):
         mails[i] = "\n".join([own, *lines])
     assert max(max(parse(t), default=0) for t in mails.values()) >= 10
     frame = spark.createDataFrame([(i, None, t) for i, t in mails.items()], "message_id long, subject string, text string")
-    got = {r.message_id: r.parent_id for r in quote_links.link_replies(frame, common=20).collect()}
-    want = plain_parents(mails, 20)
+    got = {r.message_id: r.parent_id for r in quote_links.link_replies(frame).collect()}
+    want = plain_parents(mails)
     assert {i: (got[i], w) for i, w in want.items() if got[i] not in w} == {}
 
 
@@ -89,5 +87,14 @@ def test_deep_threads_stay_apart(spark):
 def test_a_line_that_very_many_wrote_leads_to_its_first_writer(spark):
     mails = [(i, f"Note {i}\n{SIGN_OFF}") for i in range(30)] + [(40, f"Thanks!\n> {SIGN_OFF}"), (41, f"Thanks!\n> {SIGN_OFF}\n> Note 7")]
     frame = spark.createDataFrame([(i, "Plan", t) for i, t in mails], "message_id long, subject string, text string")
-    parents = {r.message_id: r.parent_id for r in quote_links.link_replies(frame, common=20).collect()}
+    parents = {r.message_id: r.parent_id for r in quote_links.link_replies(frame).collect()}
     assert {i: p for i, p in parents.items() if p is not None} == {40: 0, 41: 7}
+
+
+def test_the_writer_of_most_quoted_lines_is_answered_however_common_they_are(spark):
+    # All made up: 300 wrote each of two lines, and only message 650 wrote both.
+    mails = [(i, f"Note {i}\n{('Kind regards', SIGN_OFF)[i % 2]}") for i in range(600)]
+    mails += [(650, f"Note 650\nKind regards\n{SIGN_OFF}"), (700, f"Fine.\n> Kind regards\n> {SIGN_OFF}"), (640, f"Fine.\n> Kind regards\n> {SIGN_OFF}")]
+    frame = spark.createDataFrame([(i, "Plan", t) for i, t in mails], "message_id long, subject string, text string")
+    parents = {r.message_id: r.parent_id for r in quote_links.link_replies(frame).collect()}
+    assert {i: p for i, p in parents.items() if p is not None} == {640: 0, 700: 650}
