@@ -130,19 +130,34 @@ def write_array(path: str, values: np.ndarray) -> None:
     os.replace(attempt, path)
 
 
-def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Shard by shard, the columns after the first, of batches sorted by it."""
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            shards = batch.column(0).to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1), len(shards)]
-            for a, b in zip(cuts, cuts[1:]):
-                if b > a:
-                    yield int(shards[a]), batch.slice(a, b - a)
+PACKED = "shard int, rows binary"
+
+
+def packed(shard: np.ndarray, words: list[np.ndarray], sums: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per shard with its part of the columns, compressed.  They are
+    sorted by word, so that alike rows lie together, and each number has as few
+    bytes as its column needs: runs of words are most of what is shuffled."""
+    order = np.lexsort([*words[::-1], shard])
+    shard, columns = shard[order], [x[order] for x in (*words, *sums)]
+    cuts, found = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)], []
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            part = [x[a:b] for x in columns]
+            rows = _batch(**{str(i): x if x.min() < 0 else x.astype(np.min_scalar_type(x.max())) for i, x in enumerate(part)})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(rows)
+            found.append((int(shard[a]), sink.getvalue().to_pybytes()))
+    shards, data = zip(*found) if found else ([], [])
+    return pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(data, pa.binary())], names=["shard", "rows"])
+
 
-    for shard, parts in groupby(runs(), key=lambda x: x[0]):
-        held = [part for _, part in parts]
-        yield shard, [np.concatenate([p.column(i).to_numpy() for p in held]) for i in range(1, held[0].num_columns)]
+def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Shard by shard, the columns that ``packed`` was given, of batches sorted by shard."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for shard, parts in groupby(rows, key=lambda row: row[0].as_py()):
+        held = [pa.ipc.open_stream(data.as_buffer()).read_next_batch() for _, data in parts]
+        yield shard, [np.concatenate([p.column(i).to_numpy() for p in held]).astype(np.int64) for i in range(held[0].num_columns)]
 
 
 @dataclass(frozen=True)
@@ -282,7 +297,7 @@ def shorter(words: list[np.ndarray], count: np.ndarray, runs: Runs) -> pa.Record
     _, first, back = np.unique(run_hashes(both), return_index=True, return_inverse=True)
     sums = [np.bincount(back, np.concatenate(pair)).astype(np.int64) for pair in zip(begin, [one, zero, zero, zero, zero])]
     both = [w[first] for w in both]
-    return _batch(shard=runs.shard(both), **{f"w{i}": w for i, w in enumerate(both)}, **dict(zip(SUMS, sums)))
+    return packed(runs.shard(both), both, sums)
 
 
 def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
@@ -297,7 +312,7 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, _ in _texts(batches):
             word, back = distinct_sorted(hashes)
-            yield _batch(shard=shard_of(word, least).astype(np.int32), word=word, n=np.bincount(back))
+            yield packed(shard_of(word, least), [word], [np.bincount(back)])
 
     def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, (word, n) in by_shard(batches):
@@ -308,7 +323,7 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
             yield _batch(shard=np.array([shard], np.int32), size=np.array([len(n)]), n=np.array([n.sum()]))
 
     sizes, tokens = [0] * least, 0
-    counted = source.mapInArrow(count_words, "shard int, word long, n long").repartitionById(least, "shard")
+    counted = source.mapInArrow(count_words, PACKED).repartitionById(least, "shard")
     for row in counted.mapInArrow(write_words, "shard int, size long, n long").collect():
         sizes[row.shard] = row.size
         tokens += row.n
@@ -322,9 +337,8 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
             word, back = distinct_sorted(hashes)
             own = before(words.find(word)[0][back], starts, order, distinct)
             _, first, n = np.unique(run_hashes(own), return_index=True, return_counts=True)
-            first, n = first[(by := np.lexsort([w[first] for w in own]))], n[by]  # alike rows lie together and compress
             own = [w[first] for w in own]
-            yield _batch(shard=runs[-1].shard(own), **{f"w{i}": w for i, w in enumerate(own)}, count=n)
+            yield packed(runs[-1].shard(own), own, [n])
 
     def write_runs(own: Runs):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,10 +352,9 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
 
         return run
 
-    rows = lambda length, sums: ", ".join(["shard int", *(f"w{i} long" for i in range(length)), *(f"{c} long" for c in sums)])
-    found = source.mapInArrow(count_runs, rows(order, SUMS[:1]))
+    found = source.mapInArrow(count_runs, PACKED)
     for own in reversed(runs):
-        found = found.repartitionById(own.shards, "shard").mapInArrow(write_runs(own), rows(max(1, own.length - 1), SUMS))
+        found = found.repartitionById(own.shards, "shard").mapInArrow(write_runs(own), PACKED)
     found.count()
     return Model(words, runs, tokens, tuple(r.kinds() for r in runs))
 

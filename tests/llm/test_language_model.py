@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from kabuline.llm import ngram_lm
@@ -60,3 +61,13 @@ def test_without_training_texts(spark):
 def test_held_out_texts_are_likelier_than_under_word_counts(spark, data_dir):
     rows = ngram_lm.score_documents(spark, f"{data_dir}/sf0.01").where("held_out").agg({"score": "sum", "base_score": "sum"}).first()
     assert rows["sum(score)"] > rows["sum(base_score)"]
+
+
+def test_runs_of_words_are_passed_on_in_few_bytes():
+    rng = np.random.default_rng(3)
+    words = [rng.zipf(1.3, 50_000) % 30_000 for _ in range(3)]
+    shard, n = words[2] % 4, rng.integers(1, 3, 50_000)
+    rows = ngram_lm.packed(shard, words, [n])
+    assert rows.nbytes < 8 * 50_000
+    got = [(s, *row) for s, columns in ngram_lm.by_shard([rows]) for row in zip(*columns)]
+    assert sorted(got) == sorted(zip(shard, *words, n))
