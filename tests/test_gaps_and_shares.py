@@ -30,3 +30,9 @@ def test_shares_of_the_day(spark):
     got = {(r.code, str(r.day)): r.share for r in turnover_share(trades(spark)).collect()}
     assert got == {("a", "2025-07-01"): pytest.approx(2001 / 3000), ("b", "2025-07-01"): pytest.approx(999 / 3000),
                    ("b", "2025-07-02"): 1.0, ("a", "2025-07-03"): 1.0}
+
+
+def test_gaps_read_the_trades_once(spark, tmp_path):
+    trades(spark).write.parquet(f"{tmp_path}/trades")
+    gaps = intraday_gaps(spark.read.parquet(f"{tmp_path}/trades"))
+    assert gaps.count() == 261 and gaps.inputFiles() == []
