@@ -117,8 +117,9 @@ def trading_bursts(valid: DataFrame, gap_seconds: int = 60, least_trades: int =
     """Runs of at least ``least_trades`` trades of a code, each at most
     ``gap_seconds`` after the one before.
 
-    Runs are found within slices and then joined across them.  Between two
-    runs of a slice lies a gap, so a code's runs are few however often it trades."""
+    Trades within one stretch of ``gap_seconds`` always belong together, so they are
+    summed up before anything is sorted, and what is sorted doesn't grow with
+    the trades.  Runs are found within slices and then joined across them."""
     gap = gap_seconds * 1_000_000
 
     def numbered(df: DataFrame, window: Window, start: str, end: str) -> DataFrame:
@@ -126,12 +127,15 @@ def trading_bursts(valid: DataFrame, gap_seconds: int = 60, least_trades: int =
         begins = F.coalesce((F.unix_micros(start) - F.unix_micros(F.lag(end).over(window)) > gap).cast("int"), F.lit(1))
         return df.withColumn("begins", begins).withColumn("run", F.sum("begins").over(window))
 
-    trades = valid.select("code", *TRADE_ORDER, "price", "qty", _slice(F.unix_micros("traded_at"), slice_minutes).alias("slice"))
-    order = F.struct(*TRADE_ORDER)
-    parts = numbered(trades, Window.partitionBy("code", "slice").orderBy(*TRADE_ORDER), "traded_at", "traded_at").groupBy("code", "slice", "run").agg(
+    def joined(parts: DataFrame, *by: str) -> DataFrame:
+        """The runs that the parts of each group form."""
+        return numbered(parts, Window.partitionBy(*by).orderBy("start_at"), "start_at", "end_at").groupBy(*by, "run").agg(
+            F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"), F.sum("trades").alias("trades"), F.sum("qty").alias("qty"),
+            F.min_by("open", "start_at").alias("open"), F.max_by("close", "start_at").alias("close")).drop("run")
+
+    order, stretch = F.struct(*TRADE_ORDER), F.floor(F.unix_micros("traded_at") / F.lit(max(gap, 1)))
+    stretches = valid.groupBy("code", stretch.alias("stretch")).agg(
         F.min("traded_at").alias("start_at"), F.max("traded_at").alias("end_at"), F.count("*").alias("trades"), F.sum("qty").alias("qty"),
-        F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close")).drop("run")
-    runs = numbered(parts, Window.partitionBy("code").orderBy("start_at"), "start_at", "end_at").groupBy("code", "run").agg(
-        F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"), F.sum("trades").alias("trades"), F.sum("qty").alias("qty"),
-        F.min_by("open", "start_at").alias("open"), F.max_by("close", "start_at").alias("close"))
-    return runs.where(F.col("trades") >= least_trades).drop("run")
+        F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close"))
+    parts = joined(stretches.withColumn("slice", _slice(F.unix_micros("start_at"), slice_minutes)), "code", "slice")
+    return joined(parts, "code").where(F.col("trades") >= least_trades)

@@ -102,3 +102,17 @@ def test_similar_stocks(spark, block):
         want += [(code, rank, peer, -c, n) for rank, (c, peer, n) in enumerate(sorted(found)[:3], 1)]
     assert rows(similar.similar_stocks(frame, 3, 20, block)) == sorted(want)
     assert similar.similar_stocks(frame.limit(0)).count() == 0
+
+
+def test_bursts_sum_trades_up_before_they_sort_them(spark, trades):
+    plan = trade_order.trading_bursts(spark.createDataFrame(trades, COLUMNS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") > plan.rindex("Window")
+
+
+def test_two_blocks_are_compared_with_each_other_only():
+    rng = random.Random(7)
+    series = [[rng.gauss(0, 1) for _ in range(30)] for _ in range(5)]
+    sides = [similar.series_matrix([range(30)] * len(x), x, 30) for x in (series[:2], series[2:])]
+    corr, common = similar.correlations(*sides)
+    assert corr.shape == (2, 3) and (common == 30).all()
+    assert corr.tolist() == [[pytest.approx(correlation(x, y)) for y in series[2:]] for x in series[:2]]
