@@ -3,10 +3,9 @@
 Counting runs in Spark.  The model lives in the session's shared folder as
 sorted arrays, which scoring tasks map into memory instead of loading them:
 
-* ``words``: 64-bit hashes of the training words, with their counts.  A word's
-  place in these arrays is its number.
-* For runs of two words up to the order: 64-bit hashes of the runs, with
-  ``SUMS``.  The longest runs have only their count in the texts; for others
+* ``words``: 64-bit hashes of the training words, with their counts and numbers.
+  Frequent words have small numbers, so runs of them take few bytes.
+* For runs of two words up to the order: hashes of the runs, with ``SUMS``.  The longest runs have only their count in the texts; for others
   the count is in how many longer runs they come last.  The other sums tell
   what follows a run: how often anything does, and how many words do once,
   twice, and more often.
@@ -43,6 +42,7 @@ from kabuline.workspace import fresh_location
 END = np.int64(xxh64_intdigest(b"\n") - (1 << 63))
 COUNT_BYTES, SCORE_BYTES = 16_000_000, 5_000_000
 SHARD_TOKENS = 2_000_000
+BUCKETS = 1 << 16
 ORDER = 3
 SUMS = ("count", "followed", "once", "twice", "more")
 HELD_OUT = (7, 2)
@@ -79,7 +79,14 @@ def distinct_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each key; it grows with the key."""
-    return ((keys >> 40) + (1 << 23)) * shards >> 24
+    return ((keys >> 32) + (1 << 31)) * shards >> 32
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each group starts in it."""
+    order = np.argsort(keys)
+    held = keys[order]
+    return order, np.flatnonzero(np.append(True, held[1:] != held[:-1]))
 
 
 def local_path(location: str) -> str:
@@ -94,7 +101,8 @@ def local_path(location: str) -> str:
 
 @dataclass(frozen=True)
 class SortedArrays:
-    """Sorted 64-bit keys with counts, in ``sizes`` entries by shard."""
+    """Sorted 64-bit keys with counts, in ``sizes`` entries by shard.  A key's
+    number is its rank by count in its shard, times the shards, plus its shard."""
 
     folder: str
     name: str
@@ -104,11 +112,9 @@ class SortedArrays:
         return os.path.join(self.folder, f"{self.name}-{shard:06d}.{part}")
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For sorted ``keys``: each key's place over all shards, or -1, and
-        its count, or 0."""
-        place, count = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
+        """For sorted ``keys``: each key's number, or -1, and its count, or 0."""
+        number, count = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
         ends = np.searchsorted(shard_of(keys, len(self.sizes)), np.arange(len(self.sizes) + 1))
-        before = np.cumsum([0, *self.sizes])
         for shard, size in enumerate(self.sizes):
             mine = slice(ends[shard], ends[shard + 1])
             if not size or mine.start == mine.stop:
@@ -116,10 +122,28 @@ class SortedArrays:
             held = np.memmap(self.file(shard, "keys"), np.int64, "r")
             at = np.minimum(np.searchsorted(held, keys[mine]), size - 1)
             hit = held[at] == keys[mine]
-            place[mine] = np.where(hit, at + before[shard], -1)
-            counts = np.memmap(self.file(shard, "counts"), np.uint8, "r")
-            count[mine] = np.where(hit, counts.view(f"u{len(counts) // size}")[at], 0)
-        return place, count
+            ranks, counts = (mapped(self.file(shard, part), size)[at].astype(np.int64) for part in ("ranks", "counts"))
+            number[mine] = np.where(hit, ranks * len(self.sizes) + shard, -1)
+            count[mine] = np.where(hit, counts, 0)
+        return number, count
+
+    def write(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+        ranks = np.empty_like(counts)
+        ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+        write_array(self.file(shard, "keys"), keys)
+        write_array(self.file(shard, "ranks"), smallest(ranks))
+        write_array(self.file(shard, "counts"), smallest(counts))
+
+
+def smallest(values: np.ndarray) -> np.ndarray:
+    """The values, none below 0, in as few bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(values.max()))
+
+
+def mapped(path: str, size: int) -> np.ndarray:
+    """A file of ``size`` numbers that ``smallest`` made."""
+    raw = np.memmap(path, np.uint8, "r")
+    return raw.view(f"u{len(raw) // size}")
 
 
 def write_array(path: str, values: np.ndarray) -> None:
@@ -130,63 +154,90 @@ def write_array(path: str, values: np.ndarray) -> None:
     os.replace(attempt, path)
 
 
-PACKED = "shard int, rows binary"
+PACKED = "shard int, size int, widths binary, planes binary"
 
 
 def packed(shard: np.ndarray, words: list[np.ndarray], sums: list[np.ndarray]) -> pa.RecordBatch:
     """One row per shard with its part of the columns, compressed.  They are
-    sorted by word, so that alike rows lie together, and each number has as few
-    bytes as its column needs: runs of words are most of what is shuffled."""
-    order = np.lexsort([*words[::-1], shard])
-    shard, columns = shard[order], [x[order] for x in (*words, *sums)]
-    cuts, found = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)], []
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            part = [x[a:b] for x in columns]
-            rows = _batch(**{str(i): x if x.min() < 0 else x.astype(np.min_scalar_type(x.max())) for i, x in enumerate(part)})
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(rows)
-            found.append((int(shard[a]), sink.getvalue().to_pybytes()))
-    shards, data = zip(*found) if found else ([], [])
-    return pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(data, pa.binary())], names=["shard", "rows"])
+    sorted by their first words, of which only the steps are kept, and the first
+    bytes of all numbers lie together, then the second: runs of words are most
+    of what is shuffled."""
+    order = np.argsort(words[0] if len(words) == 1 else words[0] * (words[1].max() + 1) + words[1])
+    order = order[np.argsort(smallest(shard)[order], kind="stable")]
+    shard, columns = shard[order], [x[order].astype(np.int64) for x in (*words, *sums)]
+    cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
+    steps = np.diff(columns[0], prepend=0)
+    steps[cuts] = columns[0][cuts]
+    columns[0] = steps
+    widths = [-(-int(x.view(np.uint64).max()).bit_length() // 8) for x in columns]
+    planes = np.concatenate([x.view(np.uint8).reshape(-1, 8)[:, :w].T for x, w in zip(columns, widths)])
+    codec, ends = pa.Codec("zstd", 1), np.append(cuts[1:], len(shard))
+    data = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in zip(cuts, ends)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shard[cuts], pa.int32()), pa.array(ends - cuts, pa.int32()), pa.array([bytes(widths)] * len(cuts), pa.binary()), pa.array(data, pa.binary())],
+        names=["shard", "size", "widths", "planes"])
+
+
+def unpacked(size: int, widths: bytes, data: pa.Buffer) -> list[np.ndarray]:
+    """The columns of one row of ``packed``."""
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data, size * sum(widths)), np.uint8).reshape(-1, size)
+    columns, at = [], 0
+    for width in widths:
+        column = np.zeros((size, 8), np.uint8)
+        column[:, :width] = planes[at:at + width].T
+        columns.append(column.view(np.int64)[:, 0])
+        at += width
+    return [np.cumsum(columns[0]), *columns[1:]]
 
 
 def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Shard by shard, the columns that ``packed`` was given, of batches sorted by shard."""
     rows = (row for batch in batches for row in zip(*batch.columns))
     for shard, parts in groupby(rows, key=lambda row: row[0].as_py()):
-        held = [pa.ipc.open_stream(data.as_buffer()).read_next_batch() for _, data in parts]
-        yield shard, [np.concatenate([p.column(i).to_numpy() for p in held]).astype(np.int64) for i in range(held[0].num_columns)]
+        held = [unpacked(size.as_py(), widths.as_py(), data.as_buffer()) for _, size, widths, data in parts]
+        yield shard, [np.concatenate(column) for column in zip(*held)]
 
 
 @dataclass(frozen=True)
 class Runs:
-    """Runs of ``length`` words with their ``SUMS``, in files by shard."""
+    """Runs of ``length`` words with their ``SUMS``, in files by shard.
+
+    Single words lie in the order of their numbers.  Longer runs lie in buckets
+    by the leading bits of their hash, and of the rest 32 bits are kept: a run
+    that is not there is taken for another once in some 100 million times.  Few
+    combinations of sums differ, so a run has the place of its own in a table."""
 
     folder: str
     length: int
     shards: int
     block: int
+    longer: bool
 
     def file(self, shard: int, part: str) -> str:
         return os.path.join(self.folder, f"runs{self.length}-{shard:06d}.{part}")
 
     def shard(self, words: list[np.ndarray]) -> np.ndarray:
         keys = run_hashes(words)
-        return (keys // self.block if self.length == 1 else shard_of(keys, self.shards)).astype(np.int32)
+        return (keys % self.shards if self.length == 1 else shard_of(keys, self.shards)).astype(np.int32)
 
-    def write(self, shard: int, keys: np.ndarray, sums: list[np.ndarray]) -> None:
-        """Write a shard's sorted keys, or numbers, and their sums, each in as
-        few bytes as it needs; and how many counts are 1 to 4, and above 0."""
+    def write(self, shard: int, keys: np.ndarray, sums: np.ndarray) -> None:
+        """Write a shard's distinct keys, or numbers, and their sums; and how
+        many counts are 1 to 4, and above 0."""
         if self.length == 1:
             dense = np.zeros((len(sums), self.block), np.int64)
-            dense[:, keys % self.block] = sums
-            sums = list(dense)
+            dense[:, keys // self.shards] = sums
+            sums = dense
         else:
-            write_array(self.file(shard, "keys"), keys)
-        for name, values in zip(SUMS, sums):
-            write_array(self.file(shard, name), values.astype(np.min_scalar_type(values.max())))
+            bucket, rest = shard_of(keys, self.shards * BUCKETS) % BUCKETS, keys & 0xFFFFFFFF
+            order = np.argsort(bucket << 32 | rest)
+            sums = sums[:, order]
+            write_array(self.file(shard, "keys"), rest[order].astype(np.uint32))
+            write_array(self.file(shard, "buckets"), np.searchsorted(bucket[order], np.arange(BUCKETS + 1)).astype(np.uint32))
+        order, cuts = grouped(run_hashes(list(sums)))
+        row = np.empty(len(order), np.int64)
+        row[order] = np.repeat(np.arange(len(cuts)), np.diff(cuts, append=len(order)))
+        write_array(self.file(shard, "rows"), smallest(row))
+        write_array(self.file(shard, "table"), sums[:, order[cuts]].T)
         count = sums[0]
         write_array(self.file(shard, "kinds"), np.array([*((count == k).sum() for k in range(1, 5)), (count > 0).sum(), count.sum()], np.int64))
 
@@ -195,30 +246,41 @@ class Runs:
         files = [self.file(shard, "kinds") for shard in range(self.shards)]
         return tuple(sum((np.fromfile(f, np.int64) for f in files if os.path.exists(f)), np.zeros(6, np.int64)).tolist())
 
-    def find(self, words: list[np.ndarray], names: tuple[str, ...]) -> np.ndarray:
-        """The named sums of each run; 0 for runs that are not there or have
-        a word of number -1."""
-        out = np.zeros((len(names), len(words[0])), np.int64)
-        whole = np.flatnonzero(np.min(words, 0) >= 0)
-        keys, back = np.unique(run_hashes([w[whole] for w in words]), return_inverse=True)
-        found = np.zeros((len(names), len(keys)), np.int64)
-        shard = keys // self.block if self.length == 1 else shard_of(keys, self.shards)
-        for s in np.unique(shard):
+    def place(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Where the keys would lie in a shard, whether they do, and its size."""
+        if self.length == 1:
+            return keys // self.shards, np.full(len(keys), True), self.block
+        held, starts = (np.memmap(self.file(shard, part), np.uint32, "r") for part in ("keys", "buckets"))
+        bucket, rest = shard_of(keys, self.shards * BUCKETS) % BUCKETS, (keys & 0xFFFFFFFF).astype(np.uint32)
+        low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+        high, last = end, len(held) - 1
+        for _ in range(int((end - low).max()).bit_length()):
+            middle = (low + high) >> 1
+            above = (low < high) & (held[np.minimum(middle, last)] < rest)
+            low, high = np.where(above, middle + 1, low), np.where(above, high, middle)
+        at = np.minimum(low, last)
+        return at, (low < end) & (held[at] == rest), len(held)
+
+    def find(self, words: list[np.ndarray]) -> np.ndarray:
+        """The sums of each run; 0 for runs that are not there or have a word
+        of number -1."""
+        sums = len(SUMS) if self.longer else 1
+        out = np.zeros((len(words[0]), sums), np.int64)
+        keys = run_hashes(words)
+        shard = np.where(np.min(words, 0) >= 0, self.shard(words), -1)
+        order = np.argsort(keys)
+        order = order[np.argsort(shard[order], kind="stable")]
+        keys, shard = keys[order], shard[order]
+        found = np.zeros_like(out)
+        for s in np.unique(shard[shard >= 0]):
             if not os.path.exists(self.file(s, "kinds")):
                 continue
             mine = slice(*np.searchsorted(shard, [s, s + 1]))
-            if self.length == 1:
-                at, hit, size = keys[mine] % self.block, True, self.block
-            else:
-                held = np.memmap(self.file(s, "keys"), np.int64, "r")
-                size = len(held)
-                at = np.minimum(np.searchsorted(held, keys[mine]), size - 1)
-                hit = held[at] == keys[mine]
-            for row, name in zip(found, names):
-                raw = np.memmap(self.file(s, name), np.uint8, "r")
-                row[mine] = np.where(hit, raw.view(f"u{len(raw) // size}")[at], 0)
-        out[:, whole] = found[:, back]
-        return out
+            at, hit, size = self.place(s, keys[mine])
+            table = np.memmap(self.file(s, "table"), np.int64, "r").reshape(-1, sums)
+            found[mine] = table[mapped(self.file(s, "rows"), size)[at]] * hit[:, None]
+        out[order] = found
+        return out.T
 
 
 @dataclass(frozen=True)
@@ -232,7 +294,7 @@ class Model:
 
     @property
     def distinct(self) -> int:
-        """Distinct training tokens; also the number of the mark of the start."""
+        """Distinct training tokens."""
         return sum(self.words.sizes)
 
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,21 +302,31 @@ class Model:
         token's count in training and log10 probability after those before."""
         word, back = distinct_sorted(hashes)
         number, count = (x[back] for x in self.words.find(word))
-        words = before(number, starts, len(self.runs), self.distinct)
+        start = start_mark(self.words)
+        words = before(number, starts, len(self.runs), start)
+        # The run before a token's last word is that of the token before, or only marks of the start.
+        previous, held = np.arange(-1, len(hashes) - 1), None
+        previous[starts] = len(hashes)
         p = np.full(len(hashes), 1 / (self.distinct + 1))
         for runs, kinds in zip(self.runs, self.kinds):
-            off, own = discounts(kinds), words[-runs.length:]
-            seen = runs.find(own, ("count",))[0]
+            off = discounts(kinds)
             if runs.length == 1:
                 total, taken = kinds[5], off[1:] @ [*kinds[:2], kinds[4] - sum(kinds[:2])]
             else:
-                total, *follow = self.runs[runs.length - 2].find(own[:-1], SUMS[1:])
+                total, *follow = held[1:, previous]
                 taken = off[1:] @ follow
+            held = runs.find([np.append(w, start) for w in words[-runs.length:]])
+            seen = held[0, :-1]
             known = np.maximum(total, 1)
             p = np.where(total > 0, (np.maximum(seen - off[np.minimum(seen, 3)], 0) + taken * p) / known, p)
         return count, np.log10(p)
 
 
+def start_mark(words: SortedArrays) -> int:
+    """The number of the mark of the start, above those of all words."""
+    return max(words.sizes) * len(words.sizes)
+
+
 def before(number: np.ndarray, starts: np.ndarray, order: int, start: int) -> list[np.ndarray]:
     """The word numbers ``order - 1`` to 0 places before each token; ``start``
     stands for places before a text."""
@@ -294,9 +366,9 @@ def shorter(words: list[np.ndarray], count: np.ndarray, runs: Runs) -> pa.Record
     zero, one = np.zeros_like(count), np.ones_like(count)
     begin = [zero, count, *((count == k).astype(np.int64) for k in (1, 2)), (count > 2).astype(np.int64)]
     both = [np.concatenate(pair) for pair in zip(words[:-1], words[1:])]
-    _, first, back = np.unique(run_hashes(both), return_index=True, return_inverse=True)
-    sums = [np.bincount(back, np.concatenate(pair)).astype(np.int64) for pair in zip(begin, [one, zero, zero, zero, zero])]
-    both = [w[first] for w in both]
+    order, cuts = grouped(run_hashes(both))
+    sums = [np.add.reduceat(np.concatenate(pair)[order], cuts) for pair in zip(begin, [one, zero, zero, zero, zero])]
+    both = [w[order[cuts]] for w in both]
     return packed(runs.shard(both), both, sums)
 
 
@@ -316,10 +388,9 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
 
     def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, (word, n) in by_shard(batches):
-            word, back = np.unique(word, return_inverse=True)
-            n = np.bincount(back, n).astype(np.int64)  # exact below 2**53
-            write_array(arrays.file(shard, "keys"), word)
-            write_array(arrays.file(shard, "counts"), n.astype(np.min_scalar_type(n.max())))
+            order, cuts = grouped(word)
+            n = np.add.reduceat(n[order], cuts)
+            arrays.write(shard, word[order[cuts]], n)
             yield _batch(shard=np.array([shard], np.int32), size=np.array([len(n)]), n=np.array([n.sum()]))
 
     sizes, tokens = [0] * least, 0
@@ -328,27 +399,28 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
         sizes[row.shard] = row.size
         tokens += row.n
     words = SortedArrays(folder, "words", tuple(sizes))
-    distinct = sum(sizes)
-    block, shards = -(-(distinct + 1) // least), max(least, tokens // SHARD_TOKENS)
-    runs = tuple(Runs(folder, k, least if k == 1 else shards, block) for k in range(1, order + 1))
+    start, shards = start_mark(words), max(least, tokens // SHARD_TOKENS)
+    runs = tuple(Runs(folder, k, least if k == 1 else shards, max(sizes) + 1, k < order) for k in range(1, order + 1))
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, starts in _texts(batches):
             word, back = distinct_sorted(hashes)
-            own = before(words.find(word)[0][back], starts, order, distinct)
-            _, first, n = np.unique(run_hashes(own), return_index=True, return_counts=True)
-            own = [w[first] for w in own]
-            yield packed(runs[-1].shard(own), own, [n])
+            own = before(words.find(word)[0][back], starts, order, start)
+            place, cuts = grouped(run_hashes(own))
+            own = [w[place[cuts]] for w in own]
+            yield packed(runs[-1].shard(own), own, [np.diff(cuts, append=len(place))])
 
     def write_runs(own: Runs):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, columns in by_shard(batches):
                 held, sums = columns[:own.length], columns[own.length:]
-                keys, first, back = np.unique(run_hashes(held), return_index=True, return_inverse=True)
-                sums = [np.bincount(back, x).astype(np.int64) for x in sums]
-                own.write(shard, keys, sums)
+                keys = run_hashes(held)
+                place, cuts = grouped(keys)
+                sums = np.array([np.add.reduceat(x[place], cuts) for x in sums])
+                first = place[cuts]
+                own.write(shard, keys[first], sums)
                 if own.length > 1 and (real := sums[0] > 0).any():
-                    yield shorter([w[first][real] for w in held], sums[0][real], runs[own.length - 2])
+                    yield shorter([w[first[real]] for w in held], sums[0][real], runs[own.length - 2])
 
         return run
 

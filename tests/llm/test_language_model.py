@@ -71,3 +71,19 @@ def test_runs_of_words_are_passed_on_in_few_bytes():
     assert rows.nbytes < 8 * 50_000
     got = [(s, *row) for s, columns in ngram_lm.by_shard([rows]) for row in zip(*columns)]
     assert sorted(got) == sorted(zip(shard, *words, n))
+
+
+def test_a_model_takes_few_bytes_a_run(tmp_path):
+    rng = np.random.default_rng(4)
+    keys = np.unique(rng.integers(-(1 << 63), 1 << 63, 400_000))
+    count = rng.zipf(2, len(keys)) % 1000
+    for length, longer in ((3, False), (2, True)):
+        runs = ngram_lm.Runs(str(tmp_path), length, 1, 0, longer)
+        sums = np.array([count, count * 2, count % 3, count % 2, count % 5] if longer else [count])
+        runs.write(0, keys, sums)
+        at, hit, size = runs.place(0, keys)
+        rows = ngram_lm.mapped(runs.file(0, "rows"), size)[at]
+        table = np.fromfile(runs.file(0, "table"), np.int64).reshape(-1, len(sums))
+        assert hit.all() and (table[rows].T == sums).all()
+        assert not runs.place(0, keys ^ 1)[1].any()
+        assert sum(f.stat().st_size for f in tmp_path.glob(f"runs{length}-*")) < 7.5 * len(keys)
