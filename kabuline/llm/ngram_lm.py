@@ -164,7 +164,7 @@ def packed(shard: np.ndarray, words: list[np.ndarray], sums: list[np.ndarray]) -
     of what is shuffled."""
     order = np.argsort(words[0] if len(words) == 1 else words[0] * (words[1].max() + 1) + words[1])
     order = order[np.argsort(smallest(shard)[order], kind="stable")]
-    shard, columns = shard[order], [x[order].astype(np.int64) for x in (*words, *sums)]
+    shard, columns = shard[order], [x[order].astype(np.int64, copy=False) for x in (*words, *sums)]
     cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
     steps = np.diff(columns[0], prepend=0)
     steps[cuts] = columns[0][cuts]
@@ -363,11 +363,11 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 def shorter(words: list[np.ndarray], count: np.ndarray, runs: Runs) -> pa.RecordBatch:
     """What distinct runs with their counts add to the ``runs`` that are one
     word shorter: to those they begin with, and to those they end with."""
-    zero, one = np.zeros_like(count), np.ones_like(count)
-    begin = [zero, count, *((count == k).astype(np.int64) for k in (1, 2)), (count > 2).astype(np.int64)]
+    zero, one = np.zeros(len(count), bool), np.ones(len(count), bool)
+    begin = [zero, count, count == 1, count == 2, count > 2]
     both = [np.concatenate(pair) for pair in zip(words[:-1], words[1:])]
     order, cuts = grouped(run_hashes(both))
-    sums = [np.add.reduceat(np.concatenate(pair)[order], cuts) for pair in zip(begin, [one, zero, zero, zero, zero])]
+    sums = [np.add.reduceat(np.concatenate(pair)[order], cuts, dtype=np.int64) for pair in zip(begin, [one, zero, zero, zero, zero])]
     both = [w[order[cuts]] for w in both]
     return packed(runs.shard(both), both, sums)
 
